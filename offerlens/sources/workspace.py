@@ -1,0 +1,52 @@
+"""Scratch space on shared storage, for intermediate results that must outlive a lost executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="offerlens-", ignore_cleanup_errors=True)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder that the session names; only a single-machine session may leave it unset."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return f"file://{_local_scratch().name}"
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A location in the scratch space that nothing has used yet."""
+    return f"{scratch_root(spark)}/offerlens-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    This cuts the lineage, and later joins are planned from the table's real size.
+    """
+    spark = rows.sparkSession
+    location = fresh_folder(spark, label)
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` while several actions read them. Their lineage stays, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
