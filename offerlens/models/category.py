@@ -34,7 +34,10 @@ def _terms_per_key(offers: DataFrame) -> DataFrame:
 
 
 def classify_searches(offers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per key: its catalog ``category``, its ``data_split``, and the category that naive Bayes predicts."""
+    """Per key: its catalog ``category``, its ``data_split``, and the category that naive Bayes predicts.
+
+    The complement variant is used because it doesn't favour large categories over those with few products.
+    """
     data_split = (
         F.when(F.col("category").isNull(), "unlabelled")
         .when(F.crc32(F.col("query_key").cast("binary")) % HOLD_OUT_EVERY == 0, "test")
@@ -52,7 +55,7 @@ def classify_searches(offers: DataFrame, catalog: DataFrame) -> DataFrame:
             stages=[
                 StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
                 HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-                NaiveBayes(smoothing=_SMOOTHING),
+                NaiveBayes(modelType="complement", smoothing=_SMOOTHING),
             ]
         )
         .fit(training)

@@ -1,62 +1,21 @@
 """Where a tracked price is heading: next week's prices, and the chance of a drop.
 
-One model is fitted across all series, on features that don't depend on a product's price level. It learns
-how fast sales end, rises fade and crawl slips vanish, and how far platforms follow each other.
+Each is one linear model over all series, so a series with little history borrows from the others.
 """
 
 import datetime as dt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.models.classifiers import with_probability
+from offerlens.models.signals import clip, listed_day_prices, with_signals
 from offerlens.operators.series import DAY, SERIES, by_date, day_prices
 from offerlens.sources.workspace import stage
 
-# A series' usual price is its mean log price over this many days.
-_LEVEL_DAYS = 56
-
-# A log price this far from the usual one is a sale, and this far a slip such as a halved price.
-_SALE_GAP = 0.08
-_SLIP_GAP = 0.4
-
-_FORECAST_PENALTY = 1e-3
-_DROP_PENALTY = 1e-3
-
-
-def _clip(value: Column, bound: float) -> Column:
-    return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))
-
-
-def _with_signals(days: DataFrame) -> DataFrame:
-    """Add ``signals``, an array of numbers that uses nothing dated after the row's own day."""
-    in_order = by_date()
-    recent, week = in_order.rangeBetween(1 - _LEVEL_DAYS, 0), in_order.rangeBetween(-6, 0)
-    same_day = Window.partitionBy("product_name", "price_date")
-    gap, move = F.col("gap"), F.col("move")
-    step = F.log("price") - F.log(F.lag("price").over(in_order))
-    own = (
-        days.withColumns({"gap": F.log("price") - F.avg(F.log("price")).over(recent), "step": F.zeroifnull(step)})
-        .withColumn("move", F.when(F.abs(gap) < _SLIP_GAP, gap).otherwise(0.0))
-        .withColumn(
-            "signals",
-            F.array(
-                _clip(gap - move, 1.0),
-                move,
-                F.least(move + _SALE_GAP, F.lit(0.0)),
-                F.greatest(move, F.lit(0.0)),
-                _clip(F.col("step"), _SALE_GAP),
-                F.avg(move).over(week),
-                F.avg(F.abs(move)).over(recent),
-                F.avg((F.col("step") < -0.05).cast("double")).over(recent),
-                F.avg((F.col("step") != 0).cast("double")).over(recent),
-            ),
-        )
-    )
-    rivals_move = F.zeroifnull(F.try_divide(F.sum(move).over(same_day) - move, F.count("*").over(same_day) - 1))
-    return own.select(*days.columns, F.array_append("signals", rivals_move).alias("signals"))
+_PENALTY = 1e-3
 
 
 def forecast_prices(daily_prices: DataFrame, first_date: dt.date, days: int = 7) -> DataFrame:
@@ -64,12 +23,12 @@ def forecast_prices(daily_prices: DataFrame, first_date: dt.date, days: int = 7)
 
     ``last_price`` and, where the table has it, ``actual_price`` are there to measure the forecast against.
     """
-    prices = day_prices(daily_prices)
+    is_known = F.col("price_date") < first_date
     outcomes = F.collect_list(F.struct("price_date", "price")).over(by_date().rangeBetween(1, days))
-    known = prices.where(F.col("price_date") < first_date).withColumns(
+    known = listed_day_prices(daily_prices.where(is_known)).withColumns(
         {"outcomes": outcomes, "is_last": F.lead("price_date").over(by_date()).isNull()}
     )
-    known = stage(_with_signals(known), "price-signals")
+    known = stage(with_signals(known, first_date), "price-signals")
 
     def features(target_date: str) -> Column:
         """Each signal once as it is and once fading with the days to ``target_date``."""
@@ -78,23 +37,23 @@ def forecast_prices(daily_prices: DataFrame, first_date: dt.date, days: int = 7)
 
     examples = known.select("price_date", "price", "signals", F.explode("outcomes").alias("outcome")).select(
         features("outcome.price_date").alias("features"),
-        _clip(F.log("outcome.price") - F.log("price"), 1.0).alias("label"),
+        clip(F.log("outcome.price") - F.log("price"), 1.0).alias("label"),
     )
     target_dates = F.sequence(F.lit(first_date), F.lit(first_date + dt.timedelta(days - 1)))
     targets = known.where("is_last").withColumn("target_date", F.explode(target_dates))
     if examples.isEmpty():
         changes = targets.withColumn("prediction", F.lit(0.0))
     else:
-        model = LinearRegression(solver="normal", regParam=_FORECAST_PENALTY).fit(examples)
+        model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
         changes = model.transform(targets.withColumn("features", features("target_date")))
 
     forecasts = changes.select(
         *SERIES,
         F.col("target_date").alias("price_date"),
         F.col("price").alias("last_price"),
-        (F.col("price") * F.exp(_clip(F.col("prediction"), 1.0))).alias("forecast_price"),
+        (F.col("price") * F.exp(clip(F.col("prediction"), 1.0))).alias("forecast_price"),
     )
-    actuals = prices.where(F.col("price_date") >= first_date).withColumnRenamed("price", "actual_price")
+    actuals = day_prices(daily_prices.where(~is_known)).withColumnRenamed("price", "actual_price")
     return forecasts.join(actuals, list(DAY), "left").select(*DAY, "last_price", "actual_price", "forecast_price")
 
 
@@ -107,13 +66,14 @@ def predict_price_drop(
     happened, null if the table doesn't tell.
     """
     lowest_ahead = F.min("price").over(by_date().rangeBetween(1, within_days))
-    days = day_prices(daily_prices).withColumn("dropped", lowest_ahead * 100 <= F.col("price") * (100 - percent))
-    days = stage(_with_signals(days.where(F.col("price_date") <= last_date)), "price-signals")
-    days = days.withColumn("features", array_to_vector("signals"))
+    days = listed_day_prices(daily_prices).withColumn("dropped", lowest_ahead * 100 <= F.col("price") * (100 - percent))
+    days = stage(with_signals(days.where(F.col("price_date") <= last_date), first_date), "price-signals")
+    drop_announced = F.exp("announced") * 100 <= 100 - percent
+    days = days.withColumn("features", array_to_vector(F.array_append("signals", drop_announced.cast("double"))))
 
     settled = (F.date_add("price_date", within_days) < first_date) & F.col("dropped").isNotNull()
     examples = days.where(settled).withColumnRenamed("dropped", "label")
     cases = days.where(F.col("price_date") >= first_date)
-    return with_probability(cases, examples, "drop_probability", _DROP_PENALTY).select(
+    return with_probability(cases, examples, "drop_probability", _PENALTY).select(
         *DAY, "price", "dropped", "drop_probability"
     )

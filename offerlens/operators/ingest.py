@@ -55,13 +55,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return decode_responses(responses, members=()).drop("items")
 
 
-def response_items(decoded: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
-    """One row for each of a decoded response's first ``limit`` items: its ``pos`` and its members."""
+def response_items(decoded: DataFrame, limit: int | None = ITEMS_PER_RESPONSE) -> DataFrame:
+    """One row for each of a decoded response's first ``limit`` items, or all: its ``pos`` and its members."""
+    items = F.col("items") if limit is None else F.slice("items", 1, limit)
     return (
         decoded.withColumn("search_query", tidy("search_query"))
-        .select(
-            "response_id", "search_query", "fetched_at", F.posexplode(F.slice("items", 1, limit)).alias("pos", "item")
-        )
+        .select("response_id", "search_query", "fetched_at", F.posexplode(items).alias("pos", "item"))
         .select("response_id", "pos", "search_query", "fetched_at", "item.*")
     )
 
@@ -105,6 +104,28 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def item_fates(responses: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
+    """Every item of every response once, and its ``fate``: it became an ``offer``, was ``unpriced`` or ``cut``."""
+    decoded = decode_responses(distinct_responses(responses), members=["title", "source", "price"])
+    fate = F.when(F.col("pos") >= limit, "cut").when(F.col("price").isNull(), "unpriced").otherwise("offer")
+    return (
+        response_items(decoded, limit=None)
+        .withColumnRenamed("price", "price_label")
+        .withColumn("price", parse_price("price_label"))
+        .withColumn("fate", fate)
+    )
+
+
+def price_label_forms(responses: DataFrame) -> DataFrame:
+    """Each ``form`` of price label, with 9 standing for any number, and how many such labels can be read."""
+    form = F.regexp_replace("price_label", "[0-9][0-9,]*", "9").alias("form")
+    return (
+        item_fates(responses)
+        .groupBy(form)
+        .agg(F.count("*").alias("items"), F.count("price").alias("readable"), F.max("fetched_at").alias("last_seen"))
+    )
+
+
 def ingest_funnel(responses: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
     """Per day, how many deliveries, responses and items were lost at each step on the way to an offer."""
     decoded = decode_responses(responses, members=["price"])

@@ -88,6 +88,11 @@ def price_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
     return flagged.dropna(subset=["side"]).distinct()
 
 
+def without_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The offers that ``price_outliers`` doesn't flag."""
+    return attach(offers, price_outliers(offers, factor), ["response_id", "pos"], "left_anti")
+
+
 def value_frontier(offers: DataFrame) -> DataFrame:
     """Per search, the combinations of price and rating that no other offer beats on both."""
     rated = priced(offers).where((F.col("rating") > 0) & (F.col("rating") <= MAX_RATING))

@@ -12,7 +12,7 @@ from offerlens.functions.expressions import computed_once
 from offerlens.functions.prices import is_priced
 from offerlens.functions.text import words
 from offerlens.operators.history import ARRIVAL
-from offerlens.operators.skew import attach
+from offerlens.operators.skew import attach, first_per_key
 from offerlens.sources.workspace import stage
 
 # Words that mark an item as not new, and words that mark an edition of a product.
@@ -56,6 +56,15 @@ def match_products(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     return attach(resolved, items, ITEM).withColumn("price_ratio", F.col("price") / F.col("item_best_price"))
 
 
+def like_for_like(offers: DataFrame, items: DataFrame) -> DataFrame:
+    """The offers for a new unit of the ``product`` that their search finds most, given ``resolve_titles``."""
+    is_new_unit = F.col("accessory").isNull() & (F.col("condition") == "new")
+    units = attach(offers, items.where(is_new_unit).select("product_name", "product"), ["product_name"])
+    found = units.groupBy("search_query", "product").count()
+    meant = first_per_key(found, ["search_query"], [F.desc("count"), "product"], 1, "place")
+    return attach(units, meant, ["search_query", "product"], "left_semi")
+
+
 def _phrase(text: Column | str) -> Column:
     return F.array_join(words(text), " ").alias("phrase")
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import deals, history, replay, requests
+from offerlens.operators import deals, history, markets, products, replay, requests, seller_names
 from offerlens.operators.history import RETAINED_OFFERS
 from offerlens.sources.tables import read_table, write_table
+from offerlens.sources.workspace import stage
 
 _VERDICT = ["deal_score", "recommendation", "savings"]
 
@@ -35,6 +36,25 @@ def best_deals_retained(
     )
 
 
+def comparable_best_deals(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
+    """Score each seller's best price among like offers only, so that a cover can't be the best deal on a phone.
+
+    Accessories, other models, refurbished units and stray prices are left out, and the spellings and shops
+    of a seller count as one.
+    """
+    offers = deals.priced(read_table(spark, data_dir, "offers"))
+    items = stage(products.resolve_titles(offers, read_table(spark, data_dir, "product_catalog")), "items")
+    names = seller_names.merge_platform_names(offers, read_table(spark, data_dir, "platforms"))
+    alike = seller_names.with_seller_names(products.like_for_like(offers, items), names)
+    alike = stage(alike.select("response_id", "pos", "product_name", "search_query", "platform", "price"), "like-offers")
+    return deals.best_prices(markets.without_outliers(alike, factor))
+
+
+def offer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the priced offers of each search, to see which searches have too little to analyze."""
+    return deals.offer_counts(read_table(spark, data_dir, "offers"))
+
+
 def score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every priced offer its seller's and search's statistics, its rank, score, label and savings."""
     return deals.score_offers(read_table(spark, data_dir, "offers")).select(

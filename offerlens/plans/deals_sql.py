@@ -11,6 +11,11 @@ SELECT response_id, pos, search_query, coalesce(platform, '') AS platform, price
 FROM ({winners('kept')})
 """
 
+OFFER_COUNT = """
+SELECT search_query, count(*) AS row_count, count(*) FILTER (isfinite(price) AND price > 0) AS offer_count
+FROM offers GROUP BY ALL
+"""
+
 SCORE_OFFERS = f"""
 WITH {PRICED}
 SELECT * RENAME (lo AS global_min, hi AS global_max), {verdict()} FROM (

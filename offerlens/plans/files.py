@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.operators import catalog, deals
+from offerlens.operators import catalog, deals, history
+from offerlens.operators.history import RETAINED_OFFERS
 from offerlens.plans.deals import write_best_first
 from offerlens.sources import master_csv
-from offerlens.sources.history_files import parse_history_files, read_history_folder
+from offerlens.sources.history_files import parse_history_files, read_history_folder, render_history_files
 from offerlens.sources.tables import read_table, write_table
 from offerlens.sources.workspace import fresh_folder, stage
 
@@ -32,6 +33,14 @@ def rebuild_master_csv(
     return offers
 
 
+def write_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int = RETAINED_OFFERS
+) -> DataFrame:
+    """Export each key's latest offers as a JSON history file, all packed into one table rather than tiny files."""
+    retained = history.retain_latest(history.with_query_key(read_table(spark, data_dir, "offers")), limit)
+    return write_table(render_history_files(retained), output, "history-files")
+
+
 def scan_offers_csv(spark: SparkSession, data_dir: str, *, csv: str | None = None) -> DataFrame:
     """Read master CSV lines as typed offers, marking each line that is malformed."""
     return master_csv.parse_csv_lines(_csv_lines(spark, data_dir, csv))

@@ -1,6 +1,7 @@
 """Jobs that take in responses and look after the offer history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.functions.links import SEARCH_URL
 from offerlens.operators import history, ingest, sellers
@@ -35,6 +36,22 @@ def rejected_responses(
     return write_table(rejected, quarantine, "quarantine").drop("body")
 
 
+def scan_responses(spark: SparkSession, data_dir: str, *, responses: str | None = None) -> DataFrame:
+    """List every landed response once, with what it turned out to be and how many items it has."""
+    decoded = ingest.decode_responses(read_table(spark, data_dir, "search_responses", responses), members=())
+    return decoded.withColumn("item_count", F.array_size("items")).drop("body", "items").distinct()
+
+
+def explode_items(spark: SparkSession, data_dir: str, *, responses: str | None = None) -> DataFrame:
+    """List every item of the landed responses as it was sent, to trace why an offer is missing."""
+    return ingest.item_fates(read_table(spark, data_dir, "search_responses", responses))
+
+
+def clean_prices(spark: SparkSession, data_dir: str, *, responses: str | None = None) -> DataFrame:
+    """Count the forms of price label and which can be read, to notice when the provider changes its format."""
+    return ingest.price_label_forms(read_table(spark, data_dir, "search_responses", responses))
+
+
 def ingest_funnel(spark: SparkSession, data_dir: str, *, responses: str | None = None) -> DataFrame:
     """Account per day for the responses and items that did and didn't become offers."""
     return ingest.ingest_funnel(read_table(spark, data_dir, "search_responses", responses))

@@ -2,15 +2,35 @@
 
 from offerlens.plans.shared_sql import ITEMS, KEYED, LANDED, REFRESHED, RESPONSES, retained
 
+_REASON = "CASE WHEN kind = 'no_results' THEN coalesce(answer ->> 'error', 'unknown') END AS reason"
+
 INGEST_RESPONSES = f"WITH {LANDED} SELECT * FROM landed"
 
 REJECTED_RESPONSES = f"""
 WITH {RESPONSES}
-SELECT response_id, search_query, fetched_at, kind,
-       CASE WHEN kind = 'no_results' THEN coalesce(answer ->> 'error', 'unknown') END AS reason, deliveries
+SELECT response_id, search_query, fetched_at, kind, {_REASON}, deliveries
 FROM responses WHERE kind <> 'usable'
 """
 
+SCAN_RESPONSES = f"""
+WITH {RESPONSES}
+SELECT response_id, request_id, search_query, fetched_at, kind, {_REASON}, len(items)::INT AS item_count FROM responses
+"""
+
+EXPLODE_ITEMS = f"""
+WITH {ITEMS}
+SELECT response_id, pos, search_query, fetched_at, item ->> 'title' AS title, item ->> 'source' AS source,
+       item ->> 'price' AS price_label, price, if(pos >= 15, 'cut', if(price IS NULL, 'unpriced', 'offer')) AS fate
+FROM items
+"""
+
+CLEAN_PRICES = f"""
+WITH {ITEMS}
+SELECT regexp_replace(item ->> 'price', '[0-9][0-9,]*', '9', 'g') AS form, count(*) AS items,
+       count(price) AS readable, max(fetched_at) AS last_seen
+FROM items GROUP BY ALL
+"""
+
 INGEST_FUNNEL = f"""
 WITH {ITEMS},
 counted AS (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.json_text import decode_json
 from offerlens.functions.numbers import decimal_number, truncated_number
-from offerlens.sources.master_csv import FIELDS, TEXT_TIME_NAMES
+from offerlens.functions.times import ISO_MICROSECONDS
+from offerlens.sources.master_csv import FIELDS, TEXT_TIME_NAMES, TYPED_TIME_NAMES
 
 _SUFFIX = ".json"
 _FILE_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in FIELDS)}>>"
@@ -41,3 +42,12 @@ def parse_history_files(files: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed(TEXT_TIME_NAMES)
     )
+
+
+def render_history_files(retained: DataFrame) -> DataFrame:
+    """``file_name`` and ``file_text`` for each key of a history that retention has cut, oldest offer first."""
+    offer = F.struct(*(F.col(TYPED_TIME_NAMES.get(field, field)).alias(field) for field in FIELDS))
+    oldest_first = F.sort_array(F.collect_list(F.struct("recency", offer.alias("offer"))), asc=False)["offer"]
+    text = F.to_json(oldest_first, {"ignoreNullFields": "false", "timestampNTZFormat": ISO_MICROSECONDS})
+    files = retained.groupBy("query_key").agg(text.alias("file_text"))
+    return files.select(F.concat("query_key", F.lit(_SUFFIX)).alias("file_name"), "file_text")
