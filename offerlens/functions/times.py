@@ -18,9 +18,9 @@ def seconds(count: int) -> Column:
 
 
 def slot_number(moment: ColumnOrName, length_seconds: int) -> Column:
-    """The number of the time slot that holds ``moment``, counting slots of equal length from 1970."""
-    minutes = F.unix_date(F.to_date(moment)).cast("bigint") * 1440 + F.hour(moment) * 60 + F.minute(moment)
-    return F.floor((minutes * 60 + F.second(moment)) / length_seconds)
+    """The number of the time slot that holds ``moment``, counting slots of equal length from the year 1."""
+    elapsed_seconds = (as_column(moment) - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
+    return F.floor(elapsed_seconds / length_seconds)
 
 
 def hour_start(moment: ColumnOrName) -> Column:

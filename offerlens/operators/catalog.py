@@ -10,7 +10,7 @@ from offerlens.functions.prices import band_side, clamp_to_band, is_priced, usab
 from offerlens.functions.text import query_key
 from offerlens.operators.deals import priced
 from offerlens.operators.history import distinct_offers, with_query_key
-from offerlens.operators.series import DAY, day_prices
+from offerlens.operators.series import DAY, SERIES, day_prices
 from offerlens.operators.skew import attach
 
 
@@ -110,6 +110,7 @@ def offers_against_daily_prices(offers: DataFrame, daily_prices: DataFrame, max_
     """
     tracked_as = ["query_key", "platform"]
     tracked = day_prices(daily_prices.withColumn("query_key", query_key("product_name")), tracked_as)
+    series = priced(daily_prices).select(*SERIES).distinct().withColumn("query_key", query_key("product_name"))
     next_date = F.lead("price_date").over(Window.partitionBy(*tracked_as).orderBy("price_date"))
     in_force = tracked.withColumn(
         "last_day", F.least(F.date_add("price_date", max_age_days), F.date_sub(next_date, 1))
@@ -121,7 +122,7 @@ def offers_against_daily_prices(offers: DataFrame, daily_prices: DataFrame, max_
     )
 
     dated = with_query_key(priced(offers)).withColumn("day", F.to_date("fetched_at"))
-    of_tracked = attach(dated, tracked.select(*tracked_as).distinct(), tracked_as, "left_semi")
+    of_tracked = attach(dated, series, tracked_as, "left_semi")
     return attach(distinct_offers(of_tracked, *tracked_as, "day", "price"), in_force, [*tracked_as, "day"], "left").select(
         *["response_id", "pos", "platform", "price", "tracked_date", "tracked_price"],
         (F.col("price") / F.col("tracked_price")).alias("price_ratio"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.functions import scoring
-from offerlens.functions.links import NO_LINK
+from offerlens.functions.links import NO_LINK, is_listing
 from offerlens.functions.prices import is_priced
 from offerlens.operators.quantiles import price_steps
 from offerlens.operators.skew import accumulate, attach, price_block, sum_before
@@ -128,15 +128,15 @@ def best_prices(offers: DataFrame) -> DataFrame:
 
 def result_rows(deals: DataFrame, *leading: str) -> DataFrame:
     """The columns shown to shoppers, none of them null, after the ``leading`` ones."""
-    shown = deals.withColumns(
-        {"link": F.nullif("link", F.lit("")), "offer_date": F.col("offer_date").cast("string")}
-    ).select(*leading, *RESULT_COLUMNS)
     texts = ["product_name", "search_query", "platform", "thumbnail", "offer_date"]
-    return shown.fillna({**dict.fromkeys(texts, ""), "rating": 0.0, "reviews": 0, "link": NO_LINK})
+    filled = {
+        **{name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in texts},
+        **{name: F.zeroifnull(name) for name in ("rating", "reviews")},
+        "link": F.when(is_listing(), F.col("link")).otherwise(NO_LINK),
+    }
+    return deals.withColumns(filled).select(*leading, *RESULT_COLUMNS)
 
 
 def best_first() -> list[Column]:
-    """The order of ``result_rows``: highest score first, with ties broken the same way on every run."""
-    leading = ["price", "search_query", "platform"]
-    rest = [column for column in RESULT_COLUMNS if column not in ("deal_score", *leading)]
-    return [F.desc("deal_score"), *map(F.col, leading + rest)]
+    """The order in which deals are shown: highest score first, then cheapest, then by search and seller."""
+    return [F.desc("deal_score"), F.asc("price"), F.asc("search_query"), F.asc("platform")]

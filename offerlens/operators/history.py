@@ -1,6 +1,6 @@
 """The rolling offer history of each search: appending to it, cutting it and compacting it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.links import SEARCH_URL
@@ -30,12 +30,16 @@ def distinct_offers(offers: DataFrame, *columns: str) -> DataFrame:
     return offers.select("response_id", "pos", *columns).distinct()
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc(column) for column in ARRIVAL]
+
+
 def retain_latest(history: DataFrame, limit: int = RETAINED_OFFERS) -> DataFrame:
     """The last ``limit`` rows to arrive for each ``query_key``, with ``recency`` 1 for the newest.
 
     Every row takes a place, copies and bad prices too. Retaining in steps equals retaining once.
     """
-    return first_per_key(history, ["query_key"], [F.desc(column) for column in ARRIVAL], limit, "recency")
+    return first_per_key(history, ["query_key"], _newest_first(), limit, "recency")
 
 
 def with_evicted_count(retained: DataFrame, offers: DataFrame, limit: int = RETAINED_OFFERS) -> DataFrame:
@@ -70,8 +74,8 @@ def ingest_into(
 
 
 def latest_spelling(retained: DataFrame) -> DataFrame:
-    """Of each key's ``retain_latest`` rows, those spelt like its newest: the spelling that owns the document."""
-    newest = F.first("search_query").over(Window.partitionBy("query_key").orderBy("recency"))
+    """Of each key's retained rows, those spelt like its newest: the spelling that owns the document."""
+    newest = F.first("search_query").over(Window.partitionBy("query_key").orderBy(_newest_first()))
     return retained.withColumn("owns", F.col("search_query") == newest).where("owns").drop("owns")
 
 

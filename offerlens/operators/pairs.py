@@ -15,26 +15,21 @@ def compare_within(
 
     The first column of ``member`` identifies a row within its group and is smaller in ``a``. A group is
     hashed into tiles of about ``tile_size`` members, going by its ``group_size`` column, and every two
-    tiles meet in a row of their own. So a large group spreads over the cluster, and the pairs are never
-    shuffled: they exist only inside the task that consumes them.
+    tiles meet under a join key of their own. So a large group spreads over the cluster, and the pairs are
+    never shuffled: they exist only inside the task that consumes them.
     """
     identity = member[0]
-    tiles = F.ceil(F.col(group_size) / tile_size)
-    placed = rows.where(F.col(group_size) > 1).select(
-        group,
-        F.struct(*member, F.pmod(F.xxhash64(identity), tiles).alias("tile")).alias("member"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
+    tiles = F.ceil(F.col(group_size) / tile_size).cast("int")
+    placed = (
+        rows.withColumn("tile", F.pmod(F.hash(identity), tiles))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"first_tile": F.least("tile", "other_tile"), "second_tile": F.greatest("tile", "other_tile")})
     )
-    meetings = placed.groupBy(
-        group,
-        F.least("member.tile", "other_tile").alias("first_tile"),
-        F.greatest("member.tile", "other_tile").alias("second_tile"),
-    ).agg(F.collect_list("member").alias("members"))
-    within_one_tile = (F.col("first_tile") == F.col("second_tile")).alias("within_one_tile")
+    meeting = [group, "first_tile", "second_tile"]
+    a, b = (placed.select(*meeting, "tile", *member).alias(side) for side in "ab")
     return (
-        meetings.select(within_one_tile, "members", F.explode("members").alias("a"))
-        .select("within_one_tile", "a", F.explode("members").alias("b"))
+        a.join(b.hint("merge"), meeting)
         .where(F.col(f"a.{identity}") < F.col(f"b.{identity}"))
-        .where(F.col("within_one_tile") | (F.col("a.tile") != F.col("b.tile")))
-        .select("a", "b")
+        .where((F.col("first_tile") == F.col("second_tile")) | (F.col("a.tile") != F.col("b.tile")))
+        .select(*(F.struct(*(f"{side}.{column}" for column in member)).alias(side) for side in "ab"))
     )

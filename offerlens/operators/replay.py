@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.times import seconds
 from offerlens.operators.deals import priced, with_scores
 from offerlens.operators.documents import document_summaries
-from offerlens.operators.history import ARRIVAL, FETCH, RETAINED_OFFERS, distinct_offers, with_query_key
+from offerlens.operators.history import ARRIVAL, FETCH, RETAINED_OFFERS, distinct_offers, retain_latest, with_query_key
 from offerlens.operators.requests import CACHED_ROUTE, FETCH_TIMEOUT_SECONDS, SEARCH_ROUTE, distinct_requests
 from offerlens.operators.skew import accumulate, attach, max_before, sum_before, time_block
 from offerlens.sources.workspace import stage
@@ -76,11 +76,11 @@ def _with_answer_time(requests: DataFrame, responses: DataFrame, timeout_seconds
 
 def _fresh_answers(searches: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
     """For each search request that had deals when it was answered, a summary of them as ``fresh``."""
-    arrivals = with_query_key(
-        offers.groupBy("search_query", "platform", "price", *ARRIVAL).agg(
-            F.least(F.count("*"), F.lit(limit)).alias("copies")
-        )
-    )
+    keyed = with_query_key(offers.select("search_query", "platform", "price", *ARRIVAL))
+    # Of what arrived before the first search, only each key's latest rows can ever be seen.
+    is_backlog = F.col("fetched_at") < searches.agg(F.min("answered_at")).scalar()
+    visible = retain_latest(keyed.where(is_backlog), limit).drop("recency").unionByName(keyed.where(~is_backlog))
+    arrivals = visible.groupBy(keyed.columns).agg(F.least(F.count("*"), F.lit(limit)).alias("copies"))
     questions = searches.select("request_id", "search_query", "query_key", F.col("answered_at").alias("fetched_at"))
     # Offers have no request_id, so they sort before the requests of the same moment.
     timeline = accumulate(

@@ -13,7 +13,7 @@ from offerlens.operators.markets import MAX_RATING
 from offerlens.operators.pairs import compare_within
 from offerlens.operators.quantiles import price_distribution
 from offerlens.operators.skew import attach, with_descending_rank
-from offerlens.sources.workspace import stage
+from offerlens.sources.workspace import persisted, stage
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -22,6 +22,7 @@ _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 14
 
 _PASSES_PER_STAGE = 5
+_ROW_OVERHEAD_BYTES = 64
 
 
 def _attributed(offers: DataFrame) -> DataFrame:
@@ -91,26 +92,32 @@ def recommendation_mix(offers: DataFrame) -> DataFrame:
     )
 
 
-def price_levels(offers: DataFrame, passes: int = 20) -> DataFrame:
+def price_levels(offers: DataFrame, passes: int = 20, max_broadcast_bytes: int = 64 * 2**20) -> DataFrame:
     """How dear each seller is, allowing for what it sells: 1.05 means 5% above the usual price.
 
     The logarithm of a seller's median price for a search is modelled as the search's level plus the
     seller's effect. Levels and effects are fitted in turn, each as a mean of what the other leaves.
     """
+    if passes < 1:
+        raise ValueError("Fitting takes at least one pass.")
     medians = price_distribution(distinct_offers(_attributed(offers), *SELLER, "price"), SELLER)
     cells = stage(_contested(medians).select(*SELLER, F.log("median_price").alias("log_price")), "median-prices")
+    effects = cells.select("platform", F.lit(0.0).alias("effect")).distinct()
+    (effect_bytes,) = effects.agg(F.zeroifnull(F.sum(F.octet_length("platform") + _ROW_OVERHEAD_BYTES))).first()
 
-    effects = cells.groupBy("platform").agg(F.count("*").alias("searches"), F.lit(0.0).alias("effect"))
+    # While the effects are small enough to broadcast, the cells stay where they are for all passes.
     level = F.avg(F.col("log_price") - F.col("effect")).over(Window.partitionBy("search_query"))
-    for done in range(passes):
-        if done and done % _PASSES_PER_STAGE == 0:
-            effects = stage(effects, "seller-effects")
-        effects = (
-            attach(cells, effects, ["platform"])
-            .withColumn("level", level)
-            .groupBy("platform")
-            .agg(F.count("*").alias("searches"), F.avg(F.col("log_price") - F.col("level")).alias("effect"))
-        )
+    with persisted(cells.repartition("search_query").sortWithinPartitions("search_query")) as by_search:
+        for done in range(1, passes + 1):
+            known = F.broadcast(effects) if effect_bytes <= max_broadcast_bytes else effects
+            effects = (
+                attach(by_search, known, ["platform"])
+                .withColumn("level", level)
+                .groupBy("platform")
+                .agg(F.count("*").alias("searches"), F.avg(F.col("log_price") - F.col("level")).alias("effect"))
+            )
+            if done % _PASSES_PER_STAGE == 0 or done == passes:
+                effects = stage(effects, "seller-effects")
     return effects.select("platform", "searches", F.exp("effect").alias("price_level"))
 
 

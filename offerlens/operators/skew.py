@@ -16,6 +16,7 @@ from offerlens.functions.times import slot_number
 
 _TIME_BLOCK_SECONDS = 600
 _PRICE_BLOCK_WIDTH = 0.005
+_COPIES_PER_RUN = 16
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,6 +48,22 @@ def first_overall(rows: DataFrame, order: Sequence[ColumnOrName], count: int, pl
     return rows.orderBy(*order).limit(count).withColumn(place, F.row_number().over(Window.orderBy(*order)))
 
 
+def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName], run_length: int = _COPIES_PER_RUN) -> DataFrame:
+    """All rows in ``order``, with ties broken by a hash of the row, so the same way on every run.
+
+    A plain sort sends all copies of a row to one task. Here they travel as counts, in runs of
+    ``run_length`` that can land in neighbouring partitions, and are written out again after the sort.
+    """
+    runs = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_before", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(run_length))))
+    )
+    copies = F.array_repeat(F.lit(True), F.least(F.col("_copies") - F.col("_before"), F.lit(run_length)).cast("int"))
+    ordered = runs.withColumn("_tie", F.xxhash64(*rows.columns, "_before")).orderBy(*order, "_tie")
+    return ordered.withColumn("_copy", F.explode(copies)).select(rows.columns)
+
+
 def with_descending_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a higher ``value``.
 

@@ -5,6 +5,7 @@ shuffled, and the rest are measured exactly. Banding is the only step that can m
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,10 @@ from offerlens.sources.workspace import stage
 # The chance of missing a pair right at the threshold; more similar pairs are missed far less often.
 MISS_RATE = 0.004
 
-# Bands are made so long that a pair at the threshold agrees on about this share of them.
-_BAND_AGREEMENT = 0.15
+# Among n titles, a pair at the threshold agrees on one band in n ** 0.1. So more titles get longer and
+# more bands, which keeps the chance collisions per title from growing.
+_BAND_GROWTH = 0.1
+
 _BITMAP_WORDS = [f"bitmap_{index}" for index in range(4)]
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,20 +33,15 @@ def similar_titles(offers: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Pairs of tidied, lower-cased titles with a similarity of at least ``threshold``, and its exact value."""
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
-    titles = (
-        offers.select("product_name")
-        .distinct()
-        .select(lower_case(tidy("product_name")).alias("title"))
-        .where(F.length("title") >= 3)
-        .distinct()
-        .repartition(int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    )
-    sketched = titles.select(F.xxhash64("title").alias("id"), "title", _sketch(threshold)("title").alias("sketch"))
-    sketches = stage(sketched.select("id", "title", F.size(_trigrams("title")).alias("grams"), "sketch.*"), "title-sketches")
+    tidied = offers.select("product_name").distinct().select(lower_case(tidy("product_name")).alias("title"))
+    titles = stage(tidied.distinct().withColumn("id", F.xxhash64("title")), "titles").where(F.length("title") >= 3)
+    sketch = _sketch(threshold, titles.count())
+    sketched = titles.select("id", (F.length("title") - 2).alias("most_grams"), sketch("title").alias("sketch"))
+    sketches = stage(sketched.select("id", "most_grams", "sketch.*"), "title-sketches")
 
     candidates = _candidates(sketches, threshold)
     for side in "ab":
-        candidates = attach(candidates, sketches.select("id", "title").toDF(f"id_{side}", f"title_{side}"), [f"id_{side}"])
+        candidates = attach(candidates, titles.toDF(f"title_{side}", f"id_{side}"), [f"id_{side}"])
     measured = candidates.withColumns({"a": _trigrams("title_a"), "b": _trigrams("title_b")}).withColumn(
         "shared", computed_once(F.size(F.array_intersect("a", "b")))
     )
@@ -60,14 +58,14 @@ def _trigrams(title: str) -> Column:
 
 def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     """The ids of titles that agree on a band and whose bitmaps leave the threshold within reach."""
-    member = ["id", "grams", *_BITMAP_WORDS]
+    member = ["id", "most_grams", *_BITMAP_WORDS]
     banded = sketches.select(*member, F.explode("bands").alias("band"))
-    large_bands = banded.groupBy("band").count().where(F.col("count") > TILE_SIZE)
+    large_bands = stage(banded.groupBy("band").count().where(F.col("count") > TILE_SIZE), "large-bands")
     sized = attach(banded, large_bands, ["band"], "left").fillna({"count": TILE_SIZE})
 
     # Every bit in which two bitmaps differ stands for at least one trigram that only one title has.
     unshared = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP_WORDS)
-    both = F.col("a.grams") + F.col("b.grams")
+    both = F.col("a.most_grams") + F.col("b.most_grams")
     return (
         compare_within(sized, "band", "count", member)
         .where((both - unshared) / (both + unshared) >= threshold)
@@ -76,12 +74,12 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _sketch(threshold: float):
+def _sketch(threshold: float, title_count: int) -> Callable[[str], Column]:
     """A function from titles of three or more characters to their MinHash ``bands`` and trigram bitmaps.
 
     It is a closure over plain values, so executors can run it without having this package installed.
     """
-    band_length = max(1, round(math.log(_BAND_AGREEMENT) / math.log(threshold)))
+    band_length = max(1, round(_BAND_GROWTH * math.log(title_count + 1) / -math.log(threshold)))
     band_count = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**band_length))
     permutations = np.random.default_rng(0).integers(2**32, size=(band_count, band_length), dtype=np.uint32) | 1
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import deals, history, markets, products, replay, requests, seller_names
 from offerlens.operators.history import RETAINED_OFFERS
+from offerlens.operators.skew import sort_rows
 from offerlens.sources.tables import read_table, write_table
 from offerlens.sources.workspace import stage
 
@@ -12,7 +13,7 @@ _VERDICT = ["deal_score", "recommendation", "savings"]
 
 def write_best_first(results: DataFrame, output: str | None) -> DataFrame:
     """Write result rows so that the files, read in name order, go from the best score to the worst."""
-    return write_table(results.orderBy(deals.best_first()), output, "best-deals")
+    return write_table(sort_rows(results, deals.best_first()), output, "best-deals")
 
 
 def best_deals(spark: SparkSession, data_dir: str, *, search: str | None = None, output: str | None = None) -> DataFrame:

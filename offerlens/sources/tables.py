@@ -4,7 +4,8 @@ A data folder holds ``<name>.parquet``, a file or a folder of files, for the nam
 A single table can also be given by location; one that ends in ``.json`` or ``.jsonl`` holds JSON lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from offerlens import schemas
 from offerlens.sources import paths
@@ -19,20 +20,22 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _format_of(location: str) -> str:
-    return "json" if location.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+def _configured[Reader: (DataFrameReader, DataStreamReader)](reader: Reader, name: str, location: str) -> Reader:
+    """A reader for the named table. A JSON line that breaks the schema is an error, not a row of nulls."""
+    file_format = "json" if location.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+    return reader.schema(schemas.TABLES[name]).format(file_format).option("mode", "FAILFAST")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, location: str | None = None) -> DataFrame:
     """The named table with its declared schema, from ``location`` if given, else from the data folder."""
     location = location or table_location(data_dir, name)
-    return spark.read.schema(schemas.TABLES[name]).format(_format_of(location)).load(location)
+    return _configured(spark.read, name, location).load(location)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, location: str | None = None) -> DataFrame:
     """Like ``read_table``, as a stream that takes up each file once as it lands."""
     location = location or table_location(data_dir, name)
-    reader = spark.readStream.schema(schemas.TABLES[name]).format(_format_of(location))
+    reader = _configured(spark.readStream, name, location)
     if paths.is_file(spark, location):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, file_name = location.rpartition("/")

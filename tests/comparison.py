@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             if location.exists():
                 files = location / "*.parquet" if location.is_dir() else location
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> str:
