@@ -10,13 +10,41 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from offerlens.plans import answers, deals, demand, files, history, learning, live, markets, matching, sellers, tracking, upkeep
+from offerlens.plans import (
+    answers,
+    deals,
+    demand,
+    files,
+    history,
+    learning,
+    live,
+    markets,
+    matching,
+    sellers,
+    tracking,
+    upkeep,
+)
 from offerlens.session import build_session
 
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (history, deals, answers, live, files, upkeep, demand, markets, sellers, tracking, matching, learning)
 
+_OPTION_HELP = {
+    "checkpoint": "the folder from which the stream resumes (default: in the store)",
+    "csv": "master CSV files to read instead of the offer_csv_lines table",
+    "deliveries": "files to read instead of the price_series table",
+    "folder": "a folder of JSON history files to read instead of the history_files table",
+    "interval": "keep running and poll this often, such as '1 minute' (default: stop when caught up)",
+    "output": "where to write (default: a scratch folder)",
+    "quarantine": "where to write unusable responses (default: a scratch folder)",
+    "requests": "files to read instead of the search_requests table",
+    "responses": "files to read instead of the search_responses table",
+    "search": "only this search, compared exactly (default: all)",
+    "source": "the folder to watch instead of the data folder's table",
+    "store": "the store's folder (without one, changes go to a scratch folder)",
+}
+
 
 def jobs() -> dict[str, Job]:
     """All jobs by name: the public functions of the plan modules that take a session and a data folder."""
@@ -31,20 +59,18 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        if parameter.kind is parameter.VAR_POSITIONAL:
-            command.add_argument("words", nargs="*", help="the words of the search")
-            continue
-        value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=dt.date.fromisoformat if value_type is dt.date else value_type,
-            required=required,
-            default=None if required else parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
-        )
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    convert = dt.date.fromisoformat if value_type is dt.date else value_type
+    if parameter.kind is parameter.VAR_POSITIONAL:
+        command.add_argument("words", nargs="*", help="the words of the search")
+    elif value_type is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.default in (None, parameter.empty):
+        command.add_argument(flag, required=parameter.default is parameter.empty, help=_OPTION_HELP[parameter.name])
+    else:
+        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -57,7 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", default=".", help="the folder of input tables (default: the current one)")
         command.add_argument("--save", help="write the returned rows to this new Parquet folder instead of printing")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
-        _add_options(command, job)
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            _add_option(command, parameter)
     return parser
 
 
@@ -72,7 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(save)
         else:
             result.show(rows, truncate=60)
-    except (AnalysisException, answers.NoOffersError) as error:
+    except (AnalysisException, FileExistsError, answers.NoOffersError) as error:
         print(f"offerlens {name}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -90,6 +90,6 @@ def fair_prices(offers: DataFrame, cutoff: dt.date) -> DataFrame:
     specific = _shrunk("of_listing", _LISTING_PRIOR, _shrunk("of_title", _TITLE_PRIOR, general))
     fair_price = F.exp(F.greatest(F.least(specific, F.lit(_MAX_LOG)), F.lit(-_MAX_LOG)))
     return described.withColumn("baseline_price", F.coalesce("median_price", market_median)).select(
-        *["response_id", "pos", "price", "baseline_price"],
+        "response_id", "pos", "price", "baseline_price",
         F.when(F.col("baseline_price").isNotNull(), fair_price).alias("fair_price"),
     )

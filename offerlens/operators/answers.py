@@ -15,7 +15,9 @@ def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:
     status = F.when(readable.isNull(), "not_cached").when(readable, "ok").otherwise("unreadable")
     facts = ["stored_query", "total_listings", "result_rows", "top_platform", "top_price"]
     return attach(requests, document_summaries(documents), ["query_key"], "left").select(
-        "request_id", "query_key", status.alias("status"), *(F.when(readable, F.col(fact)).alias(fact) for fact in facts)
+        "request_id", "query_key", status.alias("status"), *(
+            F.when(readable, F.col(fact)).alias(fact) for fact in facts
+        )
     )
 
 
@@ -37,7 +39,8 @@ def answer_searches(requests: DataFrame, deals: DataFrame, documents: DataFrame)
     return (
         attach(attach(requests, fresh, ["search_query"], "left"), stored, ["query_key"], "left")
         .withColumn("answer", F.when(F.col("is_valid"), F.coalesce("fresh", "stored")))
-        .select("request_id", F.coalesce("search_query", F.lit("")).alias("search_query"), status.alias("status"), "answer.*")
+        .select("request_id", "search_query", status.alias("status"), "answer.*")
+        .fillna({"search_query": ""})
     )
 
 

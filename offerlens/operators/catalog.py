@@ -13,6 +13,8 @@ from offerlens.operators.history import distinct_offers, with_query_key
 from offerlens.operators.series import DAY, SERIES, day_prices
 from offerlens.operators.skew import attach
 
+_SLOTS = 256
+
 
 def _one_row_per(catalog: DataFrame, identity: Column) -> DataFrame:
     return catalog.groupBy(identity).agg(F.min("base_price").alias("base_price"), F.min("category").alias("category"))
@@ -34,8 +36,8 @@ def flatten_price_series(series: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("*", F.posexplode("entries").alias("entry_pos", "entry"))
         .where(F.col("entry").isNotNull())
         .select(
-            *["series_id", "entry_pos", "product_name", "category", "platform"],
-            *["entry.price_date", "entry.price", "base_price", "entry.in_stock"],
+            "series_id", "entry_pos", "product_name", "category", "platform",
+            "entry.price_date", "entry.price", "base_price", "entry.in_stock",
         )
     )
 
@@ -50,26 +52,39 @@ def catalog_grid(
 ) -> DataFrame:
     """Each product on each tracked platform on each of the ``days`` before ``as_of``, with what was observed.
 
-    Products are hashed into slots and each platform is assigned to every slot, so laying out the grid is
-    an equi-join that runs on all cores however small the catalog's files are.
+    Products are hashed into slots and each platform is assigned to every slot, which makes laying out the
+    series an equi-join. Their days are spelt out after the last shuffle, so the grid itself never moves.
     """
-    slots = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    products = (
-        catalog.select("product_name")
-        .distinct()
-        .repartition(slots)
-        .withColumn("slot", F.pmod(F.hash("product_name"), F.lit(slots)))
-    )
-    tracked = platforms.select("platform", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    expected = products.join(tracked, "slot").select(
-        "product_name", "platform", F.explode(date_spine(as_of, days)).alias("price_date")
-    )
+    products = catalog.select("product_name", F.pmod(F.hash("product_name"), F.lit(_SLOTS)).alias("slot")).distinct()
+    tracked = platforms.select("platform", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot"))
     observed = (
         daily_prices.where(F.col("price_date").between(as_of - dt.timedelta(days), as_of - dt.timedelta(1)))
         .groupBy(*DAY)
-        .agg(F.count("*").alias("observations"), F.bool_or(is_priced()).alias("has_price"))
+        .agg(F.struct(F.count("*").alias("observations"), F.bool_or(is_priced()).alias("has_price")).alias("seen"))
+        .groupBy(*SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("price_date", "seen"))).alias("seen_on"))
+    )
+    return (
+        products.join(tracked, "slot")
+        .join(observed, list(SERIES), "left")
+        .withColumn("price_date", F.explode(date_spine(as_of, days)))
+        .withColumn("seen", F.try_element_at("seen_on", "price_date"))
+        .select(*DAY, "seen.*")
+        .fillna({"observations": 0, "has_price": False})
+    )
+
+
+def untracked_demand(demand: DataFrame, catalog: DataFrame, daily_prices: DataFrame) -> DataFrame:
+    """The keys in ``demand`` that have no daily price, and whether they are at least ``in_catalog``."""
+
+    def keys_of(products: DataFrame) -> DataFrame:
+        return products.select("product_name").distinct().select(query_key("product_name").alias("query_key"))
+
+    return (
+        demand.join(keys_of(priced(daily_prices)), "query_key", "left_anti")
+        .join(keys_of(catalog).distinct().withColumn("in_catalog", F.lit(True)), "query_key", "left")
+        .fillna({"in_catalog": False})
     )
-    return expected.join(observed, list(DAY), "left").fillna({"observations": 0, "has_price": False})
 
 
 def clamp_prices(daily_prices: DataFrame) -> DataFrame:
@@ -123,7 +138,8 @@ def offers_against_daily_prices(offers: DataFrame, daily_prices: DataFrame, max_
 
     dated = with_query_key(priced(offers)).withColumn("day", F.to_date("fetched_at"))
     of_tracked = attach(dated, series, tracked_as, "left_semi")
-    return attach(distinct_offers(of_tracked, *tracked_as, "day", "price"), in_force, [*tracked_as, "day"], "left").select(
-        *["response_id", "pos", "platform", "price", "tracked_date", "tracked_price"],
+    compared = distinct_offers(of_tracked, *tracked_as, "day", "price")
+    return attach(compared, in_force, [*tracked_as, "day"], "left").select(
+        "response_id", "pos", "platform", "price", "tracked_date", "tracked_price",
         (F.col("price") / F.col("tracked_price")).alias("price_ratio"),
     )

@@ -37,7 +37,9 @@ def for_searches(offers: DataFrame, searches: DataFrame) -> DataFrame:
 
 def offer_counts(offers: DataFrame) -> DataFrame:
     """Per search, its stored rows and its ``offer_count`` of priced ones; at 0 it can't be analyzed."""
-    return offers.groupBy("search_query").agg(F.count("*").alias("row_count"), F.count_if(is_priced()).alias("offer_count"))
+    return offers.groupBy("search_query").agg(
+        F.count("*").alias("row_count"), F.count_if(is_priced()).alias("offer_count")
+    )
 
 
 def _with_search_range(sellers: DataFrame, search: Sequence[str]) -> DataFrame:

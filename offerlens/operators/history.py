@@ -80,12 +80,27 @@ def latest_spelling(retained: DataFrame) -> DataFrame:
 
 
 def preview_offers(offers: DataFrame, count: int = 2) -> DataFrame:
-    """The first ``count`` accepted offers of each response and how many it has in all."""
+    """The first ``count`` accepted offers of each response and how many it has in all. Copies count once.
+
+    Both are reduced before any shuffle: the offers to the first ones in each input partition, and their
+    positions to bit sets.
+    """
     shown = ["search_query", "product_name", "platform", "price", "link"]
-    accepted = distinct_offers(offers.where(is_finite("price") & (F.col("price") != 0)), *shown)
-    totals = accepted.groupBy("response_id").agg(F.count("*").alias("accepted_offers"))
+    accepted = offers.where(is_finite("price") & (F.col("price") != 0))
+    totals = (
+        accepted.groupBy("response_id", F.shiftright("pos", 6))
+        .agg(F.bit_or(F.expr("shiftleft(1L, pos & 63)")).alias("positions"))
+        .groupBy("response_id")
+        .agg(F.sum(F.bit_count("positions")).alias("accepted_offers"))
+    )
+    place_in_partition = F.dense_rank().over(Window.partitionBy("response_id", "partition").orderBy("pos"))
+    leading = (
+        accepted.withColumn("partition", F.spark_partition_id())
+        .withColumn("place", place_in_partition)
+        .where(F.col("place") <= count)
+    )
     return (
-        first_per_key(accepted, ["response_id"], ["pos"], count, "preview_rank")
+        first_per_key(distinct_offers(leading, *shown), ["response_id"], ["pos"], count, "preview_rank")
         .join(totals, "response_id")
         .select("response_id", "preview_rank", "pos", *shown, "accepted_offers")
     )

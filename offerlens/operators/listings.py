@@ -64,52 +64,48 @@ def price_periods(offers: DataFrame) -> DataFrame:
 
 def listing_churn(offers: DataFrame) -> DataFrame:
     """Per fetch, the listings that appeared, vanished or changed price since its search's fetch before."""
-    link = F.when(is_listing(), F.col("link")).alias("link")
-    sightings = offers.groupBy(*FETCH, link).agg(F.min(usable_price()).alias("price"))
+    fetch = F.struct("fetched_at", "response_id")
     fetches = accumulate(
         offers.select(*FETCH).distinct(),
         ["search_query"],
         ["fetched_at", "response_id"],
         time_block("fetched_at"),
-        previous=max_before(F.struct("fetched_at", "response_id")),
+        previous=max_before(fetch),
     )
 
-    # A comparison is named by its earlier fetch. Each sighting takes part in two: as the later side in that
-    # of the fetch before, and as the earlier side in that of its own.
-    own, nothing = F.struct("fetched_at", "response_id"), F.lit(None)
+    # A comparison is named by its earlier fetch. Each offer takes part in two: on the later side in that of
+    # the fetch before, and on the earlier side in that of its own.
     sides = F.array(
-        F.struct(F.col("previous").alias("earlier"), F.col("fetched_at").alias("at"), F.col("response_id").alias("id")),
-        F.struct(own.alias("earlier"), nothing.alias("at"), nothing.alias("id")),
+        F.struct(F.col("previous").alias("earlier"), F.col("fetched_at"), F.col("response_id")),
+        F.struct(fetch.alias("earlier"), F.lit(None).alias("fetched_at"), F.lit(None).alias("response_id")),
     )
-    is_later = F.col("id").isNotNull()
-    compared = (
-        attach(sightings, fetches, FETCH)
+    is_later = F.col("response_id").isNotNull()
+    before, after = is_listing() & ~is_later, is_listing() & is_later
+    later_fetch = [F.max("fetched_at").alias("fetched_at"), F.max("response_id").alias("response_id")]
+    listings = (
+        attach(offers, fetches, FETCH)
         .select("search_query", "link", "price", F.inline(sides))
         .dropna(subset=["earlier"])
         .groupBy("search_query", "earlier", "link")
         .agg(
-            F.max("at").alias("fetched_at"),
-            F.max("id").alias("response_id"),
-            F.bool_or(F.col("link").isNotNull() & ~is_later).alias("was_there"),
-            F.bool_or(F.col("link").isNotNull() & is_later).alias("is_there"),
-            (F.max(F.when(is_later, F.col("price"))) - F.max(F.when(~is_later, F.col("price")))).alias("change"),
+            *later_fetch,
+            F.bool_or(before).alias("was_there"),
+            F.bool_or(after).alias("is_there"),
+            (F.min(F.when(after, usable_price())) - F.min(F.when(before, usable_price()))).alias("change"),
         )
     )
+
     was_there, is_there = F.col("was_there"), F.col("is_there")
     counts = {
         "added": is_there & ~was_there,
         "removed": was_there & ~is_there,
         "kept": was_there & is_there,
-        "cheaper": F.col("link").isNotNull() & (F.col("change") < 0),
-        "dearer": F.col("link").isNotNull() & (F.col("change") > 0),
+        "cheaper": F.col("change") < 0,
+        "dearer": F.col("change") > 0,
     }
     return (
-        compared.groupBy("search_query", "earlier")
-        .agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.max("response_id").alias("response_id"),
-            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        )
+        listings.groupBy("search_query", "earlier")
+        .agg(*later_fetch, *(F.count_if(condition).alias(name) for name, condition in counts.items()))
         .dropna(subset=["response_id"])
         .select(*FETCH, F.col("earlier.response_id").alias("previous_response_id"), *counts)
     )
@@ -127,8 +123,8 @@ def latest_listings(offers: DataFrame) -> DataFrame:
             F.min("price").alias("low_price"),
         )
         .select(
-            *["link", "last.product_name", "last.platform", "last.price", "last.response_id"],
+            "link", "last.product_name", "last.platform", "last.price", "last.response_id",
             F.col("last.fetched_at").alias("last_seen"),
-            *["first_seen", "low_price"],
+            "first_seen", "low_price",
         )
     )

@@ -26,8 +26,8 @@ def search_price_summary(offers: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     return searches.join(price_distribution(offers, ["search_query"]), "search_query").select(
-        *["search_query", "offer_count", "platform_count", "min_price", "max_price", "mean_price", "median_price"],
-        *["cheapest_platform", "first_seen", "last_seen"],
+        "search_query", "offer_count", "platform_count", "min_price", "max_price", "mean_price", "median_price",
+        "cheapest_platform", "first_seen", "last_seen",
     )
 
 
@@ -79,7 +79,7 @@ def price_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
     markets = price_distribution(distinct_offers(offers, "search_query", "price"), ["search_query"])
     price, median = F.col("price"), F.col("median_price")
     flagged = attach(offers, markets, ["search_query"]).select(
-        *["response_id", "pos", "search_query", "product_name", "platform", "price", "median_price"],
+        "response_id", "pos", "search_query", "product_name", "platform", "price", "median_price",
         F.col("offer_count").alias("search_offers"),
         (price / median).alias("price_ratio"),
         F.when(price < median / factor, "low").when(price > median * factor, "high").alias("side"),
@@ -99,7 +99,11 @@ def value_frontier(offers: DataFrame) -> DataFrame:
     combinations = (
         distinct_offers(rated, "search_query", "price", "rating", "platform", "reviews")
         .groupBy("search_query", "price", "rating")
-        .agg(F.count("*").alias("offer_count"), F.min("platform").alias("platform"), F.max("reviews").alias("max_reviews"))
+        .agg(
+            F.count("*").alias("offer_count"),
+            F.min("platform").alias("platform"),
+            F.max("reviews").alias("max_reviews"),
+        )
     )
     # From the best rating down, a combination is unbeaten if it undercuts everything before it.
     compared = accumulate(
@@ -126,7 +130,9 @@ def daily_search_prices(offers: DataFrame) -> DataFrame:
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
         )
-        .withColumns({"previous_date": F.lag("price_date").over(days), "previous_close": F.lag("close_price").over(days)})
+        .withColumns(
+            {"previous_date": F.lag("price_date").over(days), "previous_close": F.lag("close_price").over(days)}
+        )
     )
 
 
@@ -141,5 +147,7 @@ def record_lows(offers: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("price", "response_id", "pos", "platform")).alias("cheapest"))
         .select("search_query", "fetched_at", "cheapest.*")
     )
-    timeline = accumulate(moments, ["search_query"], ["fetched_at"], time_block("fetched_at"), previous_low=min_before("price"))
+    timeline = accumulate(
+        moments, ["search_query"], ["fetched_at"], time_block("fetched_at"), previous_low=min_before("price")
+    )
     return timeline.where(F.col("previous_low").isNull() | (F.col("price") < F.col("previous_low")))

@@ -84,7 +84,9 @@ def _learned_phrases(titles: DataFrame) -> DataFrame:
     options = titles.select(F.explode(bracketed).alias("text")).select(_phrase("text"), F.lit("option").alias("role"))
 
     new_item = F.array_join(F.filter("words", lambda word: ~word.isin(*CONDITION_WORDS)), " ")
-    accessories = titles.select(F.regexp_extract(new_item, r"\A(\D+?) for ", 1).alias("phrase"), F.lit("accessory").alias("role"))
+    accessories = titles.select(
+        F.regexp_extract(new_item, r"\A(\D+?) for ", 1).alias("phrase"), F.lit("accessory").alias("role")
+    )
     return (
         options.unionByName(accessories)
         .groupBy("phrase", "role")
@@ -101,7 +103,9 @@ def _mentions(titles: DataFrame, phrases: DataFrame) -> DataFrame:
         titles.withColumn("length", F.explode(lengths))
         .where(F.col("length") <= F.size("words"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
-        .select("product_name", "start", "length", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase"))
+        .select(
+            "product_name", "start", "length", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase")
+        )
     )
     return (
         attach(sequences, phrases, ["phrase"])

@@ -27,7 +27,9 @@ def search_clusters(offers: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_key").agg((F.count("*") + 1).alias("cluster_size"))
 
     keys = with_query_key(offers.select("search_query").distinct()).select("query_key").distinct()
-    clustered = keys.join(members, "query_key", "left").withColumn("cluster_key", F.coalesce("cluster_key", "query_key"))
+    clustered = keys.join(members, "query_key", "left").withColumn(
+        "cluster_key", F.coalesce("cluster_key", "query_key")
+    )
     return attach(clustered, sizes, ["cluster_key"], "left").fillna({"cluster_size": 1})
 
 
@@ -60,7 +62,9 @@ def related_searches(offers: DataFrame, count: int = 5, crowded_above: int = CRO
 
 def _count_matches(findings: DataFrame, partners: DataFrame) -> DataFrame:
     """Per key and partner key, the number of links that the one has in ``findings``, the other in ``partners``."""
-    related = partners.select("link", F.col("query_key").alias("related_key"), F.col("listings").alias("related_listings"))
+    related = partners.select(
+        "link", F.col("query_key").alias("related_key"), F.col("listings").alias("related_listings")
+    )
     return (
         attach(findings, related, ["link"])
         .where(F.col("query_key") != F.col("related_key"))

@@ -62,8 +62,9 @@ def _with_answer_time(requests: DataFrame, responses: DataFrame, timeout_seconds
     """Add whether a request ``fetches`` and when it was ``answered_at``: on its response or its timeout."""
     requests = requests.withColumn("fetches", (F.col("route") == SEARCH_ROUTE) & F.col("is_valid"))
     deadline = F.col("requested_at") + seconds(timeout_seconds)
+    asked_at = requests.select("request_id", "requested_at")
     first_responses = (
-        attach(responses.select("request_id", "fetched_at"), requests.select("request_id", "requested_at"), ["request_id"])
+        attach(responses, asked_at, ["request_id"])
         .where(F.col("fetched_at").between(F.col("requested_at"), deadline))
         .groupBy("request_id")
         .agg(F.min("fetched_at").alias("responded_at"))
@@ -92,7 +93,9 @@ def _fresh_answers(searches: DataFrame, offers: DataFrame, limit: int) -> DataFr
     )
     timeline = stage(timeline.drop("query_key", *ARRIVAL), "request-timeline")
 
-    asked = timeline.dropna(subset=["request_id"]).select("request_id", "search_query", F.col("earlier").alias("arrived"))
+    asked = timeline.dropna(subset=["request_id"]).select(
+        "request_id", "search_query", F.col("earlier").alias("arrived")
+    )
     state = ["search_query", "arrived"]
     summaries = (
         _retained_at(asked.select(*state).distinct(), timeline, limit)
@@ -176,7 +179,7 @@ def replay_requests(
         served.dropna(subset=["request_id"])
         .withColumn("status", status)
         .select(
-            *["request_id", "route", "requested_at", "answered_at", "query_key", "status"],
+            "request_id", "route", "requested_at", "answered_at", "query_key", "status",
             *(F.when(F.col("status") == "ok", value).alias(name) for name, value in answer.items()),
         )
     )

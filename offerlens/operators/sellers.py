@@ -134,7 +134,7 @@ def price_quantiles(offers: DataFrame) -> DataFrame:
             F.percentile_approx("price", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
         )
         .select(
-            *["scope", "platform", "offer_count", "min_price", "max_price"],
+            "scope", "platform", "offer_count", "min_price", "max_price",
             *(F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
     )

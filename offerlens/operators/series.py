@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.prices import is_priced, usable_base_price, usable_price
 from offerlens.functions.scoring import deal_score, recommendation
+from offerlens.functions.times import week_start
 
 SERIES = ("product_name", "platform")
 DAY = (*SERIES, "price_date")
@@ -81,7 +82,9 @@ def fill_price_gaps(daily_prices: DataFrame) -> DataFrame:
         day_prices(daily_prices)
         .withColumn("last_day", last_day)
         .withColumnRenamed("price_date", "observed_date")
-        .select(*SERIES, F.explode(F.sequence("observed_date", "last_day")).alias("price_date"), "price", "observed_date")
+        .select(
+            *SERIES, F.explode(F.sequence("observed_date", "last_day")).alias("price_date"), "price", "observed_date"
+        )
         .withColumn("age_days", F.datediff("price_date", "observed_date"))
         .withColumn("is_filled", F.col("age_days") > 0)
     )
@@ -149,6 +152,34 @@ def backtest_buy_timing(daily_prices: DataFrame, days: int = 90, wait_days: int
     )
 
 
+def weekday_prices(daily_prices: DataFrame) -> DataFrame:
+    """Per platform and ``weekday``, 1 being Monday, how its prices compare with the rest of their week.
+
+    Only weeks in which a series has all seven prices count, so every weekday covers the same products.
+    ``price_level`` is the geometric mean of a day's price over its week's; ``lowest_share`` is the share
+    of weeks in which no other day was cheaper.
+    """
+    week, log_price = Window.partitionBy(*SERIES, "week"), F.log("price")
+    return (
+        day_prices(daily_prices)
+        .withColumn("week", week_start("price_date"))
+        .withColumns(
+            {
+                "days": F.count("*").over(week),
+                "premium": log_price - F.avg(log_price).over(week),
+                "is_lowest": F.col("price") == F.min("price").over(week),
+            }
+        )
+        .where(F.col("days") == 7)
+        .groupBy("platform", (F.weekday("price_date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").alias("weeks"),
+            F.exp(F.avg("premium")).alias("price_level"),
+            (F.count_if("is_lowest") / F.count("*")).alias("lowest_share"),
+        )
+    )
+
+
 def sale_events(daily_prices: DataFrame) -> DataFrame:
     """Runs of consecutive days on which a series costs at most nine tenths of its base price."""
     sale_days = (
@@ -180,7 +211,11 @@ def stockout_spells(daily_prices: DataFrame) -> DataFrame:
         known_days.withColumn("back_date", F.min(F.when(F.col("in_stock"), F.col("price_date"))).over(from_the_end))
         .where(~F.col("in_stock"))
         .groupBy(*SERIES, "back_date")
-        .agg(F.min("price_date").alias("start_date"), F.max("price_date").alias("end_date"), F.count("*").alias("out_days"))
+        .agg(
+            F.min("price_date").alias("start_date"),
+            F.max("price_date").alias("end_date"),
+            F.count("*").alias("out_days"),
+        )
         .select(*SERIES, "start_date", "end_date", "out_days", "back_date")
         .withColumn("days_until_back", F.datediff("back_date", "start_date"))
     )
@@ -194,7 +229,7 @@ def cheapest_platform_daily(daily_prices: DataFrame) -> DataFrame:
     return (
         day_prices(daily_prices.where("in_stock"))
         .select(
-            *["product_name", "price_date", "platform", "price"],
+            "product_name", "price_date", "platform", "price",
             F.lead("price").over(cheapest_first).alias("runner_up_price"),
             (F.max("price").over(day) - F.col("price")).alias("savings"),
             F.count("*").over(day).alias("platform_count"),

@@ -37,7 +37,9 @@ def price_tiers(
 
     # The last iteration's assignment is the result, so the centres move once less.
     tiers = _describe_tiers(short, _centres_in_rows(short, iterations - 1))
-    return tiers if long is None else tiers.unionByName(_describe_tiers(long, _centres_distributed(long, iterations - 1)))
+    if long is None:
+        return tiers
+    return tiers.unionByName(_describe_tiers(long, _centres_distributed(long, iterations - 1)))
 
 
 def _first_centres() -> Column:

@@ -26,7 +26,8 @@ SEARCH_BATCH = f"""
 WITH {REFRESHED}, {REQUESTS}, {STORED},
 history AS (SELECT * FROM refreshed UNION ALL BY NAME SELECT * FROM keyed ANTI JOIN unseen USING (query_key)),
 fresh AS (SELECT search_query, count(*) AS n, min(price) AS best FROM ({winners('history')}) GROUP BY ALL),
-kept AS (SELECT query_key, count(*) AS n, min({json_number('result', '$.price')}) AS best FROM stored_results GROUP BY ALL)
+kept AS (
+    SELECT query_key, count(*) AS n, min({json_number('result', '$.price')}) AS best FROM stored_results GROUP BY ALL)
 SELECT request_id, coalesce(r.search_query, '') AS search_query,
        CASE WHEN coalesce(length(r.search_query), 0) < 2 THEN 'too_short'
             WHEN coalesce(fresh.n, kept.n) IS NULL THEN 'no_results' ELSE 'ok' END AS status,
@@ -50,7 +51,9 @@ FROM requests LEFT JOIN stored_documents USING (query_key) LEFT JOIN readable US
 WHERE route = 'cached'
 """
 
-TRACKED_QUERIES = "SELECT query_key, replace(query_key, '_', ' ') AS product FROM stored_documents WHERE query_key <> 'all'"
+TRACKED_QUERIES = """
+SELECT query_key, replace(query_key, '_', ' ') AS product FROM stored_documents WHERE query_key <> 'all'
+"""
 
 
 def _texts(*members: str) -> str:

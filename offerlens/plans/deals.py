@@ -16,10 +16,12 @@ def write_best_first(results: DataFrame, output: str | None) -> DataFrame:
     return write_table(sort_rows(results, deals.best_first()), output, "best-deals")
 
 
-def best_deals(spark: SparkSession, data_dir: str, *, search: str | None = None, output: str | None = None) -> DataFrame:
+def best_deals(
+    spark: SparkSession, data_dir: str, *, search: str | None = None, output: str | None = None
+) -> DataFrame:
     """Write each seller's cheapest offers for every search, with price statistics, score and savings.
 
-    The whole history counts, however old. Without a priced offer, earlier output stays in place.
+    The whole history counts, however old. Without a priced offer, nothing is written.
     """
     offers = deals.priced(deals.for_search(read_table(spark, data_dir, "offers"), search))
     results = deals.result_rows(deals.best_offers(offers))
@@ -47,7 +49,9 @@ def comparable_best_deals(spark: SparkSession, data_dir: str, *, factor: float =
     items = stage(products.resolve_titles(offers, read_table(spark, data_dir, "product_catalog")), "items")
     names = seller_names.merge_platform_names(offers, read_table(spark, data_dir, "platforms"))
     alike = seller_names.with_seller_names(products.like_for_like(offers, items), names)
-    alike = stage(alike.select("response_id", "pos", "product_name", "search_query", "platform", "price"), "like-offers")
+    alike = stage(
+        alike.select("response_id", "pos", "product_name", "search_query", "platform", "price"), "like-offers"
+    )
     return deals.best_prices(markets.without_outliers(alike, factor))
 
 
@@ -59,8 +63,8 @@ def offer_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every priced offer its seller's and search's statistics, its rank, score, label and savings."""
     return deals.score_offers(read_table(spark, data_dir, "offers")).select(
-        *["response_id", "pos", "search_query", "platform", "price", "min_price", "max_price", "avg_price"],
-        *["global_min", "global_max", "price_rank", *_VERDICT],
+        "response_id", "pos", "search_query", "platform", "price", "min_price", "max_price", "avg_price",
+        "global_min", "global_max", "price_rank", *_VERDICT,
     )
 
 

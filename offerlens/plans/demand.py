@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import requests
+from offerlens.operators import catalog, requests, suggestions
 from offerlens.sources.tables import read_table
 
 
@@ -27,6 +27,19 @@ def approx_top_searches(spark: SparkSession, data_dir: str, *, share: float = 0.
     return requests.top_searches(read_table(spark, data_dir, "search_requests"), share)
 
 
+def suggest_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for searches without offers the known search that was probably meant."""
+    log, offers = read_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "offers")
+    return suggestions.suggest_searches(log, offers)
+
+
+def untracked_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requested searches whose price isn't tracked daily, to decide what to track next."""
+    wanted = requests.demand(read_table(spark, data_dir, "search_requests"))
+    products, tracked = read_table(spark, data_dir, "product_catalog"), read_table(spark, data_dir, "daily_prices")
+    return catalog.untracked_demand(wanted, products, tracked)
+
+
 def redundant_fetches(spark: SparkSession, data_dir: str, *, fresh_minutes: int = 60) -> DataFrame:
     """Count per search the paid fetches that repeated a recent good answer."""
     return requests.redundant_fetches(read_table(spark, data_dir, "search_responses"), fresh_minutes)

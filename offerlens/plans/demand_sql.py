@@ -1,6 +1,6 @@
 """What the jobs of ``demand`` return, in DuckDB SQL."""
 
-from offerlens.plans.shared_sql import REQUESTS, RESPONSES, key
+from offerlens.plans.shared_sql import DAYS, REQUESTS, RESPONSES, key
 
 VALIDATE_QUERIES = f"""
 WITH {REQUESTS}
@@ -27,6 +27,13 @@ FROM requests WHERE length(query_key) >= 2 GROUP BY query_key
 QUALIFY estimated_requests * 500 >= total_requests
 """
 
+UNTRACKED_DEMAND = f"""
+WITH {REQUESTS}, {DAYS}
+SELECT query_key, count(*) AS requests, query_key IN (SELECT {key('product_name')} FROM product_catalog) AS in_catalog
+FROM requests WHERE length(query_key) >= 2 AND query_key NOT IN (SELECT {key('product_name')} FROM days)
+GROUP BY query_key
+"""
+
 REDUNDANT_FETCHES = f"""
 WITH {RESPONSES},
 ordered AS (

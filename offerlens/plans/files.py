@@ -9,7 +9,7 @@ from offerlens.operators.history import RETAINED_OFFERS
 from offerlens.plans.deals import write_best_first
 from offerlens.sources import master_csv
 from offerlens.sources.history_files import parse_history_files, read_history_folder, render_history_files
-from offerlens.sources.tables import read_table, write_table
+from offerlens.sources.tables import export_writer, read_table, write_table
 from offerlens.sources.workspace import fresh_folder, stage
 
 
@@ -47,12 +47,25 @@ def scan_offers_csv(spark: SparkSession, data_dir: str, *, csv: str | None = Non
 
 
 def analyze_master_csv(
-    spark: SparkSession, data_dir: str, *, csv: str | None = None, search: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv: str | None = None,
+    multiline: bool = False,
+    search: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Find each seller's cheapest offers straight from a master CSV and write them, best score first."""
-    records = master_csv.with_typed_times(master_csv.csv_records(_csv_lines(spark, data_dir, csv)))
-    offers = deals.for_search(deals.priced(records), search).withColumn("offer_date", F.col("date_text"))
-    offers = stage(offers.drop("date_text", "timestamp_text"), "csv-offers")
+    """Find each seller's cheapest offers straight from a master CSV and write them, best score first.
+
+    Each line is a record, and badly quoted ones are skipped. For undamaged ``csv`` files, ``multiline``
+    also recovers the offers whose titles hold line breaks.
+    """
+    if csv and multiline:
+        records = master_csv.read_master_csv(spark, csv).withColumn("line_id", F.monotonically_increasing_id())
+    else:
+        typed = master_csv.with_typed_times(master_csv.csv_records(_csv_lines(spark, data_dir, csv)))
+        records = typed.drop("offer_date", "timestamp_text").withColumnRenamed("date_text", "offer_date")
+    offers = stage(deals.for_search(deals.priced(records), search), "csv-offers")
     results = deals.result_rows(deals.best_offers(offers), "line_id")
     return results if offers.isEmpty() else write_best_first(results, output)
 
@@ -87,6 +100,6 @@ def export_price_history(spark: SparkSession, data_dir: str, *, output: str | No
     entries = catalog.flatten_price_series(series, products)
     exported = entries.select(schemas.column_names(schemas.DAILY_PRICES)).withColumnRenamed("price_date", "date")
     output = output or fresh_folder(spark, "price-history")
-    exported.write.mode("overwrite").json(f"{output}/json", ignoreNullFields=False)
-    exported.write.mode("overwrite").options(**master_csv.DIALECT).csv(f"{output}/csv")
+    export_writer(exported, f"{output}/json", "json").save(ignoreNullFields=False)
+    export_writer(exported, f"{output}/csv", "csv").save(**master_csv.DIALECT)
     return entries

@@ -97,8 +97,8 @@ def dedupe_offers(spark: SparkSession, data_dir: str, *, output: str | None = No
     """Write a compact history that holds an offer once for each day on which it was seen unchanged."""
     kept = write_table(history.dedupe_offers(read_table(spark, data_dir, "offers")), output, "compact-offers")
     return kept.select(
-        *["response_id", "pos", "search_query", "platform", "product_name", "link", "price"],
-        *["fetched_at", "last_seen", "copies"],
+        "response_id", "pos", "search_query", "platform", "product_name", "link", "price",
+        "fetched_at", "last_seen", "copies",
     )
 
 

@@ -37,8 +37,8 @@ def refresh_stream(
     refresh = partial(response_streams.refresh_batch, target)
     wait_for(start_updating(responses, refresh, _checkpoint(target, checkpoint, "refresh"), interval))
     return documents.current_answers(history.retain_latest(target.history.read())).select(
-        *["response_id", "pos", "query_key", "search_query", "platform", "price"],
-        *["deal_score", "recommendation", "savings", "total_listings"],
+        "response_id", "pos", "query_key", "search_query", "platform", "price",
+        "deal_score", "recommendation", "savings", "total_listings",
     )
 
 
@@ -62,7 +62,7 @@ def stream_ingest_offers(
         "rejection_log": response_streams.first_rejections(responses),
     }
     checkpoint = _checkpoint(target, checkpoint, "ingest")
-    wait_for(*(start_appending(rows, target.location(log), f"{checkpoint}/{log}", interval) for log, rows in logs.items()))
+    wait_for(*(start_appending(logs[name], target.location(name), f"{checkpoint}/{name}", interval) for name in logs))
     return ingest.daily_intake(spark.read.schema(schemas.OFFERS).parquet(target.location("offer_log")))
 
 

@@ -14,7 +14,8 @@ def related_searches(spark: SparkSession, data_dir: str, *, count: int = 5) -> D
 
 def search_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group searches into product families through the listings that they share."""
-    return related.search_clusters(read_table(spark, data_dir, "offers")).select("query_key", "cluster_key", "cluster_size")
+    clusters = related.search_clusters(read_table(spark, data_dir, "offers"))
+    return clusters.select("query_key", "cluster_key", "cluster_size")
 
 
 def similar_titles(spark: SparkSession, data_dir: str, *, threshold: float = 0.85) -> DataFrame:
@@ -24,7 +25,8 @@ def similar_titles(spark: SparkSession, data_dir: str, *, threshold: float = 0.8
 
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve listings to products and variants, and compare each price with the best for the very same item."""
-    return products.match_products(read_table(spark, data_dir, "offers"), read_table(spark, data_dir, "product_catalog"))
+    offers, catalog = read_table(spark, data_dir, "offers"), read_table(spark, data_dir, "product_catalog")
+    return products.match_products(offers, catalog)
 
 
 def merge_platform_names(spark: SparkSession, data_dir: str, *, search_url: str = SEARCH_URL) -> DataFrame:

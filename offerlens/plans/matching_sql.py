@@ -14,7 +14,8 @@ overlapping AS (
 
 RELATED_SEARCHES = f"""
 WITH {_OVERLAPS}
-SELECT query_key, (row_number() OVER (PARTITION BY query_key ORDER BY similarity DESC, related_key))::INT AS related_rank,
+SELECT query_key,
+       (row_number() OVER (PARTITION BY query_key ORDER BY similarity DESC, related_key))::INT AS related_rank,
        related_key, shared_listings, similarity
 FROM overlapping QUALIFY related_rank <= 5
 """

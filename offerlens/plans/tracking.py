@@ -54,6 +54,11 @@ def backtest_buy_timing(spark: SparkSession, data_dir: str, *, days: int = 90, w
     return series.backtest_buy_timing(read_table(spark, data_dir, "daily_prices"), days, wait_days)
 
 
+def weekday_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which days of the week each platform is cheapest."""
+    return series.weekday_prices(read_table(spark, data_dir, "daily_prices"))
+
+
 def sale_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect sales: runs of days at least a tenth under the base price."""
     return series.sale_events(read_table(spark, data_dir, "daily_prices"))

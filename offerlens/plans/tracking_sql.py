@@ -51,11 +51,13 @@ FROM (SELECT *, base_price * 0.75::DOUBLE AS lo, base_price * 1.15::DOUBLE AS hi
 FILL_PRICE_GAPS = f"""
 WITH {DAYS},
 calendar AS (
-    SELECT product_name, platform, unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT product_name, platform,
+           unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS day
     FROM days GROUP BY product_name, platform)
 SELECT c.product_name, c.platform, c.day AS price_date, price, d.price_date AS observed_date,
        (c.day - d.price_date)::INT AS age_days, c.day > d.price_date AS is_filled
-FROM calendar c ASOF JOIN days d ON c.product_name = d.product_name AND c.platform = d.platform AND c.day >= d.price_date
+FROM calendar c ASOF JOIN days d
+  ON c.product_name = d.product_name AND c.platform = d.platform AND c.day >= d.price_date
 """
 
 ROLLING_PRICE_STATS = f"""
@@ -90,6 +92,17 @@ SELECT platform, {label()} AS recommendation, count(*) AS cases, count(*) FILTER
 FROM outlooks WHERE later IS NOT NULL AND price_date + 14 <= (SELECT max(price_date) FROM daily_prices) GROUP BY ALL
 """
 
+WEEKDAY_PRICES = f"""
+WITH {DAYS},
+dated AS (SELECT *, yearweek(price_date) AS week FROM days),
+whole_weeks AS (
+    SELECT product_name, platform, week, geomean(price) AS usual, min(price) AS lowest
+    FROM dated GROUP BY ALL HAVING count(*) = 7)
+SELECT platform, isodow(price_date)::INT AS weekday, count(*) AS weeks, geomean(price / usual) AS price_level,
+       count(*) FILTER (price = lowest) / count(*) AS lowest_share
+FROM dated JOIN whole_weeks USING (product_name, platform, week) GROUP BY ALL
+"""
+
 SALE_EVENTS = f"""
 WITH days AS (
     SELECT product_name, platform, price_date, min(price) FILTER (isfinite(price) AND price > 0) AS price,

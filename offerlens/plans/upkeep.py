@@ -15,7 +15,7 @@ def compact_store(spark: SparkSession, data_dir: str, *, store: str) -> DataFram
     target = Store(spark, store, data_dir)
     superseded = []
     for table in (target.history, target.documents, target.long_answers, target.daily_prices):
-        table.replace(table.read())
+        table.compact()
         superseded += table.superseded_folders()
     return spark.createDataFrame([(folder,) for folder in superseded], "superseded_folder STRING")
 

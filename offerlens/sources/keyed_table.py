@@ -9,7 +9,7 @@ A folder counts once Spark has marked it complete, so a stopped job leaves the p
 and a job may read the table that it is about to change. One job writes a table at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from offerlens.sources.tables import empty_table
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
 _VERSION_PREFIX = "version="
+_MAX_FILTER_KEYS = 200
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "timestampNTZFormat": ISO_MICROSECONDS,
@@ -50,10 +51,13 @@ class KeyedTable:
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys_of``. Later writes don't affect them."""
         snapshot, versions = self._current_versions()
-        rows = self._narrow(self._base(snapshot), keys_of)
+        if not (snapshot or versions) and self.initial is None:
+            return empty_table(self.spark, self.schema)
+        narrow = self._narrowing(keys_of)
+        rows = narrow(self._base(snapshot))
         if not versions:
             return rows
-        changes = self._narrow(self._load(_CHANGES, versions), keys_of)
+        changes = narrow(self._load(_CHANGES, versions))
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
         if len(versions) > 1:
             changes = attach(changes, newest, [*self.keys, "version"], "left_semi")
@@ -62,13 +66,17 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of their keys, leave other keys alone, and return the rows as written."""
         if len(self._current_versions()[1]) >= self.max_changes:
-            self.replace(self.read())
+            self.compact()
         return self._commit(_CHANGES, rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
         return self._commit(_SNAPSHOTS, rows)
 
+    def compact(self) -> None:
+        """Fold the initial rows and all changes into a snapshot whose files are each sorted by key."""
+        self.replace(self.read().sortWithinPartitions(*self.keys))
+
     def superseded_folders(self) -> list[str]:
         """The folders from before the latest snapshot, which may be removed once their readers are done."""
         snapshot, _ = self._current_versions()
@@ -108,10 +116,15 @@ class KeyedTable:
         folders = [self._folder(kind, version) for version in versions]
         return reader.option("basePath", f"{self.location}/{kind}").load(folders)
 
-    def _narrow(self, rows: DataFrame, keys_of: DataFrame | None) -> DataFrame:
+    def _narrowing(self, keys_of: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """A step that keeps the wanted keys. A few keys become a filter, by which the scan can skip data."""
         if keys_of is None:
-            return rows
-        return attach(rows, keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
+            return lambda rows: rows
+        wanted = keys_of.select(*self.keys).distinct()
+        values = [row[0] for row in wanted.head(_MAX_FILTER_KEYS + 1)]
+        if len(self.keys) == 1 and len(values) <= _MAX_FILTER_KEYS and None not in values:
+            return lambda rows: rows.where(F.col(self.keys[0]).isin(values))
+        return lambda rows: attach(rows, wanted, self.keys, "left_semi")
 
     def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
         version = 1 + max([0, *self._versions(_SNAPSHOTS), *self._versions(_CHANGES)])

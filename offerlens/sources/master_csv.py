@@ -12,6 +12,7 @@ from offerlens.functions.expressions import computed_once
 from offerlens.functions.numbers import decimal_number, integer
 from offerlens.functions.times import ISO_MICROSECONDS, iso_date
 from offerlens.schemas import column_names
+from offerlens.sources.tables import export_writer
 
 SCHEMA = """
     product_name STRING, search_query STRING, platform STRING, price DOUBLE, rating DOUBLE,
@@ -51,14 +52,8 @@ def write_master_csv(offers: DataFrame, location: str) -> bool:
     if offers.isEmpty():
         return False
     names = {column: field for known in (TEXT_TIME_NAMES, TYPED_TIME_NAMES) for field, column in known.items()}
-    (
-        offers.withColumnsRenamed(names)
-        .select(FIELDS)
-        .write.mode("overwrite")
-        .options(**DIALECT, emptyValue="", timestampNTZFormat=ISO_MICROSECONDS)
-        .option("maxRecordsPerFile", _RECORDS_PER_FILE)
-        .csv(location)
-    )
+    writer = export_writer(offers.withColumnsRenamed(names).select(FIELDS), location, "csv").options(**DIALECT)
+    writer.save(emptyValue="", timestampNTZFormat=ISO_MICROSECONDS, maxRecordsPerFile=_RECORDS_PER_FILE)
     return True
 
 

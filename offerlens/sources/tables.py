@@ -4,7 +4,10 @@ A data folder holds ``<name>.parquet``, a file or a folder of files, for the nam
 A single table can also be given by location; one that ends in ``.json`` or ``.jsonl`` holds JSON lines.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from offerlens import schemas
@@ -14,13 +17,15 @@ from offerlens.sources.workspace import fresh_folder
 # Input per micro-batch, so that a stream works off a backlog in steps that it can resume from.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _configured[Reader: (DataFrameReader, DataStreamReader)](reader: Reader, name: str, location: str) -> Reader:
+def _configured(reader: Reader, name: str, location: str) -> Reader:
     """A reader for the named table. A JSON line that breaks the schema is an error, not a row of nulls."""
     file_format = "json" if location.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
     return reader.schema(schemas.TABLES[name]).format(file_format).option("mode", "FAILFAST")
@@ -44,16 +49,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, location: str |
 
 
 def write_table(rows: DataFrame, location: str | None, name: str) -> DataFrame:
-    """Replace the Parquet table at ``location`` with ``rows`` and return what was written.
+    """Write ``rows`` as a new Parquet table and return what was written. An existing location is an error.
 
-    Without a location the table goes to a new scratch folder that is labelled ``name``.
+    Without a location the table goes to a scratch folder that is labelled ``name``.
     """
     spark = rows.sparkSession
     location = location or fresh_folder(spark, name)
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def export_writer(rows: DataFrame, location: str, file_format: str) -> DataFrameWriter:
+    """A writer that replaces the export at ``location``, unless anything but such an export lies there."""
+    own_file = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{file_format}")
+    foreign = [name for name in paths.children(rows.sparkSession, location) if not own_file.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{location} holds {foreign[0]!r}, which is no part of a {file_format} export.")
+    return rows.write.mode("overwrite").format(file_format).option("path", location)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer removes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)

@@ -50,6 +50,8 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         .select("response_id", hour_start("fetched_at").alias("hour_start"), "kind")
         .dropDuplicates(["response_id"])
         .groupBy("hour_start")
-        .agg(F.count("*").alias("responses"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS))
+        .agg(
+            F.count("*").alias("responses"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS)
+        )
         .withColumn("failure_share", (F.col("responses") - F.col("usable")) / F.col("responses"))
     )

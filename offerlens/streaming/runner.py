@@ -43,7 +43,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, inter
         return triggered.option("checkpointLocation", checkpoint).start()
 
 
-def start_updating(rows: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_updating(
+    rows: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Pass each batch of new or changed rows to ``handle``."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     return _start(rows.sparkSession, writer, checkpoint, interval)

@@ -21,7 +21,9 @@ LABELS = ["₹1,000.00", "₹1,000", "₹ 1,14,900.50", "₹ 1200", "-₹50", "
 LABELS += ["₹100.00 - ₹200.00", "₹४९९", "NaN", "1e3", "12d", "", None, True]
 NUMBERS = [4.5, "4.5", 12, "12", 12.9, -3, "1.2K", "NaN", "inf", "", None]
 UNUSABLE_BODIES = [None, "", "[]", "{}", "null", "<html>502</html>", '{"error": "quota"}', '{"error": null}']
-UNUSABLE_BODIES += ['{"shopping_results": null}', '{"shopping_results": "[]", "error": "odd"}', '{"shopping_results": [{']
+UNUSABLE_BODIES += [
+    '{"shopping_results": null}', '{"shopping_results": "[]", "error": "odd"}', '{"shopping_results": [{'
+]
 UNUSABLE_BODIES += ['{"shopping_results": []} trailing', "{'shopping_results': []}", '[{"shopping_results": []}]']
 CSV_HEADER = "product_name,search_query,platform,price,rating,reviews,thumbnail,link,date,timestamp"
 
@@ -39,7 +41,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "offer_csv_lines": _csv_lines(rng),
         "stored_documents": _documents(rng),
         "product_catalog": [
-            {"product_name": name, "base_price": rng.choice([1000, 1500, 0, None]), "category": rng.choice(["TV", "Hub", None])}
+            {
+                "product_name": name,
+                "base_price": rng.choice([1000, 1500, 0, None]),
+                "category": rng.choice(["TV", "Hub", None]),
+            }
             for name in rng.choices(SEARCHES, k=20)
         ],
         "platforms": [{"platform": "A"}, {"platform": "B"}],
@@ -155,7 +161,9 @@ def _history_files(rng: random.Random) -> list[dict]:
 
     names = ["tv.json", "écran_27.json", "a.json.json", ".json", "tv.JSON", "tv.txt", "tv.json.bak"]
     texts = {name: json.dumps([stored_offer() for _ in range(20)], indent=2) for name in names}
-    broken = ["", "[]", '{"price": 5}', texts["tv.json"][:-40], texts["tv.json"] + "]", '[{"price": 1}], [{"price": 2}]']
+    broken = [
+        "", "[]", '{"price": 5}', texts["tv.json"][:-40], texts["tv.json"] + "]", '[{"price": 1}], [{"price": 2}]'
+    ]
     texts |= {f"broken_{number}.json": text for number, text in enumerate(broken)}
     return [{"file_name": name, "file_text": text} for name, text in texts.items()]
 
@@ -178,7 +186,9 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         ]
         return ",".join(fields[: rng.choice([10, 10, 10, 10, 3, 4, 9, 11, 12])])
 
-    special = [CSV_HEADER, "", " ", ",", CSV_HEADER + ",", '"unclosed,tv,A,5', 'in"side,tv,A,5', '"closed"x,tv,A,5', ' "a",b']
+    special = [
+        CSV_HEADER, "", " ", ",", CSV_HEADER + ",", '"unclosed,tv,A,5', 'in"side,tv,A,5', '"closed"x,tv,A,5', ' "a",b'
+    ]
     return [{"line_id": number, "csv_line": text} for number, text in enumerate(special + [line() for _ in range(200)])]
 
 
@@ -198,7 +208,9 @@ def _documents(rng: random.Random) -> list[dict]:
         return rng.choice([None, 5]) if rng.random() < 0.1 else _some(rng, members)
 
     def text(query: str | None, count: int, total: object) -> str:
-        return json.dumps({"query": query, "total_listings": total, "results": [result() for _ in range(count)]}, indent=2)
+        return json.dumps(
+            {"query": query, "total_listings": total, "results": [result() for _ in range(count)]}, indent=2
+        )
 
     texts = {
         "all": text(None, 40, 40),
@@ -217,7 +229,8 @@ def _documents(rng: random.Random) -> list[dict]:
 
 
 def _day(rng: random.Random) -> dt.date:
-    return dt.date(2024, 4, 3) - dt.timedelta(rng.randrange(100))
+    """Mostly one of the last three weeks, so that a series has both unbroken runs and long gaps."""
+    return dt.date(2024, 4, 3) - dt.timedelta(rng.randrange(rng.choice([21, 100])))
 
 
 def _daily_price(rng: random.Random) -> dict:
@@ -235,7 +248,9 @@ def _daily_price(rng: random.Random) -> dict:
 def _series(rng: random.Random, series_id: int) -> dict:
     def entry() -> dict | None:
         day = rng.choice([None, dt.date(2024, 4, 1), dt.date(2024, 4, 9), _day(rng)])
-        values = {"price_date": day, "price": _price(rng), "platform": "Elsewhere", "in_stock": rng.choice([True, None])}
+        values = {
+            "price_date": day, "price": _price(rng), "platform": "Elsewhere", "in_stock": rng.choice([True, None])
+        }
         return rng.choice([values, values, values, dict.fromkeys(values), None])
 
     return {

@@ -83,7 +83,9 @@ def test_percent_encoding_matches_python(texts):
 
 def test_json_must_be_exactly_one_value():
     # The broken JSON is made up for this test.
-    broken = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1}]', '{"a": 1}, 2', '{"a": 1', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]', ""]
+    broken = [
+        '{"a": 1} x', '{"a": 1}{}', '{"a": 1}]', '{"a": 1}, 2', '{"a": 1', "{'a': 1}", '{"a": NaN}', '[{"a": 1}]', ""
+    ]
     valid = {' {"a": 1}\n': "1", '{"a": 1, "a": 2}': "2", '{"a": 12000000.5}': "12000000.5"}
     assert_maps(lambda text: decode_json(text, "STRUCT<a: STRING>")["a"], valid | dict.fromkeys(broken))
 
@@ -98,9 +100,13 @@ def test_local_times_ignore_daylight_saving():
     before = F.lit("2024-03-10 01:30:00").cast("timestamp_ntz")
     assert_maps(hour_start, {skipped: dt.datetime(2024, 3, 10, 2)}, "TIMESTAMP_NTZ")
     assert_maps(week_start, {skipped: dt.date(2024, 3, 4)}, "TIMESTAMP_NTZ")
-    assert_maps(lambda end: microseconds_between(before, end), {skipped.replace(hour=3): 7_200_000_007}, "TIMESTAMP_NTZ")
+    assert_maps(
+        lambda end: microseconds_between(before, end), {skipped.replace(hour=3): 7_200_000_007}, "TIMESTAMP_NTZ"
+    )
     assert_maps(lambda end: slot_number(end, 600) - slot_number(before, 600), {skipped: 6}, "TIMESTAMP_NTZ")
 
 
 def test_dates_must_be_real_and_in_iso_form():
-    assert_maps(iso_date, {"2024-02-29": dt.date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-9", "2024", None]))
+    assert_maps(
+        iso_date, {"2024-02-29": dt.date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-9", "2024", None])
+    )

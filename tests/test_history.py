@@ -49,7 +49,9 @@ def test_every_offer_gets_a_working_link():
 
 def test_ingest_reads_json_lines_and_quarantines_what_it_cannot_use(spark, tmp_path):
     # The cut-off body is made up for this test.
-    landed = [response(1, [item()]), response(1, [item()]), response(2, body='{"error": "quota"}'), response(3, body="{oops")]
+    landed = [
+        response(1, [item()]), response(1, [item()]), response(2, body='{"error": "quota"}'), response(3, body="{oops")
+    ]
     frame("search_responses", landed).write.json(str(tmp_path / "landed.json"))
     locations = {name: str(tmp_path / name) for name in ("output", "quarantine")}
     jobs.ingest_responses(spark, str(tmp_path), responses=str(tmp_path / "landed.json"), **locations)
@@ -84,7 +86,9 @@ def refresh_dir(tmp_path):
 
 def assert_refreshed(spark, data_dir: str, store: str) -> None:
     history = Store(spark, store, data_dir).history.read()
-    assert rows_of(history.groupBy("query_key", "response_id").count()) == [("phone", 5, 48), ("phone", 9, 2), ("tv", 6, 60)]
+    assert rows_of(
+        history.groupBy("query_key", "response_id").count()
+    ) == [("phone", 5, 48), ("phone", 9, 2), ("tv", 6, 60)]
     assert read_master_csv(spark, f"{store}/master_csv").count() == 110
 
 

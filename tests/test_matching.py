@@ -2,14 +2,16 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
 from offerlens.operators.products import match_products, resolve_titles
 from offerlens.operators.related import related_searches, search_clusters
 from offerlens.operators.seller_names import merge_platform_names
+from offerlens.operators.suggestions import suggest_searches
 from offerlens.operators.titles import similar_titles
-from tests.builders import frame, offer
+from tests.builders import frame, offer, request
 from tests.comparison import rows_of
 
 
@@ -43,7 +45,9 @@ def test_a_listing_that_every_search_finds_is_no_obstacle(spark):
     offers = spark.range(100_000, 160_000).selectExpr("string(id) AS search_query", "'https://shop.example/1' AS link")
     suggested = related_searches(offers).groupBy("related_key").count()
     assert rows_of(suggested) == [(f"10000{n}", 59_999) for n in range(5)] + [("100005", 5)]
-    assert rows_of(search_clusters(offers).groupBy("cluster_key", "cluster_size").count()) == [("100000", 60_000, 60_000)]
+    assert rows_of(
+        search_clusters(offers).groupBy("cluster_key", "cluster_size").count()
+    ) == [("100000", 60_000, 60_000)]
 
 
 def test_clusters_follow_long_chains():
@@ -64,15 +68,46 @@ def test_similar_titles_match_comparing_all_titles(threshold):
 
     tidied = sorted({" ".join(title.split()).lower() for title in titles} - {"", "ab"})
     grams = {title: {title[start : start + 3] for start in range(len(title) - 2)} for title in tidied}
-    measured = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in itertools.combinations(tidied, 2))
+    measured = (
+        (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in itertools.combinations(tidied, 2)
+    )
     expected = {pair for pair in measured if pair[2] >= threshold}
 
-    found = rows_of(similar_titles(frame("offers", [offer(product_name=title) for title in [*titles, None]]), threshold))
+    found = rows_of(
+        similar_titles(frame("offers", [offer(product_name=title) for title in [*titles, None]]), threshold)
+    )
     assert len(set(found)) == len(found)
     assert set(found) <= expected
     assert len(found) >= 0.97 * len(expected)
 
 
+def one_slip_from(text: str, alphabet: str) -> set[str]:
+    splits = [(text[:place], text[place:]) for place in range(len(text) + 1)]
+    return {
+        edited
+        for head, tail in splits
+        for letter in alphabet
+        for edited in (head + tail[1:], head + letter + tail, head + letter + tail[1:], head + tail[1::-1] + tail[2:])
+    }
+
+
+def test_suggestions_match_trying_every_slip():
+    rng, alphabet = random.Random(9), "ab_🔥"
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(2, 7))) for _ in range(400)]
+    known, typed = Counter(texts[:40]), Counter(texts[40:])
+    expected = []
+    for text in typed.keys() - known.keys():
+        if near := one_slip_from(text, alphabet) & known.keys():
+            best = min(near, key=lambda key: (-known[key], key))
+            expected.append((text, typed[text], best, known[best]))
+
+    offers = [
+        offer(search_query=text.upper()) for text in known.elements()
+    ] + [offer(search_query=texts[-1], price=0.0)]
+    requests = [request(number, text) for number, text in enumerate([*typed.elements(), None, "a"])] * 2
+    assert rows_of(suggest_searches(frame("search_requests", requests), frame("offers", offers))) == sorted(expected)
+
+
 def test_titles_resolve_to_items():
     phone, dock = "Acme Nova 5", ("dock", "new", "")
     items = {

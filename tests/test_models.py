@@ -63,7 +63,9 @@ def test_held_out_categories_have_no_influence(spark, tmp_path, tiny_dir):
     def is_held_out(row: dict) -> bool:
         return zlib.crc32("_".join(row["product_name"].split()).lower().encode()) % 5 == 0
 
-    catalog = [row | {"category": "Other"} if is_held_out(row) else row for row in read_rows(tiny_dir, "product_catalog")]
+    catalog = [
+        row | {"category": "Other"} if is_held_out(row) else row for row in read_rows(tiny_dir, "product_catalog")
+    ]
     changed = write_data(tmp_path, offers=read_rows(tiny_dir, "offers"), product_catalog=catalog)
     results = (jobs.classify_search_category(spark, folder) for folder in (tiny_dir, changed))
     assert_same_estimates(*results, ["query_key"], "predicted_category")
@@ -95,7 +97,9 @@ def test_later_offers_have_no_influence(spark, tmp_path, tiny_dir):
     ],
 )
 def test_later_days_have_no_influence(spark, tmp_path, tiny_dir, job, estimate, changed_from, compared_until):
-    changed = write_data(tmp_path, daily_prices=tripled_from(read_rows(tiny_dir, "daily_prices"), "price_date", changed_from))
+    changed = write_data(
+        tmp_path, daily_prices=tripled_from(read_rows(tiny_dir, "daily_prices"), "price_date", changed_from)
+    )
     results = (job(spark, folder).where(f"price_date <= '{compared_until}'") for folder in (tiny_dir, changed))
     assert_same_estimates(*results, ["product_name", "platform", "price_date"], estimate)
 
@@ -110,7 +114,9 @@ def awkward_days(awkward_dir) -> dict[tuple, float]:
 def test_forecasts_cover_every_series_and_day(spark, awkward_dir, awkward_days):
     week = [dt.date(2024, 3, 25) + dt.timedelta(ahead) for ahead in range(7)]
     last_prices = {day[:2]: price for day, price in sorted(awkward_days.items()) if day[2] < week[0]}
-    expected = [(*series, day, last, awkward_days.get((*series, day))) for series, last in last_prices.items() for day in week]
+    expected = [
+        (*series, day, last, awkward_days.get((*series, day))) for series, last in last_prices.items() for day in week
+    ]
     forecasts = rows_of(jobs.forecast_prices(spark, awkward_dir))
     assert [row[:-1] for row in forecasts] == expected
     assert all(0 < row[-1] < np.inf for row in forecasts)
@@ -139,7 +145,9 @@ def test_an_unseen_search_starts_from_the_median_of_the_market(spark, tmp_path):
     training += [offer(2, search_query="tv", price=900.0)]
     later = [offer(3, 0, search_query="PHONE"), offer(4, 0, search_query="new", product_name=None, platform=None)]
     data_dir = write_data(tmp_path, offers=training + [row | {"fetched_at": at(days=20)} for row in later])
-    assert rows_of(jobs.fair_price_model(spark, data_dir).dropna(), "response_id", "baseline_price") == [(3, 15), (4, 20)]
+    assert rows_of(
+        jobs.fair_price_model(spark, data_dir).dropna(), "response_id", "baseline_price"
+    ) == [(3, 15), (4, 20)]
 
 
 def test_models_without_training_data_fall_back(spark, tmp_path):
@@ -151,7 +159,9 @@ def test_models_without_training_data_fall_back(spark, tmp_path):
         daily_prices=[{"product_name": "TV", "platform": "A", "price_date": dt.date(2024, 3, 20), "price": 5.0}],
     )
     assert rows_of(jobs.classify_search_category(spark, data_dir)) == [("phone", "unlabelled", None, None)]
-    assert rows_of(jobs.offer_relevance_model(spark, data_dir)) == [("phone", "Phone", 1, 0, 0.5), ("tv", "", 0, 0, 0.5)]
+    assert rows_of(jobs.offer_relevance_model(spark, data_dir)) == [
+        ("phone", "Phone", 1, 0, 0.5), ("tv", "", 0, 0, 0.5)
+    ]
     assert rows_of(jobs.fair_price_model(spark, data_dir)) == [(1, 0, 100, None, None)]
     assert rows_of(jobs.forecast_prices(spark, data_dir), "forecast_price") == [(5,)] * 7
     assert rows_of(jobs.predict_price_drop(spark, data_dir), "dropped", "drop_probability") == [(None, 0.5)]

@@ -29,7 +29,10 @@ def plan_of(capsys, configure):
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_accumulating_by_blocks_equals_a_plain_window(block_size):
     rng = random.Random(block_size)
-    values = [{"k": rng.choice(["hot", "hot", "b", None]), "n": n, "v": rng.choice([None, rng.randrange(99)])} for n in range(200)]
+    values = [
+        {"k": rng.choice(["hot", "hot", "b", None]), "n": n, "v": rng.choice([None, rng.randrange(99)])}
+        for n in range(200)
+    ]
     rows = frame("k STRING, n INT, v BIGINT", values)
     earlier = Window.partitionBy("k").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     plain = {
@@ -38,8 +41,15 @@ def test_accumulating_by_blocks_equals_a_plain_window(block_size):
         "high": F.max("v").over(earlier),
         "overall": F.sum("v").over(Window.partitionBy("k")),
     }
-    blocked = dict(zip(plain, [skew.sum_before("v"), skew.min_before("v"), skew.max_before("v"), skew.sum_overall("v")], strict=True))
-    assert_same_table(skew.accumulate(rows, ["k"], ["n"], F.floor(F.col("n") / block_size), **blocked), rows.withColumns(plain))
+    blocked = {
+        "total": skew.sum_before("v"),
+        "low": skew.min_before("v"),
+        "high": skew.max_before("v"),
+        "overall": skew.sum_overall("v"),
+    }
+    assert_same_table(
+        skew.accumulate(rows, ["k"], ["n"], F.floor(F.col("n") / block_size), **blocked), rows.withColumns(plain)
+    )
 
 
 def test_a_hot_key_is_split_when_its_own_summary_is_attached(spark, configure, plan_of):
@@ -51,7 +61,9 @@ def test_a_hot_key_is_split_when_its_own_summary_is_attached(spark, configure, p
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    rows = spark.range(0, 60_000, numPartitions=6).withColumn("k", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999))
+    rows = spark.range(0, 60_000, numPartitions=6).withColumn(
+        "k", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999)
+    )
     joined = skew.attach(rows, rows.groupBy("k").count(), ["k"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
@@ -95,7 +107,9 @@ def test_ingest_parses_each_body_once_and_stays_in_the_jvm(spark, tiny_dir, plan
         assert "EvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [tracking.catalog_grid, markets.offers_against_daily_prices, sellers.platform_head_to_head])
+@pytest.mark.parametrize(
+    "job", [tracking.catalog_grid, markets.offers_against_daily_prices, sellers.platform_head_to_head]
+)
 def test_grids_ranges_and_comparisons_are_equi_joins(spark, tiny_dir, plan_of, job):
     plan = plan_of(job(spark, tiny_dir))
     assert "Cartesian" not in plan

@@ -73,7 +73,9 @@ def tiers_of(prices: list[float], iterations: int) -> list[tuple]:
 def test_tiers_match_numpy(offers, max_steps, iterations):
     names = [{"product_name": search.upper(), "category": search} for search in PRICE_LISTS]
     catalog = frame("product_catalog", [*names, {"product_name": "flat"}, {"product_name": "mixed", "category": "z"}])
-    expected = [(search, *tier) for search, prices in sorted(PRICE_LISTS.items()) for tier in tiers_of(prices, iterations)]
+    expected = [
+        (search, *tier) for search, prices in sorted(PRICE_LISTS.items()) for tier in tiers_of(prices, iterations)
+    ]
     assert rows_of(price_tiers(offers, catalog, iterations, max_steps)) == expected
 
 
@@ -117,7 +119,9 @@ def test_distinct_estimates_are_close(many_offers):
     table = pd.DataFrame(many_offers).fillna({"platform": "null"})
     table["week"] = table.fetched_at.dt.to_period("W").dt.start_time.dt.date
     estimates = sellers.distinct_listings(frame("offers", many_offers)).fillna({"platform": "null"}).collect()
-    assert len(estimates) == table.groupby(["platform", "week"]).ngroups + table.platform.nunique() + table.week.nunique() + 1
+    assert len(estimates) == table.groupby(
+        ["platform", "week"]
+    ).ngroups + table.platform.nunique() + table.week.nunique() + 1
     for row in estimates:
         same_platform = (table.platform == row.platform) | (row.grouped_by in ("week", "total"))
         group = table[same_platform & ((table.week == row.week_start) | (row.grouped_by in ("platform", "total")))]

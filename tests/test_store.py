@@ -32,6 +32,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table):
     table.upsert(rows(("a", 4), (None, 4)))
     assert rows_of(table.read()) == [(None, 4), ("a", 4), ("b", 1), ("c", 3), ("c", 3)]
     assert rows_of(table.read(keys_of=rows(("a", 0), ("b", 0), ("b", 0)))) == [("a", 4), ("b", 1)]
+    assert rows_of(table.read(keys_of=rows((None, 0), ("b", 0)))) == [(None, 4), ("b", 1)]
+    assert rows_of(table.read(keys_of=rows(*((f"unknown {n}", 0) for n in range(500)), ("a", 0)))) == [("a", 4)]
     assert rows_of(before) == [(None, 1), ("a", 1), ("a", 2), ("b", 1)]
 
 

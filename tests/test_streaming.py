@@ -13,7 +13,7 @@ from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.sources.tables import stream_table
 from offerlens.streaming.runner import start_updating
-from tests.builders import at, item, offer, read_rows, request, response, write_data, write_file
+from tests.builders import at, frame, item, offer, read_rows, request, response, write_data, write_file
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 STREAMED_TABLES = ("offers", "search_requests", "search_responses")
@@ -107,7 +107,9 @@ def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_wa
     folder.mkdir()
     settings = spark.conf.getAll
     offers = stream_table(spark, str(tmp_path), "offers")
-    query = start_updating(offers, lambda batch: batches.append(batch.count()), str(tmp_path / "checkpoint"), "1 second")
+    query = start_updating(
+        offers, lambda batch: batches.append(batch.count()), str(tmp_path / "checkpoint"), "1 second"
+    )
     try:
         for count in (1, 2):
             frame("offers", [offer()] * count).coalesce(1).write.mode("append").parquet(str(folder))
