@@ -10,7 +10,7 @@ from offerlens.functions.prices import usable_price
 from offerlens.functions.text import words
 from offerlens.operators.catalog import catalog_by_key
 from offerlens.operators.history import with_query_key
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # One labelled key in this many, chosen by checksum, is held out for testing.
 HOLD_OUT_EVERY = 5

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.sources.workspace import persisted
+from offerlens.workspace import persisted
 
 _MAX_ITERATIONS = 20
 

@@ -17,7 +17,7 @@ from offerlens.operators.deals import priced
 from offerlens.operators.history import distinct_offers, with_query_key
 from offerlens.operators.quantiles import price_distribution
 from offerlens.operators.skew import attach
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # How many offers' worth of trust the more general estimate keeps against each kind of evidence.
 _WORDING_PRIOR = 1.0

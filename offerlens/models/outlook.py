@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offerlens.models.classifiers import with_probability
 from offerlens.models.signals import clip, listed_day_prices, with_signals
 from offerlens.operators.series import DAY, SERIES, by_date, day_prices
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 _PENALTY = 1e-3
 

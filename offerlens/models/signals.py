@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.prices import is_priced, usable_base_price
 from offerlens.operators.series import DAY, by_date
 from offerlens.operators.skew import attach
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # Distances between log prices: rounding, a sale, and a crawl slip such as a halved price.
 _ROUNDING = 0.006

@@ -1 +1,5 @@
-"""DataFrame transformations. They know nothing of locations and compose with ``DataFrame.transform``."""
+"""DataFrame transformations, which compose with ``DataFrame.transform``.
+
+Most only build a plan. Those that iterate, or use an intermediate result several times, compute that
+result into the ``workspace`` when they are called.
+"""

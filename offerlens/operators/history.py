@@ -9,7 +9,7 @@ from offerlens.functions.prices import usable_price
 from offerlens.functions.text import query_key
 from offerlens.operators.ingest import distinct_responses, extract_offers
 from offerlens.operators.skew import attach, first_per_key
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 RETAINED_OFFERS = 50
 

@@ -43,9 +43,8 @@ def top_savings(offers: DataFrame, count: int = 100) -> DataFrame:
         "savings_rank",
     )
     cheapest = first_per_key(attach(offers, leaders, [*FETCH, "price"]), ["savings_rank"], ["pos"], 1, "place")
-    return cheapest.select(
-        "savings_rank", "search_query", "product_name", "platform", "link", "price", "max_price", "savings", "fetched_at"
-    )
+    offer = ["search_query", "product_name", "platform", "link", "price"]
+    return cheapest.select("savings_rank", *offer, "max_price", "savings", "fetched_at")
 
 
 def outdated_best_deals(offers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from offerlens.functions.prices import is_priced
 from offerlens.functions.text import words
 from offerlens.operators.history import ARRIVAL
 from offerlens.operators.skew import attach, first_per_key
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # Words that mark an item as not new, and words that mark an edition of a product.
 CONDITION_WORDS = ("refurbished", "renewed", "used")
@@ -79,14 +79,16 @@ def _catalog_phrases(catalog: DataFrame) -> DataFrame:
 
 
 def _learned_phrases(titles: DataFrame) -> DataFrame:
-    """The options that titles list in brackets, and the accessories that they name before "for"."""
-    bracketed = F.split(F.regexp_extract("product_name", r"\(([^()]*)\)", 1), r",\s")
+    """The options that titles list in brackets, and the accessories that they name before "for" and a model.
+
+    In a title that is cut off inside its brackets, the options before the last comma still count.
+    """
+    bracketed = F.split(F.regexp_extract("product_name", r"\(([^()]*)(?:\)|,\s)", 1), r",\s")
     options = titles.select(F.explode(bracketed).alias("text")).select(_phrase("text"), F.lit("option").alias("role"))
 
     new_item = F.array_join(F.filter("words", lambda word: ~word.isin(*CONDITION_WORDS)), " ")
-    accessories = titles.select(
-        F.regexp_extract(new_item, r"\A(\D+?) for ", 1).alias("phrase"), F.lit("accessory").alias("role")
-    )
+    accessory = F.regexp_extract(new_item, r"\A(\D+?) for .*[0-9]", 1)
+    accessories = titles.select(accessory.alias("phrase"), F.lit("accessory").alias("role"))
     return (
         options.unionByName(accessories)
         .groupBy("phrase", "role")
@@ -119,8 +121,11 @@ def _mentioned(role: str) -> Column:
 
 
 def _uncatalogued_product() -> Column:
-    """A mention of the words from after any lead-in up to the first that holds a digit, or to the end."""
-    lead_in = F.regexp_extract("text", rf"\A(?:(?:{'|'.join(CONDITION_WORDS)}) )*(?:\D+? for )?", 0)
+    """A mention of the words after any condition and accessory, up to the first with a digit or to the end."""
+    condition = rf"\A(?:(?:{'|'.join(CONDITION_WORDS)}) )*"
+    after_accessory = F.regexp_extract("text", rf"{condition}(?:\D+? for )?", 0)
+    has_accessory = F.size(_mentioned("accessory")) > 0
+    lead_in = F.when(has_accessory, after_accessory).otherwise(F.regexp_extract("text", condition, 0))
     name = F.regexp_extract(F.substr("text", F.length(lead_in) + 1), r"\A\D*+\S*", 0)
     return F.struct(
         F.size(F.split(name, " ")).alias("length"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.skew import accumulate, attach, price_block, sum_before, sum_overall
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # The most distinct prices of one group that iterative operators keep together in one row.
 MAX_STEPS_IN_ROW = 20_000

@@ -7,7 +7,7 @@ from offerlens.functions.links import is_listing
 from offerlens.operators.components import connected_components
 from offerlens.operators.history import with_query_key
 from offerlens.operators.skew import accumulate, attach, first_per_key, sum_before
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # A listing that more searches than this have found is crowded: its searches aren't matched one by one.
 CROWDED_ABOVE = 32

@@ -13,7 +13,7 @@ from offerlens.operators.documents import document_summaries
 from offerlens.operators.history import ARRIVAL, FETCH, RETAINED_OFFERS, distinct_offers, retain_latest, with_query_key
 from offerlens.operators.requests import CACHED_ROUTE, FETCH_TIMEOUT_SECONDS, SEARCH_ROUTE, distinct_requests
 from offerlens.operators.skew import accumulate, attach, max_before, sum_before, time_block
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 
 def _retained_at(moments: DataFrame, offers: DataFrame, limit: int) -> DataFrame:

@@ -7,7 +7,7 @@ from offerlens.functions.links import SEARCH_URL
 from offerlens.functions.text import lower_case, tidy, words
 from offerlens.operators.ingest import UNKNOWN_SELLER
 from offerlens.operators.skew import attach
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 _SHOP_SEPARATOR = " - "
 

@@ -13,7 +13,7 @@ from offerlens.operators.markets import MAX_RATING
 from offerlens.operators.pairs import compare_within
 from offerlens.operators.quantiles import price_distribution
 from offerlens.operators.skew import attach, with_descending_rank
-from offerlens.sources.workspace import persisted, stage
+from offerlens.workspace import persisted, stage
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -105,17 +105,16 @@ def price_levels(offers: DataFrame, passes: int = 20, max_broadcast_bytes: int =
     effects = cells.select("platform", F.lit(0.0).alias("effect")).distinct()
     (effect_bytes,) = effects.agg(F.zeroifnull(F.sum(F.octet_length("platform") + _ROW_OVERHEAD_BYTES))).first()
 
-    # While the effects are small enough to broadcast, the cells stay where they are for all passes.
     level = F.avg(F.col("log_price") - F.col("effect")).over(Window.partitionBy("search_query"))
+    premium = (F.col("log_price") - level).alias("premium")
+    per_seller = [F.count("*").alias("searches"), F.avg("premium").alias("effect")]
+
+    # While the effects are small enough to broadcast, the cells stay where they are for all passes.
     with persisted(cells.repartition("search_query").sortWithinPartitions("search_query")) as by_search:
         for done in range(1, passes + 1):
             known = F.broadcast(effects) if effect_bytes <= max_broadcast_bytes else effects
-            effects = (
-                attach(by_search, known, ["platform"])
-                .withColumn("level", level)
-                .groupBy("platform")
-                .agg(F.count("*").alias("searches"), F.avg(F.col("log_price") - F.col("level")).alias("effect"))
-            )
+            premiums = attach(by_search, known, ["platform"]).select("platform", premium)
+            effects = premiums.groupBy("platform").agg(*per_seller)
             if done % _PASSES_PER_STAGE == 0 or done == passes:
                 effects = stage(effects, "seller-effects")
     return effects.select("platform", "searches", F.exp("effect").alias("price_level"))

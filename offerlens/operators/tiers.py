@@ -20,7 +20,7 @@ from offerlens.operators.quantiles import (
     split_by_length,
 )
 from offerlens.operators.skew import attach
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 _CATEGORY = ["category"]
 _TIERS = (1, 2, 3)

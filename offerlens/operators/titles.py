@@ -16,7 +16,7 @@ from offerlens.functions.expressions import computed_once
 from offerlens.functions.text import lower_case, tidy
 from offerlens.operators.pairs import TILE_SIZE, compare_within
 from offerlens.operators.skew import attach
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 # The chance of missing a pair right at the threshold; more similar pairs are missed far less often.
 MISS_RATE = 0.004

@@ -14,7 +14,7 @@ from offerlens.operators.deals import priced
 from offerlens.operators.history import distinct_offers
 from offerlens.operators.quantiles import MAX_STEPS_IN_ROW, price_at, price_ladder, price_steps, split_by_length
 from offerlens.operators.skew import attach
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 _SEARCH = ["search_query"]
 _FENCE_WIDTH = 1.5

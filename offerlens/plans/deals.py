@@ -6,7 +6,7 @@ from offerlens.operators import deals, history, markets, products, replay, reque
 from offerlens.operators.history import RETAINED_OFFERS
 from offerlens.operators.skew import sort_rows
 from offerlens.sources.tables import read_table, write_table
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 _VERDICT = ["deal_score", "recommendation", "savings"]
 

@@ -10,7 +10,7 @@ from offerlens.plans.deals import write_best_first
 from offerlens.sources import master_csv
 from offerlens.sources.history_files import parse_history_files, read_history_folder, render_history_files
 from offerlens.sources.tables import export_writer, read_table, write_table
-from offerlens.sources.workspace import fresh_folder, stage
+from offerlens.workspace import fresh_folder, stage
 
 
 def _history_offers(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from offerlens.operators.skew import attach
 from offerlens.sources.master_csv import write_master_csv
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table, write_table
-from offerlens.sources.workspace import stage
+from offerlens.workspace import stage
 
 
 def ingest_responses(
@@ -69,7 +69,7 @@ def refresh_offer_history(
     """Merge new responses into the store's histories, cut those to the limit, and rebuild the master CSV.
 
     Returns the histories that changed. The history is committed last, so a run that stops earlier is
-    simply done again, and a run after that finds nothing new.
+    simply done again. No rerun stores an offer twice.
     """
     target = Store(spark, store, data_dir)
     stored = target.history.read()

@@ -1 +1 @@
-"""Readers and writers: input tables, older file formats, the service's store and scratch space."""
+"""Readers and writers: input tables, older file formats and the service's store."""

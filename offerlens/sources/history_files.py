@@ -13,7 +13,10 @@ _FILE_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in FIELDS)
 
 
 def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_text`` of each history file in a folder."""
+    """``file_name`` and ``file_text`` of each history file in a folder.
+
+    Spark takes files whose name starts with a dot or an underscore for hidden and doesn't list them.
+    """
     files = spark.read.schema("file_text STRING").text(folder, wholetext=True, pathGlobFilter=f"*{_SUFFIX}")
     # File names come percent-encoded, but a plus sign in them stands for itself.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

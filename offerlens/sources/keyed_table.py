@@ -114,7 +114,7 @@ class KeyedTable:
     def _load(self, kind: str, versions: list[int]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, version INT")
         folders = [self._folder(kind, version) for version in versions]
-        return reader.option("basePath", f"{self.location}/{kind}").load(folders)
+        return reader.load(folders, basePath=f"{self.location}/{kind}", mode="FAILFAST")
 
     def _narrowing(self, keys_of: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """A step that keeps the wanted keys. A few keys become a filter, by which the scan can skip data."""

@@ -10,7 +10,7 @@ from offerlens.functions.text import query_key
 from offerlens.sources import paths
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.tables import read_table, table_location
-from offerlens.sources.workspace import fresh_folder
+from offerlens.workspace import fresh_folder
 
 
 class Store:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from offerlens import schemas
 from offerlens.sources import paths
-from offerlens.sources.workspace import fresh_folder
+from offerlens.workspace import fresh_folder
 
 # Input per micro-batch, so that a stream works off a backlog in steps that it can resume from.
 MAX_BYTES_PER_BATCH = 64 * 2**30

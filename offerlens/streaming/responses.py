@@ -9,7 +9,7 @@ from offerlens.operators.history import retain_latest, with_query_key
 from offerlens.operators.ingest import RESPONSE_KINDS, classify_responses, distinct_responses, extract_offers
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
-from offerlens.sources.workspace import persisted
+from offerlens.workspace import persisted
 
 _HEALTH = """
     hour_start TIMESTAMP_NTZ, responses BIGINT, no_body BIGINT, undecodable BIGINT, no_results BIGINT,

@@ -122,7 +122,11 @@ def test_titles_resolve_to_items():
         "Dock for Acme Nova 5": (phone, *dock),
         "Acme Nova 5 128GB Dock": (phone, *dock),
         "Dock for Zeta Orbit XK200": ("zeta orbit xk200", *dock),
+        "Dock for Zeta Orbit XK300": ("zeta orbit xk300", *dock),
         "Dock for kettles": ("kettles", *dock),
+        "Acme Nova 5 Phone": (phone, None, "new", ""),
+        **{f"Phone for {whom}": (f"phone for {whom}", None, "new", "") for whom in ("kids", "seniors", "work")},
+        **{f"Acme Nova {model} (Dual SIM, Sea B": (f"acme nova {model}", None, "new", "dual sim") for model in "123"},
         "Refurbished Zeta Orbit XK200 Speaker 20W": ("zeta orbit xk200", None, "refurbished", "20w"),
     }
     offers = frame("offers", [offer(product_name=title) for title in [*items, "", "🔥", None]])

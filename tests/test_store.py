@@ -9,7 +9,7 @@ from offerlens.plans import tracking, upkeep
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table
-from offerlens.sources.workspace import scratch_root, stage
+from offerlens.workspace import scratch_root, stage
 from tests.builders import files_under, frame
 from tests.comparison import assert_same_table, rows_of
 
