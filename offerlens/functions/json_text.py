@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlens.functions.expressions import ColumnOrName, let
+from offerlens.functions.expressions import ColumnOrName, as_column, let
 
 _END_MARK = "offerlens:end-of-text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_json(text: ColumnOrName, schema: str) -> Column:
@@ -15,14 +16,20 @@ def decode_json(text: ColumnOrName, schema: str) -> Column:
     stop after the first value and ignore what follows, so the text is parsed as the first element of an
     array whose second element must be a known mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        wrapped,
-        lambda values: F.when(
-            F.try_variant_get(values, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(values, "$[0]", schema),
-        ),
-    )
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+
+    def first_value(values: Column) -> Column:
+        is_whole = F.try_variant_get(values, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(values, "$[0]", schema))
+
+    return F.coalesce(let(F.try_parse_json(wrapped), first_value), _decode_repeated_members(text, wrapped, schema))
+
+
+def _decode_repeated_members(text: ColumnOrName, wrapped: Column, schema: str) -> Column:
+    """A slower way for valid JSON that a variant can't hold because an object repeats a member; the last counts."""
+    opening = r"\[" if schema.upper().startswith("ARRAY") else r"\{"
+    is_whole = F.get(F.from_json(wrapped, "ARRAY<STRING>", _STRICT), 1) == _END_MARK
+    return F.when(as_column(text).rlike(rf"\A\s*+{opening}") & is_whole, F.from_json(text, schema))
 
 
 def json_number(member: Column) -> Column:

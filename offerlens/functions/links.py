@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.expressions import ColumnOrName, as_column
 
+# The web search that stands in for a missing address, and the placeholder that providers send for none.
 SEARCH_URL = "https://search.example/?q="
 NO_LINK = "#"
 

@@ -1,4 +1,4 @@
-"""Strict readers of numbers in text. A bare cast would also take ``NaN``, ``inf`` and ``12d``."""
+"""Numbers, and strict readers of them in text. A bare cast would also take ``NaN``, ``inf`` and ``12d``."""
 
 import math
 
@@ -16,6 +16,11 @@ def is_finite(number: ColumnOrName) -> Column:
     return F.abs(number) < math.inf
 
 
+def clip(number: Column, bound: float) -> Column:
+    """A non-null number held between ``-bound`` and ``bound``."""
+    return F.greatest(F.lit(-bound), F.least(F.lit(bound), number))
+
+
 def decimal_number(text: ColumnOrName) -> Column:
     """The finite decimal number that the text spells, else null."""
     number = as_column(text).try_cast("double")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.expressions import ColumnOrName, as_column
 
+# The fewest code points that a search may have.
 MIN_SEARCH_LENGTH = 2
 
 

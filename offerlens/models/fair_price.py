@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.numbers import clip
 from offerlens.functions.text import words
 from offerlens.operators.deals import priced
 from offerlens.operators.history import distinct_offers, with_query_key
@@ -51,45 +52,56 @@ def _shrunk(evidence: str, prior_weight: float, prior: Column | float = 0.0) ->
     return (total + prior_weight * prior) / (offers + prior_weight)
 
 
-def fair_prices(offers: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Train on the offers before ``cutoff`` and give each later one a ``fair_price``.
-
-    ``baseline_price``, the median that the model starts from, is there to measure it against.
-    """
-    offers = priced(offers)
-    is_training = F.to_date("fetched_at") < cutoff
-    columns = ["search_query", "product_name", "platform", "price"]
-    training = stage(with_query_key(distinct_offers(offers.where(is_training), *columns)), "training-offers")
-    later = with_query_key(distinct_offers(offers.where(~is_training), *columns))
-
-    # No offer has a null key, so the null key can stand for the whole market.
+def _medians(training: DataFrame) -> DataFrame:
+    """The ``median_price`` of each key and, under the null key that no offer has, of the whole market."""
     scopes = training.select(F.explode(F.array("query_key", F.lit(None))).alias("query_key"), "price")
-    medians = stage(price_distribution(scopes, ["query_key"]).select("query_key", "median_price"), "median-prices")
-    market_median = medians.where(F.col("query_key").isNull()).select("median_price").scalar()
+    return price_distribution(scopes, ["query_key"]).select("query_key", "median_price")
+
 
+def _with_evidence(offers: DataFrame, training: DataFrame, medians: DataFrame) -> DataFrame:
+    """Add what the training offers say ``of_wording``, ``of_seller``, ``of_title`` and ``of_listing``."""
     cells = training.groupBy("query_key", "product_name", "platform").agg(
         F.count("*").alias("offers"), F.avg(F.log("price")).alias("log_price")
     )
     cells = stage(_describe(attach(cells, medians, ["query_key"])), "training-cells")
-    premium = F.col("log_price") - F.log("median_price")
+    titled, log_price = cells.dropna(subset=["title"]), F.col("log_price")
+    premium = log_price - F.log("median_price")
     wordings = _evidence(cells, ["wording"], premium, "of_wording")
-    wording_effect = _shrunk("of_wording", _WORDING_PRIOR)
-    titled = cells.dropna(subset=["title"])
-    learned = [
-        medians,
+    unexplained = premium - _shrunk("of_wording", _WORDING_PRIOR)
+
+    described = _describe(offers)
+    for evidence in (
         wordings,
-        _evidence(attach(cells, wordings, ["wording"]), ["platform"], premium - wording_effect, "of_seller"),
-        _evidence(titled, ["title"], F.col("log_price"), "of_title"),
-        _evidence(titled, ["title", "platform"], F.col("log_price"), "of_listing"),
-    ]
-
-    described = _describe(later)
-    for table in learned:
-        described = attach(described, table, table.columns[:-1], "left")
-    general = F.log("baseline_price") + wording_effect + _shrunk("of_seller", _SELLER_PRIOR)
+        _evidence(attach(cells, wordings, ["wording"]), ["platform"], unexplained, "of_seller"),
+        _evidence(titled, ["title"], log_price, "of_title"),
+        _evidence(titled, ["title", "platform"], log_price, "of_listing"),
+    ):
+        *keys, _ = evidence.columns
+        described = attach(described, evidence, keys, "left")
+    return described
+
+
+def fair_prices(offers: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Train on the offers before ``cutoff`` and give each later one a ``fair_price``.
+
+    ``baseline_price``, the median that the model starts from, is there to measure it against.
+    """
+
+    def offers_where(condition: Column) -> DataFrame:
+        chosen = priced(offers).where(condition)
+        return with_query_key(distinct_offers(chosen, "search_query", "product_name", "platform", "price"))
+
+    is_training = F.to_date("fetched_at") < cutoff
+    training = stage(offers_where(is_training).drop("response_id", "pos", "search_query"), "training-offers")
+    medians = stage(_medians(training), "median-prices")
+    market_median = medians.where(F.col("query_key").isNull()).select("median_price").scalar()
+    later = attach(offers_where(~is_training), medians, ["query_key"], "left")
+
+    general = F.log("baseline_price") + _shrunk("of_wording", _WORDING_PRIOR) + _shrunk("of_seller", _SELLER_PRIOR)
     specific = _shrunk("of_listing", _LISTING_PRIOR, _shrunk("of_title", _TITLE_PRIOR, general))
-    fair_price = F.exp(F.greatest(F.least(specific, F.lit(_MAX_LOG)), F.lit(-_MAX_LOG)))
-    return described.withColumn("baseline_price", F.coalesce("median_price", market_median)).select(
-        "response_id", "pos", "price", "baseline_price",
-        F.when(F.col("baseline_price").isNotNull(), fair_price).alias("fair_price"),
+    return (
+        _with_evidence(later, training, medians)
+        .withColumn("baseline_price", F.coalesce("median_price", market_median))
+        .withColumn("fair_price", F.when(F.col("baseline_price").isNotNull(), F.exp(clip(specific, _MAX_LOG))))
+        .select("response_id", "pos", "price", "baseline_price", "fair_price")
     )

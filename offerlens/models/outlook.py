@@ -10,8 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.numbers import clip
 from offerlens.models.classifiers import with_probability
-from offerlens.models.signals import clip, listed_day_prices, with_signals
+from offerlens.models.signals import listed_day_prices, with_signals
 from offerlens.operators.series import DAY, SERIES, by_date, day_prices
 from offerlens.workspace import stage
 

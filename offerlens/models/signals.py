@@ -7,9 +7,10 @@ are learned from the days before a cutoff; everything else about a day uses only
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.functions.numbers import clip
 from offerlens.functions.prices import is_priced, usable_base_price
 from offerlens.operators.series import DAY, by_date
 from offerlens.operators.skew import attach
@@ -30,11 +31,6 @@ _USUAL_MOVE_RATE = 0.17
 _MOVE_RATE_PRIOR_DAYS = 20
 
 
-def clip(value: Column, bound: float) -> Column:
-    """The value held between ``-bound`` and ``bound``."""
-    return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))
-
-
 def listed_day_prices(daily_prices: DataFrame) -> DataFrame:
     """The lowest usable ``price`` of each series and day, with that day's ``base_price`` if it has one."""
     priced = daily_prices.where(is_priced()).groupBy(*DAY)

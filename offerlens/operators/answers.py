@@ -14,11 +14,9 @@ def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:
     readable = F.col("readable")
     status = F.when(readable.isNull(), "not_cached").when(readable, "ok").otherwise("unreadable")
     facts = ["stored_query", "total_listings", "result_rows", "top_platform", "top_price"]
-    return attach(requests, document_summaries(documents), ["query_key"], "left").select(
-        "request_id", "query_key", status.alias("status"), *(
-            F.when(readable, F.col(fact)).alias(fact) for fact in facts
-        )
-    )
+    served = [F.when(readable, F.col(fact)).alias(fact) for fact in facts]
+    found = attach(requests, document_summaries(documents), ["query_key"], "left")
+    return found.select("request_id", "query_key", status.alias("status"), *served)
 
 
 def answer_totals(deals: DataFrame) -> DataFrame:

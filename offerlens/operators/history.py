@@ -11,6 +11,7 @@ from offerlens.operators.ingest import distinct_responses, extract_offers
 from offerlens.operators.skew import attach, first_per_key
 from offerlens.workspace import stage
 
+# How many offers the history of one key keeps.
 RETAINED_OFFERS = 50
 
 # The columns that put offers in the order in which they arrived. Only copies of a row are equal in them.

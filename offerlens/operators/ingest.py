@@ -12,6 +12,7 @@ from offerlens.functions.numbers import decimal_number, truncated_number
 from offerlens.functions.prices import parse_price
 from offerlens.functions.text import tidy
 
+# How many of a response's items count, how long a title may be, and the name of an unnamed seller.
 ITEMS_PER_RESPONSE = 15
 TITLE_LENGTH = 60
 UNKNOWN_SELLER = "Unknown"

@@ -58,7 +58,7 @@ def stream_ingest_offers(
     target = Store(spark, store)
     responses = stream_table(spark, data_dir, "search_responses", source)
     logs = {
-        "offer_log": ingest.extract_offers(ingest.distinct_responses(responses)),
+        "offer_log": response_streams.first_offers(responses),
         "rejection_log": response_streams.first_rejections(responses),
     }
     checkpoint = _checkpoint(target, checkpoint, "ingest")

@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object may repeat a member; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterative jobs and streams run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

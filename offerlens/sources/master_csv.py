@@ -1,11 +1,11 @@
 """The master CSV: all offers in ten columns, with a header and RFC 4180 quoting.
 
 There are two readers. ``read_master_csv`` trusts the quoting and so restores titles with line breaks;
-use it on files written here. ``parse_csv_lines`` judges each physical line alone, so that one unclosed
+use it on files written here. ``parse_csv_lines`` reads each physical line alone, so that one unclosed
 quote in a damaged export costs that line and not the rest of the file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.expressions import computed_once
@@ -36,12 +36,7 @@ DIALECT = {
 # A file whose records may span lines can't be split between readers, so no file may grow large.
 _RECORDS_PER_FILE = 1_000_000
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-
-
-def _record_pattern(commas: str) -> str:
-    """Matches a well-quoted record whose number of separators meets the quantifier ``commas``."""
-    return rf"\A{_FIELD}(?:,{_FIELD}){commas}+\z"
+_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def write_master_csv(offers: DataFrame, location: str) -> bool:
@@ -69,35 +64,37 @@ def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "csv_line")
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """The typed fields of each line, with a ``status`` that tells what is wrong with it.
+    """The fields of each line as ``SCHEMA`` declares them, with a ``status`` that tells what is wrong.
 
     ``blank``, ``header`` and ``bad_quoting`` lines have no fields; ``short``, ``long`` and ``ok`` lines
-    have those that are present. Empty fields and unreadable numbers are null.
+    have those that are present. Empty fields and unreadable numbers are null; the date and time stay text.
+    ``from_csv`` can't be used: it accepts bad quoting, drops some control characters and fails on a line
+    with thousands of fields.
     """
-    line = F.col("csv_line")
-    commas = len(FIELDS) - 1
+    line, fields = F.col("csv_line"), F.col("fields")
+    is_header = line == ",".join(FIELDS)
+    is_record = (line != "") & ~is_header & line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    split = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{_FIELD}")), _unquoted)
     status = (
         F.when(line == "", "blank")
-        .when(line == ",".join(FIELDS), "header")
-        .when(line.rlike(_record_pattern(f"{{{commas}}}")), "ok")
-        .when(line.rlike(_record_pattern(f"{{0,{commas}}}")), "short")
-        .when(line.rlike(_record_pattern("*")), "long")
-        .otherwise("bad_quoting")
+        .when(is_header, "header")
+        .when(fields.isNull(), "bad_quoting")
+        .when(F.size(fields) < len(FIELDS), "short")
+        .when(F.size(fields) > len(FIELDS), "long")
+        .otherwise("ok")
     )
-    as_text = ", ".join(f"{field} STRING" for field in FIELDS)
-    fields = F.when(F.col("status").isin("ok", "short", "long"), F.from_csv(line, as_text, {"escape": '"'}))
+    texts = [F.get(fields, place).alias(name) for place, name in enumerate(FIELDS)]
+    numbers = {"price": decimal_number("price"), "rating": decimal_number("rating"), "reviews": integer("reviews")}
     return (
-        lines.withColumn("status", status)
-        .withColumn("fields", computed_once(fields))
-        .select("line_id", "status", "fields.*")
-        .withColumns(
-            {
-                "price": decimal_number("price"),
-                "rating": decimal_number("rating"),
-                "reviews": integer("reviews"),
-            }
-        )
+        lines.withColumn("fields", computed_once(F.when(is_record, split)))
+        .select("line_id", status.alias("status"), *texts)
+        .withColumns(numbers)
         .withColumnsRenamed(TEXT_TIME_NAMES)
     )
 

@@ -15,6 +15,7 @@ from offerlens.operators.requests import (
 from offerlens.operators.skew import attach
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
+from offerlens.streaming.deliveries import first_deliveries
 
 BURST_GAP_MINUTES = 30
 
@@ -25,8 +26,8 @@ _OUTCOMES = "request_id BIGINT, outcome STRING, response_id BIGINT, latency_us B
 _LOOKUPS = "hour_start TIMESTAMP_NTZ, query_key STRING, lookups BIGINT, saved_at TIMESTAMP_NTZ"
 
 
-def _first_deliveries(requests: DataFrame) -> DataFrame:
-    return validate_requests(requests.dropDuplicates(["request_id"]))
+def _new_requests(requests: DataFrame) -> DataFrame:
+    return validate_requests(first_deliveries(requests, "request_id"))
 
 
 def _request_counts() -> list[Column]:
@@ -41,7 +42,7 @@ def demand_table(store: Store) -> KeyedTable:
 def sliding_demand(requests: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
     """The valid requests for each key in sliding windows."""
     return (
-        _first_deliveries(requests)
+        _new_requests(requests)
         .where("is_valid")
         .groupBy(F.window("requested_at", length, step), "query_key")
         .agg(*_request_counts())
@@ -61,7 +62,7 @@ def slot_activity(requests: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) ->
     Unlike a session window, this needs no watermark and spreads a popular key over many tasks.
     """
     return (
-        _first_deliveries(requests)
+        _new_requests(requests)
         .where("is_valid")
         .groupBy("query_key", slot_number("requested_at", 60 * gap_minutes).alias("slot"))
         .agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), *_request_counts())
@@ -138,7 +139,7 @@ def lookup_table(store: Store) -> KeyedTable:
 def hourly_lookups(requests: DataFrame) -> DataFrame:
     """The lookups of each key in each clock hour."""
     return (
-        _first_deliveries(requests.where(F.col("route") == CACHED_ROUTE))
+        _new_requests(requests.where(F.col("route") == CACHED_ROUTE))
         .groupBy(hour_start("requested_at").alias("hour_start"), "query_key")
         .agg(F.count("*").alias("lookups"))
     )

@@ -9,6 +9,7 @@ from offerlens.operators.history import retain_latest, with_query_key
 from offerlens.operators.ingest import RESPONSE_KINDS, classify_responses, distinct_responses, extract_offers
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
+from offerlens.streaming.deliveries import first_deliveries
 from offerlens.workspace import persisted
 
 _HEALTH = """
@@ -27,15 +28,21 @@ def refresh_batch(store: Store, responses: DataFrame) -> None:
     with persisted(with_query_key(extract_offers(distinct_responses(responses)))) as offers:
         if offers.isEmpty():
             return
-        stored = store.history.read(keys_of=offers)
-        unseen = offers.join(stored.select("response_id").distinct(), "response_id", "left_anti")
-        retained = retain_latest(store.history.upsert(retain_latest(stored.unionByName(unseen))))
+        with persisted(store.history.read(keys_of=offers)) as stored:
+            unseen = offers.join(stored.select("response_id").distinct(), "response_id", "left_anti")
+            written = store.history.upsert(retain_latest(stored.unionByName(unseen)))
+    retained = retain_latest(written)
     store.documents.upsert(merge_documents(empty_documents(retained), build_documents(current_answers(retained))))
 
 
+def first_offers(responses: DataFrame) -> DataFrame:
+    """The offers of each response once."""
+    return extract_offers(first_deliveries(responses, "response_id"))
+
+
 def first_rejections(responses: DataFrame) -> DataFrame:
     """Each response without an item list once, with its ``kind`` and ``reason``."""
-    return distinct_responses(classify_responses(responses).where(F.col("kind") != "usable"))
+    return first_deliveries(classify_responses(responses).where(F.col("kind") != "usable"), "response_id")
 
 
 def health_table(store: Store) -> KeyedTable:
@@ -45,13 +52,11 @@ def health_table(store: Store) -> KeyedTable:
 
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per clock hour, the responses of each kind and the share that wasn't usable."""
+    kinds = classify_responses(responses).select("response_id", hour_start("fetched_at").alias("hour_start"), "kind")
+    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS]
     return (
-        classify_responses(responses)
-        .select("response_id", hour_start("fetched_at").alias("hour_start"), "kind")
-        .dropDuplicates(["response_id"])
+        first_deliveries(kinds, "response_id")
         .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("responses"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS)
-        )
+        .agg(F.count("*").alias("responses"), *per_kind)
         .withColumn("failure_share", (F.col("responses") - F.col("usable")) / F.col("responses"))
     )

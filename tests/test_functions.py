@@ -1,6 +1,7 @@
 """Column expressions, on fixed cases and against Python's own implementations."""
 
 import datetime as dt
+import json
 import math
 from urllib.parse import quote
 
@@ -68,6 +69,12 @@ def test_words_keep_marks_and_decimal_points():
     assert_maps(words, {'TV 15.6", नया. Wi-Fi_6': ["tv", "15.6", "नया", "wi", "fi", "6"], "🔥": [], None: []})
 
 
+def test_very_long_texts_are_processed_whole():
+    text = "Word " * 100_000 + "end"
+    assert evaluate(query_key, [text, f"{text}\t"]) == [text.lower().replace(" ", "_")] * 2
+    assert evaluate(words, [text]) == [text.lower().split()]
+
+
 @few_examples
 @given(st.lists(st.text("aZÉ_/ \t\n\x1c\x85  ​　"), min_size=40))
 def test_keys_match_python(texts):
@@ -90,6 +97,20 @@ def test_json_must_be_exactly_one_value():
     assert_maps(lambda text: decode_json(text, "STRUCT<a: STRING>")["a"], valid | dict.fromkeys(broken))
 
 
+def test_damaged_json_is_accepted_exactly_when_python_accepts_it():
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # The damage is made up for this test: every cut, and every insertion or replacement of one character.
+    whole = '{"a": [{"b": -1.5e3, "c": "x\\n\\u00e9"}, null, true], "d": {}}'
+    edits = [(cut, text) for cut in (0, 1, len(whole)) for text in ["", *'{}[],:"\\0.e-+ \t\x0c/']]
+    texts = [whole[:place] + text + whole[place + cut :] for place in range(len(whole) + 1) for cut, text in edits]
+    assert_maps(lambda text: decode_json(text, "STRUCT<>").isNotNull(), {text: is_object(text) for text in texts})
+
+
 def test_quoted_numbers_are_not_json_numbers():
     cases = {"5": 5, "4.400000095367432": 4.400000095367432, "1e3": 1000, '"5"': None, "true": None, "null": None}
     assert_maps(lambda text: json_number(decode_json(text, "VARIANT")), cases)

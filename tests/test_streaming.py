@@ -12,7 +12,8 @@ from offerlens.plans import live, live_sql
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.sources.tables import stream_table
-from offerlens.streaming.runner import start_updating
+from offerlens.streaming.deliveries import first_deliveries
+from offerlens.streaming.runner import start_updating, wait_for
 from tests.builders import at, frame, item, offer, read_rows, request, response, write_data, write_file
 from tests.comparison import assert_same_table, rows_of, run_sql
 
@@ -90,6 +91,15 @@ def test_unusable_responses_are_logged_once(spark, tmp_path, deliver):
     assert rows_of(spark.read.parquet(str(tmp_path / "store/rejection_log")), "response_id", "reason") == [(1, "quota")]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    data_dir, batches = write_data(tmp_path, search_requests=[request(1, "tv")] * 30_000 + [request(2, None)]), []
+    firsts = first_deliveries(stream_table(spark, data_dir, "search_requests"), "request_id")
+    query = start_updating(firsts, lambda batch: batches.append(rows_of(batch, "q")), str(tmp_path / "checkpoint"))
+    wait_for(query)
+    assert batches == [[(None,), ("tv",)]]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_offer_withdraws_an_alert(deliver):
     alerts = deliver(live.stream_new_low_alerts, offers=[offer(2, price=100.0), offer(3, price=90.0)])
     assert rows_of(alerts, "price", "previous_low") == [(90, 100)]
