@@ -16,29 +16,38 @@ from offerlens.models.signals import listed_day_prices, with_signals
 from offerlens.operators.series import DAY, SERIES, by_date, day_prices
 from offerlens.workspace import stage
 
+_NEAR_DAYS = 2
 _PENALTY = 1e-3
 
 
 def forecast_prices(daily_prices: DataFrame, first_date: dt.date, days: int = 7) -> DataFrame:
     """A ``forecast_price`` for each series and each of the ``days`` from ``first_date``, learned from before.
 
-    ``last_price`` and, where the table has it, ``actual_price`` are there to measure the forecast against.
+    A sale or an announced move weighs differently on the next two days than on the rest of the span, so
+    the two horizons have weights of their own. ``last_price`` and, where the table has it,
+    ``actual_price`` are there to measure the forecast against.
     """
+
+    def change_over(first: int, last: int) -> Column:
+        return F.avg("log_price").over(by_date().rangeBetween(first, last)) - F.col("log_price")
+
+    def features(is_near: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0.0), F.size("signals"))
+        return array_to_vector(F.when(is_near, F.concat("signals", zeros)).otherwise(F.concat(zeros, "signals")))
+
     is_known = F.col("price_date") < first_date
-    outcomes = F.collect_list(F.struct("price_date", "price")).over(by_date().rangeBetween(1, days))
-    known = listed_day_prices(daily_prices.where(is_known)).withColumns(
-        {"outcomes": outcomes, "is_last": F.lead("price_date").over(by_date()).isNull()}
+    outcomes = F.array(change_over(1, _NEAR_DAYS), change_over(_NEAR_DAYS + 1, max(days, _NEAR_DAYS + 1)))
+    known = (
+        listed_day_prices(daily_prices.where(is_known))
+        .withColumn("log_price", F.log("price"))
+        .withColumns({"outcomes": outcomes, "is_last": F.lead("price_date").over(by_date()).isNull()})
     )
     known = stage(with_signals(known, first_date), "price-signals")
 
-    def features(target_date: str) -> Column:
-        """Each signal once as it is and once fading with the days to ``target_date``."""
-        fading = 1 / F.sqrt(F.datediff(target_date, "price_date"))
-        return array_to_vector(F.concat("signals", F.transform("signals", lambda signal: signal * fading)))
-
-    examples = known.select("price_date", "price", "signals", F.explode("outcomes").alias("outcome")).select(
-        features("outcome.price_date").alias("features"),
-        clip(F.log("outcome.price") - F.log("price"), 1.0).alias("label"),
+    examples = (
+        known.select("signals", F.posexplode("outcomes").alias("horizon", "change"))
+        .dropna(subset=["change"])
+        .select(features(F.col("horizon") == 0).alias("features"), clip(F.col("change"), 1.0).alias("label"))
     )
     target_dates = F.sequence(F.lit(first_date), F.lit(first_date + dt.timedelta(days - 1)))
     targets = known.where("is_last").withColumn("target_date", F.explode(target_dates))
@@ -46,7 +55,8 @@ def forecast_prices(daily_prices: DataFrame, first_date: dt.date, days: int = 7)
         changes = targets.withColumn("prediction", F.lit(0.0))
     else:
         model = LinearRegression(solver="normal", regParam=_PENALTY).fit(examples)
-        changes = model.transform(targets.withColumn("features", features("target_date")))
+        is_near = F.datediff("target_date", "price_date") <= _NEAR_DAYS
+        changes = model.transform(targets.withColumn("features", features(is_near)))
 
     forecasts = changes.select(
         *SERIES,

@@ -56,18 +56,19 @@ def unseen_offers(history: DataFrame, responses: DataFrame, search_url: str = SE
     return extract_offers(unseen, search_url)
 
 
-def refresh_histories(history: DataFrame, new_offers: DataFrame, limit: int = RETAINED_OFFERS) -> DataFrame:
+def refresh_histories(history: DataFrame, new_offers: DataFrame, limit: int | None = RETAINED_OFFERS) -> DataFrame:
     """The next history of each key that has new offers, with ``is_new`` marking them.
 
-    A late response sorts into its place by arrival, so it may be evicted at once.
+    A late response sorts into its place by arrival, so it may be evicted at once. Without a ``limit``
+    nothing is evicted.
     """
     touched = attach(history, new_offers.select("query_key").distinct(), ["query_key"], "left_semi")
     appended = touched.withColumn("is_new", F.lit(False)).unionByName(new_offers.withColumn("is_new", F.lit(True)))
-    return retain_latest(appended, limit).drop("recency")
+    return appended if limit is None else retain_latest(appended, limit).drop("recency")
 
 
 def ingest_into(
-    history: DataFrame, responses: DataFrame, limit: int = RETAINED_OFFERS, search_url: str = SEARCH_URL
+    history: DataFrame, responses: DataFrame, limit: int | None = RETAINED_OFFERS, search_url: str = SEARCH_URL
 ) -> DataFrame:
     """``refresh_histories`` with the unseen offers of landed responses, which are decoded only once."""
     new_offers = stage(with_query_key(unseen_offers(history, responses, search_url)), "new-offers")

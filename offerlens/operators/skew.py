@@ -36,11 +36,17 @@ def first_per_key(
 ) -> DataFrame:
     """Each key's first ``count`` rows in ``order``, numbered from 1 in the column ``place``.
 
-    Spark applies the limit in every input partition before it shuffles, for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default), so a hot key is never gathered.
+    The limit is applied to every input partition first, so a hot key is never gathered. Spark does that by
+    itself, before the shuffle, for all but very large counts.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+
+    def cut(candidates: DataFrame, *partition: ColumnOrName) -> DataFrame:
+        numbered = candidates.withColumn(place, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
+        return numbered.where(F.col(place) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *keys, F.spark_partition_id())
+    return cut(rows, *keys)
 
 
 def first_overall(rows: DataFrame, order: Sequence[ColumnOrName], count: int, place: str) -> DataFrame:

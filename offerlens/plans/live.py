@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import schemas
+from offerlens.functions.links import SEARCH_URL
 from offerlens.operators import documents, history, ingest, listings
+from offerlens.operators.history import RETAINED_OFFERS
 from offerlens.sources.store import Store
 from offerlens.sources.tables import stream_table
 from offerlens.streaming import offers as offer_streams
@@ -30,13 +32,18 @@ def refresh_stream(
     store: str | None = None,
     checkpoint: str | None = None,
     interval: str | None = None,
+    limit: int = RETAINED_OFFERS,
+    search_url: str = SEARCH_URL,
 ) -> DataFrame:
-    """Keep histories and documents current as responses land, rescoring only the searches they touch."""
+    """Keep histories and documents current as responses land, rescoring only the searches they touch.
+
+    The stream knows only what the store itself holds, not the data folder's offers and documents.
+    """
     target = Store(spark, store)
     responses = stream_table(spark, data_dir, "search_responses", source)
-    refresh = partial(response_streams.refresh_batch, target)
+    refresh = partial(response_streams.refresh_batch, target, limit=limit, search_url=search_url)
     wait_for(start_updating(responses, refresh, _checkpoint(target, checkpoint, "refresh"), interval))
-    return documents.current_answers(history.retain_latest(target.history.read())).select(
+    return documents.current_answers(history.retain_latest(target.history.read(), limit)).select(
         "response_id", "pos", "query_key", "search_query", "platform", "price",
         "deal_score", "recommendation", "savings", "total_listings",
     )
@@ -50,6 +57,7 @@ def stream_ingest_offers(
     store: str | None = None,
     checkpoint: str | None = None,
     interval: str | None = None,
+    search_url: str = SEARCH_URL,
 ) -> DataFrame:
     """Append each landing response once to the store's ``offer_log``, or to its ``rejection_log``.
 
@@ -58,7 +66,7 @@ def stream_ingest_offers(
     target = Store(spark, store)
     responses = stream_table(spark, data_dir, "search_responses", source)
     logs = {
-        "offer_log": response_streams.first_offers(responses),
+        "offer_log": response_streams.first_offers(responses, search_url),
         "rejection_log": response_streams.first_rejections(responses),
     }
     checkpoint = _checkpoint(target, checkpoint, "ingest")

@@ -13,11 +13,9 @@ def compact_store(spark: SparkSession, data_dir: str, *, store: str) -> DataFram
     Nothing is removed. Returns the folders that are no longer read.
     """
     target = Store(spark, store, data_dir)
-    superseded = []
     for table in (target.history, target.documents, target.long_answers, target.daily_prices):
         table.compact()
-        superseded += table.superseded_folders()
-    return spark.createDataFrame([(folder,) for folder in superseded], "superseded_folder STRING")
+    return spark.createDataFrame([(folder,) for folder in target.superseded_folders()], "superseded_folder STRING")
 
 
 def export_store(spark: SparkSession, data_dir: str, *, store: str, output: str) -> DataFrame:

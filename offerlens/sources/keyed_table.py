@@ -1,12 +1,8 @@
 """Upserts on plain files.
 
-Every write adds a numbered folder and touches nothing that is already there::
-
-    <location>/snapshots/version=3/   the whole table
-    <location>/changes/version=4/     all rows of the keys that changed
-
-A folder counts once Spark has marked it complete, so a stopped job leaves the previous state readable
-and a job may read the table that it is about to change. One job writes a table at a time.
+Every write adds one of the table's ``versions`` and touches nothing that is already there. So a stopped
+job leaves the previous state readable, and a job may read the table that it is about to change. One job
+writes a table at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,12 +14,9 @@ from pyspark.sql import functions as F
 from offerlens.functions.times import ISO_MICROSECONDS
 from offerlens.operators.skew import attach
 from offerlens.schemas import column_names
-from offerlens.sources import paths
 from offerlens.sources.tables import empty_table
+from offerlens.sources.versions import CHANGES, SNAPSHOTS, Versions
 
-_SNAPSHOTS = "snapshots"
-_CHANGES = "changes"
-_VERSION_PREFIX = "version="
 _MAX_FILTER_KEYS = 200
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -50,14 +43,14 @@ class KeyedTable:
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys_of``. Later writes don't affect them."""
-        snapshot, versions = self._current_versions()
+        snapshot, versions = self._versions.current()
         if not (snapshot or versions) and self.initial is None:
             return empty_table(self.spark, self.schema)
         narrow = self._narrowing(keys_of)
         rows = narrow(self._base(snapshot))
         if not versions:
             return rows
-        changes = narrow(self._load(_CHANGES, versions))
+        changes = narrow(self._load(CHANGES, versions))
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
         if len(versions) > 1:
             changes = attach(changes, newest, [*self.keys, "version"], "left_semi")
@@ -65,55 +58,32 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of their keys, leave other keys alone, and return the rows as written."""
-        if len(self._current_versions()[1]) >= self.max_changes:
+        if len(self._versions.current()[1]) >= self.max_changes:
             self.compact()
-        return self._commit(_CHANGES, rows)
+        return self._commit(CHANGES, rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._commit(_SNAPSHOTS, rows)
+        return self._commit(SNAPSHOTS, rows)
 
     def compact(self) -> None:
         """Fold the initial rows and all changes into a snapshot whose files are each sorted by key."""
         self.replace(self.read().sortWithinPartitions(*self.keys))
 
-    def superseded_folders(self) -> list[str]:
-        """The folders from before the latest snapshot, which may be removed once their readers are done."""
-        snapshot, _ = self._current_versions()
-        return [
-            self._folder(kind, version)
-            for kind in (_SNAPSHOTS, _CHANGES)
-            for version in self._versions(kind)
-            if version < snapshot
-        ]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.location}/{kind}/{_VERSION_PREFIX}{version}"
-
-    def _versions(self, kind: str) -> list[int]:
-        """The versions that were begun, newest first."""
-        names = paths.children(self.spark, f"{self.location}/{kind}")
-        numbers = (name.removeprefix(_VERSION_PREFIX) for name in names)
-        return sorted((int(number) for number in numbers if number.isdigit()), reverse=True)
-
-    def _is_complete(self, kind: str, version: int) -> bool:
-        return paths.exists(self.spark, f"{self._folder(kind, version)}/_SUCCESS")
-
-    def _current_versions(self) -> tuple[int, list[int]]:
-        """The latest complete snapshot, 0 if there is none, and the complete changes since."""
-        snapshot = next((v for v in self._versions(_SNAPSHOTS) if self._is_complete(_SNAPSHOTS, v)), 0)
-        return snapshot, [v for v in self._versions(_CHANGES) if v > snapshot and self._is_complete(_CHANGES, v)]
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.location)
 
     def _base(self, snapshot: int) -> DataFrame:
         if snapshot:
-            return self._load(_SNAPSHOTS, [snapshot]).drop("version")
+            return self._load(SNAPSHOTS, [snapshot]).drop("version")
         if self.initial is None:
             return empty_table(self.spark, self.schema)
         return self.initial.select(column_names(self.schema))
 
     def _load(self, kind: str, versions: list[int]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, version INT")
-        folders = [self._folder(kind, version) for version in versions]
+        folders = [self._versions.folder(kind, version) for version in versions]
         return reader.load(folders, basePath=f"{self.location}/{kind}", mode="FAILFAST")
 
     def _narrowing(self, keys_of: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
@@ -127,7 +97,7 @@ class KeyedTable:
         return lambda rows: attach(rows, wanted, self.keys, "left_semi")
 
     def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
-        version = 1 + max([0, *self._versions(_SNAPSHOTS), *self._versions(_CHANGES)])
+        version = self._versions.unused()
         writer = rows.select(column_names(self.schema)).write.format(self.file_format)
-        writer.options(**_WRITE_OPTIONS).save(self._folder(kind, version))
+        writer.options(**_WRITE_OPTIONS).save(self._versions.folder(kind, version))
         return self._load(kind, [version]).drop("version")

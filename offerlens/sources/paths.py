@@ -25,4 +25,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # The paths are joined in the JVM, because fetching thousands of them one by one takes seconds.
+    listed = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(listed).mkString("\0")
+    return [child.rpartition("/")[2] for child in joined.split("\0") if child]

@@ -10,6 +10,7 @@ from offerlens.functions.text import query_key
 from offerlens.sources import paths
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.tables import read_table, table_location
+from offerlens.sources.versions import Versions
 from offerlens.workspace import fresh_folder
 
 
@@ -59,6 +60,11 @@ class Store:
         """The folder of that name under the root."""
         return f"{self.root}/{name}"
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables under the root that are no longer read."""
+        tables = (Versions(self.spark, self.location(name)) for name in paths.children(self.spark, self.root))
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def _initial(self, name: str) -> DataFrame | None:
         if self.data_dir and paths.exists(self.spark, table_location(self.data_dir, name)):
             return read_table(self.spark, self.data_dir, name)

@@ -17,6 +17,9 @@ from offerlens.workspace import fresh_folder
 # Input per micro-batch, so that a stream works off a backlog in steps that it can resume from.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# By default a stream would ignore a file that lands with a modification time a week behind the others.
+_ANY_FILE_AGE = "36500d"
+
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 
@@ -45,7 +48,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, location: str |
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, file_name = location.rpartition("/")
         location = f"{folder}{slash}{{{file_name}}}"
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).load(location)
+    return reader.load(location, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=_ANY_FILE_AGE)
 
 
 def write_table(rows: DataFrame, location: str | None, name: str) -> DataFrame:

@@ -18,26 +18,26 @@ _HEALTH = """
 """
 
 
-def refresh_batch(store: Store, responses: DataFrame) -> None:
+def refresh_batch(store: Store, responses: DataFrame, limit: int, search_url: str) -> None:
     """Merge a batch into the histories that it touches and replace the documents of those keys.
 
     No record of seen responses is needed: a redelivered offer either equals a retained one, or was
     evicted before and is evicted again. A key without deals gets an empty document, so that the store
     doesn't depend on where batches begin and end.
     """
-    with persisted(with_query_key(extract_offers(distinct_responses(responses)))) as offers:
+    with persisted(with_query_key(extract_offers(distinct_responses(responses), search_url))) as offers:
         if offers.isEmpty():
             return
         with persisted(store.history.read(keys_of=offers)) as stored:
             unseen = offers.join(stored.select("response_id").distinct(), "response_id", "left_anti")
-            written = store.history.upsert(retain_latest(stored.unionByName(unseen)))
-    retained = retain_latest(written)
+            written = store.history.upsert(retain_latest(stored.unionByName(unseen), limit))
+    retained = retain_latest(written, limit)
     store.documents.upsert(merge_documents(empty_documents(retained), build_documents(current_answers(retained))))
 
 
-def first_offers(responses: DataFrame) -> DataFrame:
+def first_offers(responses: DataFrame, search_url: str) -> DataFrame:
     """The offers of each response once."""
-    return extract_offers(first_deliveries(responses, "response_id"))
+    return extract_offers(first_deliveries(responses, "response_id"), search_url)
 
 
 def first_rejections(responses: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from offerlens.operators.history import retain_latest, with_query_key
+from offerlens.operators.history import refresh_histories, retain_latest, with_query_key
 from offerlens.operators.ingest import extract_offers
 from offerlens.plans import history as jobs
 from offerlens.sources.keyed_table import KeyedTable
@@ -76,6 +76,11 @@ def test_retaining_in_steps_equals_retaining_once(spark, awkward_dir):
     assert_same_table(retain_latest(first_step.unionByName(history.where("pos >= 30"))), retain_latest(history))
 
 
+def test_a_history_without_a_limit_keeps_everything():
+    offers = with_query_key(frame("offers", [offer(1, pos) for pos in range(40)]))
+    assert refresh_histories(offers, offers, limit=None).count() == 80
+
+
 @pytest.fixture
 def refresh_dir(tmp_path):
     """Two keys with 60 offers each; for one of them a new, a known and a very late response have landed."""

@@ -69,6 +69,13 @@ def test_a_hot_key_is_split_when_its_own_summary_is_attached(spark, configure, p
     assert "skew=true" in plan_of(joined)
 
 
+def test_limits_too_large_for_the_optimizer_are_still_applied_per_partition_first(spark, plan_of):
+    rows = spark.range(0, 9000, numPartitions=3).withColumn("k", F.col("id") % 2)
+    firsts = skew.first_per_key(rows, ["k"], [F.desc("id")], 1200, "place")
+    assert "SPARK_PARTITION_ID" in plan_of(firsts)
+    assert rows_of(firsts, "id", "place") == [(n, (8999 - n) // 2 + 1) for n in range(6600, 9000)]
+
+
 def test_sorting_spreads_the_copies_of_one_row(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(9000).select(F.least("id", F.lit(100)).alias("value"))

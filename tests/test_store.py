@@ -9,6 +9,7 @@ from offerlens.plans import tracking, upkeep
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table
+from offerlens.sources.versions import Versions
 from offerlens.workspace import scratch_root, stage
 from tests.builders import files_under, frame
 from tests.comparison import assert_same_table, rows_of
@@ -37,14 +38,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table):
     assert rows_of(before) == [(None, 1), ("a", 1), ("a", 2), ("b", 1)]
 
 
-def test_changes_are_folded_into_a_snapshot_without_touching_old_files(tmp_path, table):
+def test_changes_are_folded_into_a_snapshot_without_touching_old_files(spark, tmp_path, table):
     table.upsert(rows(("a", 3)))
     table.upsert(rows(("c", 4)))
     before = files_under(tmp_path)
     table.upsert(rows(("c", 5)))
     assert rows_of(table.read()) == [(None, 1), ("a", 3), ("b", 1), ("c", 5)]
     assert before.items() <= files_under(tmp_path).items()
-    assert sorted(Path(folder).name for folder in table.superseded_folders()) == ["version=1", "version=2"]
+    superseded = Versions(spark, table.location).superseded_folders()
+    assert sorted(Path(folder).name for folder in superseded) == ["version=1", "version=2"]
 
 
 def test_unfinished_writes_are_never_read(tmp_path, table):
@@ -68,6 +70,7 @@ def test_merging_the_same_series_again_gives_the_same_table(spark, tmp_path, awk
 def test_a_compacted_store_stands_alone_and_exports_as_a_data_folder(spark, tmp_path, awkward_dir):
     store, output = str(tmp_path / "store"), str(tmp_path / "exported")
     assert upkeep.compact_store(spark, awkward_dir, store=store).isEmpty()
+    assert (f"{store}/history/snapshots/version=1",) in rows_of(upkeep.compact_store(spark, awkward_dir, store=store))
     upkeep.export_store(spark, str(tmp_path / "nothing"), store=store, output=output)
     for name in ("offers", "stored_documents", "daily_prices"):
         assert_same_table(read_table(spark, output, name), read_table(spark, awkward_dir, name))

@@ -1,6 +1,7 @@
 """Streams end at the same result however their input is split, ordered, repeated and interrupted."""
 
 import json
+import os
 import random
 
 import pytest
@@ -100,6 +101,12 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_file_that_was_written_long_before_it_landed_counts(tmp_path, deliver):
+    deliver(live.stream_latest_listings, offers=[offer(link="new")])
+    os.utime(write_file(tmp_path / "offers.parquet/restored.parquet", "offers", [offer(link="old")]), (1e9, 1e9))
+    assert rows_of(deliver(live.stream_latest_listings), "link") == [("new",), ("old",)]
+
+
 def test_a_late_offer_withdraws_an_alert(deliver):
     alerts = deliver(live.stream_new_low_alerts, offers=[offer(2, price=100.0), offer(3, price=90.0)])
     assert rows_of(alerts, "price", "previous_low") == [(90, 100)]
