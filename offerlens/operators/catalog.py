@@ -64,8 +64,11 @@ def catalog_grid(
         .groupBy(*SERIES)
         .agg(F.map_from_entries(F.collect_list(F.struct("price_date", "seen"))).alias("seen_on"))
     )
+    # A fixed number of partitions keeps Spark from merging series that are small now and large as days.
+    partitions = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         products.join(tracked, "slot")
+        .repartition(partitions, *SERIES)
         .join(observed, list(SERIES), "left")
         .withColumn("price_date", F.explode(date_spine(as_of, days)))
         .withColumn("seen", F.try_element_at("seen_on", "price_date"))

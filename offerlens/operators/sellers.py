@@ -110,7 +110,8 @@ def price_levels(offers: DataFrame, passes: int = 20, max_broadcast_bytes: int =
     per_seller = [F.count("*").alias("searches"), F.avg("premium").alias("effect")]
 
     # While the effects are small enough to broadcast, the cells stay where they are for all passes.
-    with persisted(cells.repartition("search_query").sortWithinPartitions("search_query")) as by_search:
+    partitioned = cells.repartition(max(1, len(cells.inputFiles())), "search_query")
+    with persisted(partitioned.sortWithinPartitions("search_query")) as by_search:
         for done in range(1, passes + 1):
             known = F.broadcast(effects) if effect_bytes <= max_broadcast_bytes else effects
             premiums = attach(by_search, known, ["platform"]).select("platform", premium)

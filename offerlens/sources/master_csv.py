@@ -39,16 +39,18 @@ _RECORDS_PER_FILE = 1_000_000
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def write_master_csv(offers: DataFrame, location: str) -> bool:
-    """Replace the CSV at ``location``; with no offers, leave it as it is. Tells whether it was written.
-
-    The date and time may be typed, as in ``offers``, or raw text, as the older stores give them.
-    """
-    if offers.isEmpty():
-        return False
+def replace_master_csv(offers: DataFrame, location: str) -> None:
+    """Replace the CSV at ``location``. The date and time may be typed, or raw text as the older stores give them."""
     names = {column: field for known in (TEXT_TIME_NAMES, TYPED_TIME_NAMES) for field, column in known.items()}
     writer = export_writer(offers.withColumnsRenamed(names).select(FIELDS), location, "csv").options(**DIALECT)
     writer.save(emptyValue="", timestampNTZFormat=ISO_MICROSECONDS, maxRecordsPerFile=_RECORDS_PER_FILE)
+
+
+def write_master_csv(offers: DataFrame, location: str) -> bool:
+    """``replace_master_csv``, unless there are no offers. Tells whether the CSV was written."""
+    if offers.isEmpty():
+        return False
+    replace_master_csv(offers, location)
     return True
 
 

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offerlens.workspace import is_single_machine
+
 BatchHandler = Callable[[DataFrame], object]
 
 _POLL_SECONDS = 5
@@ -25,11 +27,15 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition is a database that each batch commits, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -39,7 +45,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         return triggered.option("checkpointLocation", checkpoint).start()
 
 

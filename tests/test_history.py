@@ -104,7 +104,7 @@ def test_refresh_cuts_only_touched_keys_and_rebuilds_the_csv(spark, tmp_path, re
         assert_refreshed(spark, refresh_dir, store)
 
 
-@pytest.mark.parametrize("step", [(jobs, "write_master_csv"), (KeyedTable, "upsert")], ids=["csv", "history"])
+@pytest.mark.parametrize("step", [(jobs, "replace_master_csv"), (KeyedTable, "upsert")], ids=["csv", "history"])
 def test_a_stopped_refresh_can_be_run_again(spark, tmp_path, monkeypatch, refresh_dir, step):
     def stop(*_):
         raise InterruptedError
