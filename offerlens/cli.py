@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -93,6 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save, rows = (options.pop(common) for common in ("job", "data", "save", "rows"))
     words = options.pop("words", [])
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("offerlens").setLevel(logging.INFO)
     try:
         result = jobs()[name](build_session(f"offerlens {name}"), data_dir, *words, **options)
         if save:

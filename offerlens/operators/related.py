@@ -79,7 +79,8 @@ def _contenders(crowded: DataFrame, count: int) -> DataFrame:
     Take the least crowded listing that two keys share: all that they share is at least as crowded. Keys
     that agree on this listing and on all more crowded ones therefore overlap equally with a third, and
     those with the fewest listings are the most similar to it. So ``count + 1`` keys stand for all of them,
-    one being spare because a key isn't related to itself.
+    one being spare because a key isn't related to itself. Sets of listings are compared by the sum of their
+    64-bit hashes.
     """
     hashed = crowded.withColumn("mark", F.xxhash64("link"))
     profiled = accumulate(

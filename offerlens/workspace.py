@@ -1,5 +1,6 @@
 """Scratch space on shared storage, for intermediate results that must outlive a lost executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -34,7 +37,9 @@ def scratch_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A location in the scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/offerlens-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    location = f"{scratch_root(spark)}/offerlens-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    _log.info("Scratch folder for %s: %s", label, location)
+    return location
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
