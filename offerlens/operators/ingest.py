@@ -1,6 +1,7 @@
 """From landed shopping-search responses to typed offers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from offerlens.functions.links import SEARCH_URL, fallback_link, resolve_link
 from offerlens.functions.numbers import decimal_number, truncated_number
 from offerlens.functions.prices import parse_price
 from offerlens.functions.text import tidy
+from offerlens.workspace import persisted
 
 # How many of a response's items count, how long a title may be, and the name of an unnamed seller.
 ITEMS_PER_RESPONSE = 15
@@ -23,6 +25,8 @@ ITEM_MEMBERS = ("title", "source", "price", "rating", "reviews", "thumbnail", "p
 # What a response can turn out to be, from worst to best.
 RESPONSE_KINDS = ("no_body", "undecodable", "no_results", "usable")
 
+_REJECTION = ("response_id", "search_query", "fetched_at", "kind", "reason", "body")
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per response, however often it was delivered."""
@@ -90,19 +94,30 @@ def normalize_offers(items: DataFrame, search_url: str = SEARCH_URL) -> DataFram
     )
 
 
+def decoded_offers(decoded: DataFrame, search_url: str = SEARCH_URL, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
+    """The offers in decoded responses. The item limit comes first, so an unpriced item is not replaced."""
+    return normalize_offers(priced_items(response_items(decoded, limit)), search_url)
+
+
 def extract_offers(responses: DataFrame, search_url: str = SEARCH_URL, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
-    """The offers in responses. The item limit comes first, so an unpriced item is not replaced."""
-    return normalize_offers(priced_items(response_items(decode_responses(responses), limit)), search_url)
+    """The offers in raw responses."""
+    return decoded_offers(decode_responses(responses), search_url, limit)
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The responses without an item list: why, how often they were delivered, and their raw ``body``."""
-    return (
-        classify_responses(responses)
-        .where(F.col("kind") != "usable")
-        .groupBy("response_id", "search_query", "fetched_at", "kind", "reason", "body")
-        .agg(F.count("*").alias("deliveries"))
-    )
+    """The responses without an item list: why, their raw ``body``, and how often they were delivered."""
+    rejected = classify_responses(responses).where(F.col("kind") != "usable")
+    return rejected.groupBy(*_REJECTION).agg(F.count("*").alias("deliveries"))
+
+
+@contextmanager
+def offers_and_rejections(responses: DataFrame, search_url: str = SEARCH_URL) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The offers of each response once, and ``rejected_responses``, decoding each body once for both."""
+    values = [F.any_value(column).alias(column) for column in responses.columns if column != "response_id"]
+    decoded = decode_responses(responses.groupBy("response_id").agg(*values, F.count("*").alias("deliveries")))
+    is_rejected = F.col("kind") != "usable"
+    with persisted(decoded.withColumn("body", F.when(is_rejected, F.col("body")))) as cached:
+        yield decoded_offers(cached, search_url), cached.where(is_rejected).select(*_REJECTION, "deliveries")
 
 
 def item_fates(responses: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:

@@ -24,8 +24,9 @@ def ingest_responses(
 ) -> DataFrame:
     """Turn landed responses into a table of typed offers, and put the unusable ones in quarantine."""
     landed = read_table(spark, data_dir, "search_responses", responses)
-    write_table(ingest.rejected_responses(landed), quarantine, "quarantine")
-    return write_table(ingest.extract_offers(ingest.distinct_responses(landed), search_url), output, "offers")
+    with ingest.offers_and_rejections(landed, search_url) as (offers, rejected):
+        write_table(rejected, quarantine, "quarantine")
+        return write_table(offers, output, "offers")
 
 
 def rejected_responses(

@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,16 @@ SETTINGS = {
 def build_session(app_name: str = "offerlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those of the settings that the session's owner has left open."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

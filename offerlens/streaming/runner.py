@@ -4,12 +4,12 @@ A stream resumes from its ``checkpoint`` folder. With an ``interval`` such as ``
 polling; without one it ends when it has caught up.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offerlens.session import session_defaults
 from offerlens.workspace import is_single_machine
 
 BatchHandler = Callable[[DataFrame], object]
@@ -26,26 +26,14 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a query, which takes a copy of the session's settings."""
     defaults = dict(_STATE_SETTINGS)
     if is_single_machine(spark):
         # Every partition is a database that each batch commits, and 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with session_defaults(spark, defaults):
         return triggered.option("checkpointLocation", checkpoint).start()
 
 

@@ -9,6 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.session import session_defaults
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
@@ -56,7 +58,10 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several actions read them. Their lineage stays, so lost blocks are recomputed."""
+    # Without this setting, a cached result keeps all its shuffle partitions however small they are.
+    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -63,6 +63,13 @@ def test_ingest_reads_json_lines_and_quarantines_what_it_cannot_use(spark, tmp_p
     ]
 
 
+def test_ingest_quarantines_the_same_rows_as_the_rejection_job(spark, tmp_path, awkward_dir):
+    by_ingest, alone = str(tmp_path / "by_ingest"), str(tmp_path / "alone")
+    jobs.ingest_responses(spark, awkward_dir, quarantine=by_ingest)
+    jobs.rejected_responses(spark, awkward_dir, quarantine=alone)
+    assert_same_table(spark.read.parquet(by_ingest), spark.read.parquet(alone))
+
+
 def test_retention_may_cut_through_a_response():
     offers = frame("offers", [offer(response_id, pos) for response_id in range(4) for pos in range(15)])
     retained = rows_of(retain_latest(with_query_key(offers)), "response_id", "pos")
