@@ -76,9 +76,10 @@ def ingest_into(
 
 
 def latest_spelling(retained: DataFrame) -> DataFrame:
-    """Of each key's retained rows, those spelt like its newest: the spelling that owns the document."""
-    newest = F.first("search_query").over(Window.partitionBy("query_key").orderBy(_newest_first()))
-    return retained.withColumn("owns", F.col("search_query") == newest).where("owns").drop("owns")
+    """Of each key's retained rows, those spelt like its newest, with that row's time as ``last_arrival_at``."""
+    history = Window.partitionBy("query_key").orderBy(_newest_first())
+    newest = {"spelling": F.first("search_query").over(history), "last_arrival_at": F.first("fetched_at").over(history)}
+    return retained.withColumns(newest).where(F.col("search_query") == F.col("spelling")).drop("spelling")
 
 
 def preview_offers(offers: DataFrame, count: int = 2) -> DataFrame:

@@ -20,8 +20,6 @@ def compact_store(spark: SparkSession, data_dir: str, *, store: str) -> DataFram
 
 def export_store(spark: SparkSession, data_dir: str, *, store: str, output: str) -> DataFrame:
     """Write the store's current tables as a data folder, on which any report can run. Returns their sizes."""
-    if output.rstrip("/") == data_dir.rstrip("/"):
-        raise ValueError("The store is read on top of the data folder, so it can't be exported into it.")
     source = Store(spark, store, data_dir)
     tables = {"offers": source.history, "stored_documents": source.documents, "daily_prices": source.daily_prices}
     sizes = []
