@@ -1,4 +1,4 @@
-"""Read-only questions about locations on any file system that Spark can reach."""
+"""Single files and folders on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +29,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     listed = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
     joined = spark._jvm.scala.Predef.genericWrapArray(listed).mkString("\0")
     return [child.rpartition("/")[2] for child in joined.split("\0") if child]
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. An existing one is an error."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name. A name that is taken is an error."""
+    file_system, path = _resolve(spark, location)
+    _, new_path = _resolve(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"Can't rename {location} to {new_location}.")
