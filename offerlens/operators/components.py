@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.skew import attach
-from offerlens.workspace import stage
+from offerlens.workspace import discard, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pointers = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     pointers = stage(pointers.where(F.col("node") != F.col("root")).distinct(), "edges")
     while not _are_stars(pointers):
-        pointers = stage(_small_star(_large_star(pointers)), "edges")
+        previous, pointers = pointers, stage(_small_star(_large_star(pointers)), "edges")
+        discard(previous)
     return pointers
 
 

@@ -3,26 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder is missing."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     # The paths are joined in the JVM, because fetching thousands of them one by one takes seconds.
@@ -33,7 +34,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. An existing one is an error."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(content)
@@ -43,7 +44,7 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
 
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file another name. A name that is taken is an error."""
-    file_system, path = _resolve(spark, location)
-    _, new_path = _resolve(spark, new_location)
+    file_system, path = resolve(spark, location)
+    _, new_path = resolve(spark, new_location)
     if file_system.exists(new_path) or not file_system.rename(path, new_path):
         raise OSError(f"Can't rename {location} to {new_location}.")

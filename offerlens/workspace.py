@@ -6,14 +6,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.session import session_defaults
+from offerlens.sources import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -47,12 +50,27 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage, and later joins are planned from the table's real size.
+    This cuts the lineage, and later joins are planned from the table's real size. The table lasts until it is
+    discarded or the application ends.
     """
     spark = rows.sparkSession
     location = fresh_folder(spark, label)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    file_system, path = paths.resolve(spark, location)
+    file_system.deleteOnExit(path)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _staged_folders[table] = location
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned, once nothing will read them again. Any other table is an error."""
+    for table in tables:
+        if table not in _staged_folders:
+            raise ValueError("Only a staged table can be discarded, and only once.")
+        file_system, path = paths.resolve(table.sparkSession, _staged_folders.pop(table))
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
 
 
 @contextmanager
