@@ -26,6 +26,11 @@ def offer(response_id: int = 1, pos: int = 0, **values) -> dict:
     return {"response_id": response_id, "pos": pos, "fetched_at": at(response_id), **defaults, **values}
 
 
+def daily(day: int, price: float | None, **values) -> dict:
+    """A tracked price, so many days after the start."""
+    return {"product_name": "Phone", "platform": "Shop", "price_date": at(days=day).date(), "price": price, **values}
+
+
 def item(price: object = "₹100", **members) -> dict:
     return {"title": "Phone", "source": "Shop", "price": price, **members}
 

@@ -54,8 +54,9 @@ def test_forecasts_beat_the_last_price(spark, sample_dir):
     assert log_error(days.forecast_price, days.actual_price) <= 0.9 * log_error(days.last_price, days.actual_price)
 
 
-def test_drops_are_ranked_above_other_days(spark, sample_dir):
-    days = local(jobs.predict_price_drop(spark, sample_dir)).dropna()
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_drops_are_ranked_above_other_days(spark, request, folder):
+    days = local(jobs.predict_price_drop(spark, request.getfixturevalue(folder))).dropna()
     assert area_under_curve(days.drop_probability, days.dropped) >= 0.7
 
 
