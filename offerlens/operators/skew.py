@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.expressions import ColumnOrName, as_column
 from offerlens.functions.times import slot_number
+from offerlens.workspace import stage
 
 _TIME_BLOCK_SECONDS = 600
 _PRICE_BLOCK_WIDTH = 0.005
@@ -70,6 +71,24 @@ def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName], run_length: int =
     return ordered.withColumn("_copy", F.explode(copies)).select(rows.columns)
 
 
+def number_in_order(rows: DataFrame, keys: Sequence[str], number: str, run: Column | None = None) -> DataFrame:
+    """Number each key's rows from 0 as they lie in their partitions, which a sort or a file has put in order.
+
+    ``run`` tells the order of stretches of neighbouring rows, by default the partitions. Only one row per key
+    and run is brought together.
+    """
+    run = F.spark_partition_id() if run is None else run
+    marked = stage(rows.select("*", run.alias("_run"), F.monotonically_increasing_id().alias("_row")), "numbered")
+    earlier_runs = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        marked.groupBy(*keys, "_run")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .select(*keys, "_run", (F.zeroifnull(F.sum("_rows").over(earlier_runs)) - F.col("_first")).alias("_shift"))
+    )
+    place = F.col("_row") + F.col("_shift")
+    return attach(marked, shifts, [*keys, "_run"]).select(*rows.columns, place.alias(number))
+
+
 def with_descending_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a higher ``value``.
 

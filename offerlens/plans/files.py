@@ -28,7 +28,7 @@ def rebuild_master_csv(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Rebuild the master CSV from per-search history files, skipping the broken ones."""
-    offers = _history_offers(spark, data_dir, folder)
+    offers = stage(_history_offers(spark, data_dir, folder), "filed-offers")
     master_csv.write_master_csv(offers, output or fresh_folder(spark, "master-csv"))
     return offers
 
@@ -61,7 +61,7 @@ def analyze_master_csv(
     also recovers the offers whose titles hold line breaks.
     """
     if csv and multiline:
-        records = master_csv.read_master_csv(spark, csv).withColumn("line_id", F.monotonically_increasing_id())
+        records = master_csv.with_line_ids(master_csv.read_master_csv(spark, csv))
     else:
         typed = master_csv.with_typed_times(master_csv.csv_records(_csv_lines(spark, data_dir, csv)))
         records = typed.drop("offer_date", "timestamp_text").withColumnRenamed("date_text", "offer_date")
@@ -97,7 +97,7 @@ def union_offer_sources(
 def export_price_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten the delivered daily series, add catalog data, and export them to ``json`` and ``csv`` folders."""
     series, products = read_table(spark, data_dir, "price_series"), read_table(spark, data_dir, "product_catalog")
-    entries = catalog.flatten_price_series(series, products)
+    entries = stage(catalog.flatten_price_series(series, products), "price-entries")
     exported = entries.select(schemas.column_names(schemas.DAILY_PRICES)).withColumnRenamed("price_date", "date")
     output = output or fresh_folder(spark, "price-history")
     export_writer(exported, f"{output}/json", "json").save(ignoreNullFields=False)

@@ -8,6 +8,7 @@ from offerlens.operators import catalog, series
 from offerlens.operators.series import DAY
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table
+from offerlens.workspace import stage
 
 DEFAULT_AS_OF = dt.date(2024, 4, 1)
 
@@ -17,7 +18,8 @@ def merge_price_series(
 ) -> DataFrame:
     """Apply newly delivered series to the store's daily prices, and tell what changed on each day."""
     table = Store(spark, store, data_dir).daily_prices
-    merged = series.merge_price_series(table.read(), read_table(spark, data_dir, "price_series", deliveries))
+    delivered = read_table(spark, data_dir, "price_series", deliveries)
+    merged = stage(series.merge_price_series(table.read(), delivered), "merged-prices")
     table.replace(merged)
     return merged.select(*DAY, "price", "old_price", "series_id", "change_type")
 

@@ -1,11 +1,16 @@
 """The older offer store: a folder with one JSON array of offers per search, named ``<key>.json``."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.json_text import decode_json
 from offerlens.functions.numbers import decimal_number, truncated_number
 from offerlens.functions.times import ISO_MICROSECONDS
+from offerlens.sources import paths
 from offerlens.sources.master_csv import FIELDS, TEXT_TIME_NAMES, TYPED_TIME_NAMES
 
 _SUFFIX = ".json"
@@ -15,12 +20,31 @@ _FILE_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in FIELDS)
 def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``file_text`` of each history file in a folder.
 
-    Spark takes files whose name starts with a dot or an underscore for hidden and doesn't list them.
+    File names are typed searches, so some are names that Spark's readers hide or can't open: those that start
+    with a dot or an underscore or hold a colon. The executors read these through Arrow's file systems.
     """
-    files = spark.read.schema("file_text STRING").text(folder, wholetext=True, pathGlobFilter=f"*{_SUFFIX}")
+    files = spark.read.schema("file_text STRING").text(folder, wholetext=True, pathGlobFilter=f"[!._]*{_SUFFIX}")
     # File names come percent-encoded, but a plus sign in them stands for itself.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return files.select(F.url_decode(encoded_name).alias("file_name"), "file_text")
+    openable = files.where(~encoded_name.contains(":"))
+    ordinary = openable.select(F.url_decode(encoded_name).alias("file_name"), "file_text")
+    names = (name for name in paths.children(spark, folder) if name.endswith(_SUFFIX))
+    awkward = [name for name in names if name.startswith((".", "_")) or ":" in name]
+    return ordinary.unionByName(_read_named_files(spark, folder, awkward)) if awkward else ordinary
+
+
+def _read_named_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    file_system, path = paths.resolve(spark, folder)
+    folder_uri = file_system.resolvePath(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    yield pa.record_batch({"file_name": [name], "file_text": [file.read().decode(errors="replace")]})
+
+    return spark.createDataFrame(pa.table({"file_name": names})).mapInArrow(read, "file_name STRING, file_text STRING")
 
 
 def parse_history_files(files: DataFrame) -> DataFrame:

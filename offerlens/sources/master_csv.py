@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.expressions import computed_once
 from offerlens.functions.numbers import decimal_number, integer
 from offerlens.functions.times import ISO_MICROSECONDS, iso_date
+from offerlens.operators.skew import number_in_order
 from offerlens.schemas import column_names
 from offerlens.sources.tables import export_writer
 
@@ -60,10 +61,15 @@ def read_master_csv(spark: SparkSession, location: str) -> DataFrame:
     return records.withColumnsRenamed(TYPED_TIME_NAMES)
 
 
+def with_line_ids(rows: DataFrame) -> DataFrame:
+    """Number rows that come straight from files as ``line_id``, from 0 and file after file in name order."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return number_in_order(rows, [], "line_id", split).select("line_id", *rows.columns)
+
+
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``line_id`` and ``csv_line`` of each physical line of CSV files. The ids are unique but have gaps."""
-    lines = spark.read.schema("csv_line STRING").text(location)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "csv_line")
+    """``line_id`` and ``csv_line`` of each physical line of CSV files."""
+    return with_line_ids(spark.read.schema("csv_line STRING").text(location))
 
 
 def _unquoted(field: Column) -> Column:
