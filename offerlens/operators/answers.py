@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.documents import decode_documents, document_summaries
+from offerlens.operators.documents import decode_documents, document_summaries, first_pages, flatten_documents
 from offerlens.operators.history import with_query_key
 from offerlens.operators.requests import demand
 from offerlens.operators.skew import attach, first_per_key
@@ -19,6 +19,11 @@ def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:
     return found.select("request_id", "query_key", status.alias("status"), *served)
 
 
+def requested_results(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every stored result of each ``query_key`` in ``wanted``, with that key's number of ``requests``."""
+    return flatten_documents(attach(documents, wanted, ["query_key"]), "requests")
+
+
 def answer_totals(deals: DataFrame) -> DataFrame:
     """Per search, its number of deals as ``total_listings`` and its ``best_price``."""
     return deals.groupBy("search_query").agg(F.count("*").alias("total_listings"), F.min("price").alias("best_price"))
@@ -56,7 +61,7 @@ def last_requested_answers(requests: DataFrame, deals: DataFrame) -> DataFrame:
 
 def keys_to_refresh(requests: DataFrame, documents: DataFrame, offers: DataFrame) -> DataFrame:
     """The requested keys whose document is ``missing``, ``unreadable`` or ``stale``, with their demand."""
-    stored = decode_documents(documents, members=()).select("query_key", "saved_at", "is_object")
+    stored = decode_documents(first_pages(documents), members=()).select("query_key", "saved_at", "is_object")
     newest = (
         with_query_key(offers.groupBy("search_query").agg(F.max("fetched_at").alias("fetched_at")))
         .groupBy("query_key")

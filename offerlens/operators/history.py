@@ -7,7 +7,7 @@ from offerlens.functions.links import SEARCH_URL
 from offerlens.functions.numbers import is_finite
 from offerlens.functions.prices import usable_price
 from offerlens.functions.text import query_key
-from offerlens.operators.ingest import distinct_responses, extract_offers
+from offerlens.operators.ingest import extract_offers
 from offerlens.operators.skew import attach, first_per_key
 from offerlens.workspace import stage
 
@@ -51,9 +51,13 @@ def with_evicted_count(retained: DataFrame, offers: DataFrame, limit: int = RETA
 
 
 def unseen_offers(history: DataFrame, responses: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
-    """The offers of each response once, leaving out the responses that the history already holds."""
-    unseen = distinct_responses(responses).join(history.select("response_id").distinct(), "response_id", "left_anti")
-    return extract_offers(unseen, search_url)
+    """The offers of each response once, with their ``query_key``, unless the history already holds the response.
+
+    The responses are decoded now and only once. The history's ids are narrowed to theirs before any aggregate.
+    """
+    landed = stage(with_query_key(extract_offers(responses, search_url)), "landed-offers")
+    held = attach(history.select("response_id"), landed.select("response_id").distinct(), ["response_id"], "left_semi")
+    return landed.join(held.distinct(), "response_id", "left_anti")
 
 
 def refresh_histories(history: DataFrame, new_offers: DataFrame, limit: int | None = RETAINED_OFFERS) -> DataFrame:
@@ -70,9 +74,8 @@ def refresh_histories(history: DataFrame, new_offers: DataFrame, limit: int | No
 def ingest_into(
     history: DataFrame, responses: DataFrame, limit: int | None = RETAINED_OFFERS, search_url: str = SEARCH_URL
 ) -> DataFrame:
-    """``refresh_histories`` with the unseen offers of landed responses, which are decoded only once."""
-    new_offers = stage(with_query_key(unseen_offers(history, responses, search_url)), "new-offers")
-    return refresh_histories(history, new_offers, limit)
+    """``refresh_histories`` with the unseen offers of landed responses."""
+    return refresh_histories(history, unseen_offers(history, responses, search_url), limit)
 
 
 def latest_spelling(retained: DataFrame) -> DataFrame:

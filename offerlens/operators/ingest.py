@@ -1,7 +1,6 @@
 """From landed shopping-search responses to typed offers."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from offerlens.functions.links import SEARCH_URL, fallback_link, resolve_link
 from offerlens.functions.numbers import decimal_number, truncated_number
 from offerlens.functions.prices import parse_price
 from offerlens.functions.text import tidy
-from offerlens.workspace import persisted
 
 # How many of a response's items count, how long a title may be, and the name of an unnamed seller.
 ITEMS_PER_RESPONSE = 15
@@ -25,12 +23,8 @@ ITEM_MEMBERS = ("title", "source", "price", "rating", "reviews", "thumbnail", "p
 # What a response can turn out to be, from worst to best.
 RESPONSE_KINDS = ("no_body", "undecodable", "no_results", "usable")
 
-_REJECTION = ("response_id", "search_query", "fetched_at", "kind", "reason", "body")
-
-
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, however often it was delivered."""
-    return responses.dropDuplicates(["response_id"])
+# What is kept of a response that isn't usable.
+REJECTION = ("response_id", "search_query", "fetched_at", "kind", "reason", "body")
 
 
 def decode_responses(responses: DataFrame, members: Sequence[str] = ITEM_MEMBERS) -> DataFrame:
@@ -60,6 +54,18 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return decode_responses(responses, members=()).drop("items")
 
 
+def essentials(responses: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
+    """Decoded responses cut down for a shuffle: the first ``limit`` items, and a ``body`` only if it isn't usable."""
+    body = F.when(F.col("kind") != "usable", F.col("body"))
+    decoded = decode_responses(responses).withColumns({"body": body, "items": F.slice("items", 1, limit)})
+    return decoded.select(*REJECTION, "items")
+
+
+def distinct_responses(responses: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
+    """The ``essentials`` of each response once, with its number of ``deliveries``, which are all alike."""
+    return essentials(responses, limit).groupBy(*REJECTION, "items").agg(F.count("*").alias("deliveries"))
+
+
 def response_items(decoded: DataFrame, limit: int | None = ITEMS_PER_RESPONSE) -> DataFrame:
     """One row for each of a decoded response's first ``limit`` items, or all: its ``pos`` and its members."""
     items = F.col("items") if limit is None else F.slice("items", 1, limit)
@@ -75,8 +81,8 @@ def priced_items(items: DataFrame) -> DataFrame:
     return items.withColumn("price", computed_once(parse_price("price"))).where(F.col("price").isNotNull())
 
 
-def normalize_offers(items: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
-    """Offers from priced items, with a default for everything that a provider may leave out."""
+def normalize_offers(items: DataFrame, search_url: str = SEARCH_URL, carried: Sequence[str] = ()) -> DataFrame:
+    """Offers from priced items, with a default for all that a provider may leave out, and the ``carried`` columns."""
     title = F.coalesce("title", "search_query")
     return items.select(
         "response_id",
@@ -91,6 +97,7 @@ def normalize_offers(items: DataFrame, search_url: str = SEARCH_URL) -> DataFram
         resolve_link("product_link", "link", fallback_link(title, "source", search_url)).alias("link"),
         F.to_date("fetched_at").alias("offer_date"),
         "fetched_at",
+        *carried,
     )
 
 
@@ -100,29 +107,33 @@ def decoded_offers(decoded: DataFrame, search_url: str = SEARCH_URL, limit: int
 
 
 def extract_offers(responses: DataFrame, search_url: str = SEARCH_URL, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
-    """The offers in raw responses."""
-    return decoded_offers(decode_responses(responses), search_url, limit)
+    """The offers in raw responses, once however often a response was delivered."""
+    return decoded_offers(distinct_responses(responses, limit), search_url, limit)
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses without an item list: why, their raw ``body``, and how often they were delivered."""
     rejected = classify_responses(responses).where(F.col("kind") != "usable")
-    return rejected.groupBy(*_REJECTION).agg(F.count("*").alias("deliveries"))
-
-
-@contextmanager
-def offers_and_rejections(responses: DataFrame, search_url: str = SEARCH_URL) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The offers of each response once, and ``rejected_responses``, decoding each body once for both."""
-    values = [F.any_value(column).alias(column) for column in responses.columns if column != "response_id"]
-    decoded = decode_responses(responses.groupBy("response_id").agg(*values, F.count("*").alias("deliveries")))
-    is_rejected = F.col("kind") != "usable"
-    with persisted(decoded.withColumn("body", F.when(is_rejected, F.col("body")))) as cached:
-        yield decoded_offers(cached, search_url), cached.where(is_rejected).select(*_REJECTION, "deliveries")
+    return rejected.groupBy(*REJECTION).agg(F.count("*").alias("deliveries"))
+
+
+def offers_and_rejections(decoded: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
+    """One table from ``essentials``: offers with the ``kind`` usable, and the other responses with reason and body."""
+    is_usable = F.col("kind") == "usable"
+    items = (
+        decoded.withColumn("search_query", F.when(is_usable, tidy("search_query")).otherwise(F.col("search_query")))
+        .select(*REJECTION, F.posexplode_outer("items").alias("pos", "item"))
+        .select(*REJECTION, "pos", "item.*")
+        .withColumn("price", computed_once(parse_price("price")))
+        .where(F.col("price").isNotNull() | ~is_usable)
+    )
+    rows = normalize_offers(items, search_url, ["kind", "reason", "body"])
+    return rows.withColumns({name: F.when(is_usable, F.col(name)) for name in rows.columns if name not in REJECTION})
 
 
 def item_fates(responses: DataFrame, limit: int = ITEMS_PER_RESPONSE) -> DataFrame:
     """Every item of every response once, and its ``fate``: it became an ``offer``, was ``unpriced`` or ``cut``."""
-    decoded = decode_responses(distinct_responses(responses), members=["title", "source", "price"])
+    decoded = decode_responses(responses, members=["title", "source", "price"]).drop("body").distinct()
     fate = F.when(F.col("pos") >= limit, "cut").when(F.col("price").isNull(), "unpriced").otherwise("offer")
     return (
         response_items(decoded, limit=None)

@@ -44,6 +44,13 @@ def demand(requests: DataFrame) -> DataFrame:
     return counts.where(is_searchable("query_key"))
 
 
+def answerable_keys(requests: DataFrame) -> DataFrame:
+    """The number of ``requests`` for each ``query_key`` that the service answers: valid searches and all lookups."""
+    is_served = (F.col("route") == CACHED_ROUTE) | ((F.col("route") == SEARCH_ROUTE) & F.col("is_valid"))
+    served = distinct_requests(requests.where(F.col("q").isNotNull())).where(is_served)
+    return served.groupBy("query_key").agg(F.count("*").alias("requests"))
+
+
 def trending_searches(requests: DataFrame, as_of: dt.date, count: int = 100) -> DataFrame:
     """The ``count`` keys whose requests grew most between the two weeks before ``as_of``."""
     days_ago = F.datediff(F.lit(as_of), F.to_date("requested_at"))

@@ -75,6 +75,15 @@ SELECT query_key, result_pos, stored_query, trunc(total)::BIGINT AS total_listin
 FROM stored_results WHERE json_type(result) = 'OBJECT'
 """
 
+REQUESTED_RESULTS = f"""
+WITH {REQUESTS},
+wanted AS (
+    SELECT query_key, count(*) AS requests FROM requests
+    WHERE route = 'cached' OR route = 'search' AND length(query_key) >= 2 GROUP BY ALL)
+SELECT query_key, result_pos, wanted.requests, results.* EXCLUDE (query_key, result_pos)
+FROM ({SCAN_RESULTS}) results JOIN wanted USING (query_key)
+"""
+
 AUDIT_RESULT_DOCUMENTS = f"""
 WITH {STORED},
 members AS (

@@ -10,7 +10,7 @@ from offerlens.operators.skew import attach
 from offerlens.sources.master_csv import replace_master_csv
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table, write_table
-from offerlens.workspace import stage
+from offerlens.workspace import discard, stage
 
 
 def ingest_responses(
@@ -24,9 +24,11 @@ def ingest_responses(
 ) -> DataFrame:
     """Turn landed responses into a table of typed offers, and put the unusable ones in quarantine."""
     landed = read_table(spark, data_dir, "search_responses", responses)
-    with ingest.offers_and_rejections(landed, search_url) as (offers, rejected):
-        write_table(rejected, quarantine, "quarantine")
-        return write_table(offers, output, "offers")
+    decoded = stage(ingest.distinct_responses(landed), "decoded-responses")
+    write_table(decoded.where(F.col("kind") != "usable").drop("items"), quarantine, "quarantine")
+    offers = write_table(ingest.decoded_offers(decoded, search_url), output, "offers")
+    discard(decoded)
+    return offers
 
 
 def rejected_responses(

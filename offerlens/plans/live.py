@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens import schemas
 from offerlens.functions.links import SEARCH_URL
 from offerlens.operators import documents, history, ingest, listings
 from offerlens.operators.history import RETAINED_OFFERS
@@ -37,9 +36,10 @@ def refresh_stream(
 ) -> DataFrame:
     """Keep histories and documents current as responses land, rescoring only the searches they touch.
 
-    The stream knows only what the store itself holds, not the data folder's offers and documents.
+    A given ``store`` continues the data folder's offers and documents, as it does for the batch jobs. Run
+    ``compact_store`` first, or every batch scans them. Without one, the stream fills an empty scratch store.
     """
-    target = Store(spark, store)
+    target = Store(spark, store, data_dir if store else None)
     responses = stream_table(spark, data_dir, "search_responses", source)
     refresh = partial(response_streams.refresh_batch, target, limit=limit, search_url=search_url)
     wait_for(start_updating(responses, refresh, _checkpoint(target, checkpoint, "refresh"), interval))
@@ -59,19 +59,15 @@ def stream_ingest_offers(
     interval: str | None = None,
     search_url: str = SEARCH_URL,
 ) -> DataFrame:
-    """Append each landing response once to the store's ``offer_log``, or to its ``rejection_log``.
+    """Append each landing response once to the store's ``intake_log``: its offers, or why it is unusable.
 
-    Returns the offer log summed up per day and seller.
+    The log has a folder for each ``kind`` of response. Returns its offers summed up per day and seller.
     """
     target = Store(spark, store)
-    responses = stream_table(spark, data_dir, "search_responses", source)
-    logs = {
-        "offer_log": response_streams.first_offers(responses, search_url),
-        "rejection_log": response_streams.first_rejections(responses),
-    }
-    checkpoint = _checkpoint(target, checkpoint, "ingest")
-    wait_for(*(start_appending(logs[name], target.location(name), f"{checkpoint}/{name}", interval) for name in logs))
-    return ingest.daily_intake(spark.read.schema(schemas.OFFERS).parquet(target.location("offer_log")))
+    rows = response_streams.intake(stream_table(spark, data_dir, "search_responses", source), search_url)
+    log = target.location("intake_log")
+    wait_for(start_appending(rows, log, "kind", _checkpoint(target, checkpoint, "intake"), interval))
+    return ingest.daily_intake(spark.read.schema(rows.schema).parquet(log).where("kind = 'usable'"))
 
 
 def stream_fetch_health(

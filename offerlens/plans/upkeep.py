@@ -10,10 +10,11 @@ from offerlens.sources.tables import table_location, write_table
 def compact_store(spark: SparkSession, data_dir: str, *, store: str) -> DataFrame:
     """Fold the data folder's tables and all changes into new snapshots, so that the store stands alone.
 
-    Nothing is removed. Returns the folders that are no longer read.
+    The snapshots are sorted by key, so a stream or lookup then opens only the files of its keys. Run it between
+    batches, for example daily. Nothing is removed. Returns the folders that are no longer read.
     """
     target = Store(spark, store, data_dir)
-    for table in (target.history, target.documents, target.long_answers, target.daily_prices):
+    for table in (target.history, target.documents, target.daily_prices):
         table.compact()
     return spark.createDataFrame([(folder,) for folder in target.superseded_folders()], "superseded_folder STRING")
 

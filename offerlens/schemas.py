@@ -8,7 +8,8 @@ OFFERS = """
 
 HISTORY = f"query_key STRING, {OFFERS}"
 
-DOCUMENTS = "query_key STRING, saved_at TIMESTAMP_NTZ, doc_json STRING"
+# A long document has several pages, and ``first_pos`` counts the results before one. Null or absent, it is 0.
+DOCUMENTS = "query_key STRING, saved_at TIMESTAMP_NTZ, doc_json STRING, first_pos BIGINT"
 
 RESULTS = """
     product_name STRING, search_query STRING, platform STRING, price DOUBLE, avg_price DOUBLE,
@@ -16,8 +17,6 @@ RESULTS = """
     rating DOUBLE, reviews BIGINT, thumbnail STRING, link STRING, offer_date STRING
 """
 
-LONG_ANSWERS = f"query_key STRING, query STRING, total_listings BIGINT, {RESULTS}"
-
 DAILY_PRICES = """
     product_name STRING, category STRING, platform STRING, price_date DATE, price DOUBLE,
     base_price BIGINT, in_stock BOOLEAN

@@ -1,4 +1,4 @@
-"""Upserts on plain files.
+"""Upserts on plain Parquet files.
 
 Every write adds one of the table's ``versions`` and touches nothing that is already there. So a stopped
 job leaves the previous state readable, and a job may read the table that it is about to change. One job
@@ -11,80 +11,98 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.times import ISO_MICROSECONDS
+from offerlens.functions.expressions import count_leading
 from offerlens.operators.skew import attach
 from offerlens.schemas import column_names
 from offerlens.sources.tables import empty_table
-from offerlens.sources.versions import CHANGES, SNAPSHOTS, Versions
+from offerlens.sources.versions import CHANGES, RANGES, SNAPSHOTS, Versions
 
 _MAX_FILTER_KEYS = 200
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "timestampNTZFormat": ISO_MICROSECONDS,
-    "ignoreNullFields": "false",
-}
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows are replaced key by key; a key may have any number of rows.
 
-    ``initial`` is what the table holds before its first snapshot. After ``max_changes`` upserts the
-    changes are folded into a new snapshot, which keeps reads short.
+    ``initial`` is what the table holds before its first snapshot. After ``max_changes`` upserts the changes are
+    merged with each other, which keeps reads short and costs only what has changed. The snapshot is rewritten
+    by ``compact`` alone.
     """
 
     spark: SparkSession
     location: str
     schema: str
     keys: Sequence[str]
-    file_format: str = "parquet"
     initial: DataFrame | None = None
     max_changes: int = 24
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys_of``. Later writes don't affect them."""
+        """The current rows, or only those whose key occurs in ``keys_of``. Later writes don't affect them.
+
+        Of a compacted snapshot and of merged changes, only the files that can hold these keys are opened.
+        """
         snapshot, versions = self._versions.current()
         if not (snapshot or versions) and self.initial is None:
             return empty_table(self.spark, self.schema)
         narrow = self._narrowing(keys_of)
-        rows = narrow(self._base(snapshot))
+        rows = narrow(self._base(snapshot, keys_of))
         if not versions:
             return rows
-        changes = narrow(self._load(CHANGES, versions))
-        newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
-        if len(versions) > 1:
-            changes = attach(changes, newest, [*self.keys, "version"], "left_semi")
-        return attach(rows, newest, self.keys, "left_anti").unionByName(changes.drop("version"))
+        changes = narrow(self._load(CHANGES, versions, keys_of))
+        unchanged = attach(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes) if len(versions) > 1 else changes.drop("version"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of their keys, leave other keys alone, and return the rows as written."""
-        if len(self._versions.current()[1]) >= self.max_changes:
-            self.compact()
-        return self._commit(CHANGES, rows)
+        _, versions = self._versions.current()
+        if len(versions) >= self.max_changes:
+            self._commit_sorted(CHANGES, self._newest(self._load(CHANGES, versions)))
+        return self._commit(CHANGES, self._versions.unused(), rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._commit(SNAPSHOTS, rows)
+        return self._commit(SNAPSHOTS, self._versions.unused(), rows)
 
     def compact(self) -> None:
-        """Fold the initial rows and all changes into a snapshot whose files are each sorted by key."""
-        self.replace(self.read().sortWithinPartitions(*self.keys))
+        """Fold the initial rows and all changes into a snapshot in which each file holds a range of keys."""
+        self._commit_sorted(SNAPSHOTS, self.read())
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.location)
 
-    def _base(self, snapshot: int) -> DataFrame:
+    def _base(self, snapshot: int, keys_of: DataFrame | None) -> DataFrame:
         if snapshot:
-            return self._load(SNAPSHOTS, [snapshot]).drop("version")
+            return self._load(SNAPSHOTS, [snapshot], keys_of).drop("version")
         if self.initial is None:
             return empty_table(self.spark, self.schema)
         return self.initial.select(column_names(self.schema))
 
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, version INT")
-        folders = [self._versions.folder(kind, version) for version in versions]
-        return reader.load(folders, basePath=f"{self.location}/{kind}", mode="FAILFAST")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        return attach(changes, newest, [*self.keys, "version"], "left_semi").drop("version")
+
+    def _load(self, kind: str, versions: list[int], keys_of: DataFrame | None = None) -> DataFrame:
+        """The rows of these versions, of which only the last and oldest can be a compaction."""
+        schema = f"{self.schema}, version INT"
+        locations = [self._versions.folder(kind, version) for version in versions]
+        if keys_of is not None and self._versions.is_compaction(versions[-1]):
+            locations[-1:] = [f"{locations[-1]}/{name}" for name in self._files_holding(keys_of, versions[-1])]
+        if not locations:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.location}/{kind}").parquet(*locations)
+
+    def _files_holding(self, keys_of: DataFrame, version: int) -> list[str]:
+        """The files of a compaction whose range holds one of the keys. Tasks hold one short row per file for this."""
+        listed = self.spark.read.parquet(self._versions.folder(RANGES, version))
+        ranges = listed.agg(F.sort_array(F.collect_list(F.struct("first", "last", "file")))).scalar()
+        key = F.struct(self.keys[0])
+        before = count_leading(F.col("ranges"), lambda file: file["last"] < key)
+        begun = count_leading(F.col("ranges"), lambda file: file["first"] <= key)
+        wanted = keys_of.select(self.keys[0]).distinct().withColumn("ranges", ranges)
+        files = wanted.select(F.explode(F.slice("ranges", before + 1, begun - before)["file"]))
+        return [name for (name,) in files.distinct().collect()]
 
     def _narrowing(self, keys_of: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """A step that keeps the wanted keys. A few keys become a filter, by which the scan can skip data."""
@@ -96,8 +114,16 @@ class KeyedTable:
             return lambda rows: rows.where(F.col(self.keys[0]).isin(values))
         return lambda rows: attach(rows, wanted, self.keys, "left_semi")
 
-    def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
+    def _commit(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
+        folder = self._versions.folder(kind, version)
+        rows.select(column_names(self.schema)).write.options(**_MARK_COMPLETE).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _commit_sorted(self, kind: str, rows: DataFrame) -> None:
         version = self._versions.unused()
-        writer = rows.select(column_names(self.schema)).write.format(self.file_format)
-        writer.options(**_WRITE_OPTIONS).save(self._versions.folder(kind, version))
-        return self._load(kind, [version]).drop("version")
+        # The hash lets a very large key run over several tasks and files.
+        written = self._commit(kind, version, rows.orderBy(*self.keys, F.xxhash64(*rows.columns)))
+        key = F.struct(self.keys[0])
+        files = written.groupBy(F.col("_metadata.file_name").alias("file"))
+        ranges = files.agg(F.min(key).alias("first"), F.max(key).alias("last"))
+        ranges.write.options(**_MARK_COMPLETE).parquet(self._versions.folder(RANGES, version))

@@ -36,14 +36,9 @@ class Store:
 
     @cached_property
     def documents(self) -> KeyedTable:
-        """The result document of each query key, as JSON lines."""
+        """The pages of each query key's JSON document. Keys and times can be read without the text."""
         initial = self._initial("stored_documents")
-        return KeyedTable(self.spark, self.location("documents"), schemas.DOCUMENTS, ["query_key"], "json", initial)
-
-    @cached_property
-    def long_answers(self) -> KeyedTable:
-        """Every result, as one JSON line each, of the keys that have more than fit into a document."""
-        return KeyedTable(self.spark, self.location("long_answers"), schemas.LONG_ANSWERS, ["query_key"], "json")
+        return KeyedTable(self.spark, self.location("documents"), schemas.DOCUMENTS, ["query_key"], initial=initial)
 
     @cached_property
     def daily_prices(self) -> KeyedTable:

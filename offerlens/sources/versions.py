@@ -2,6 +2,7 @@
 
     <location>/snapshots/version=3/   the whole table
     <location>/changes/version=4/     all rows of the keys that changed
+    <location>/ranges/version=3/      the first and last key of each file, if that version is a compaction
 
 A folder counts once Spark has marked it complete, so a stopped write is never seen.
 """
@@ -14,6 +15,7 @@ from offerlens.sources import paths
 
 SNAPSHOTS = "snapshots"
 CHANGES = "changes"
+RANGES = "ranges"
 
 _PREFIX = "version="
 
@@ -26,24 +28,30 @@ class Versions:
     location: str
 
     def folder(self, kind: str, version: int) -> str:
-        """Where that snapshot or change lies."""
+        """Where that snapshot or change, or its ranges, lie."""
         return f"{self.location}/{kind}/{_PREFIX}{version}"
 
     def current(self) -> tuple[int, list[int]]:
-        """The latest complete snapshot, 0 if there is none, and the complete changes since."""
+        """The latest complete snapshot, 0 if there is none, and the complete changes to read with it, newest first."""
         snapshot = next((version for version in self._begun(SNAPSHOTS) if self._is_complete(SNAPSHOTS, version)), 0)
-        later = [version for version in self._begun(CHANGES) if version > snapshot]
+        oldest = max(snapshot + 1, next(filter(self.is_compaction, self._begun(RANGES)), 0))
+        later = [version for version in self._begun(CHANGES) if version >= oldest]
         return snapshot, [version for version in later if self._is_complete(CHANGES, version)]
 
+    def is_compaction(self, version: int) -> bool:
+        """Whether the version is sorted by key across its files and includes all changes before it."""
+        return self._is_complete(RANGES, version)
+
     def unused(self) -> int:
         """The number for the next write, which no write has had, finished or not."""
         return 1 + max([0, *self._begun(SNAPSHOTS), *self._begun(CHANGES)])
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the latest snapshot, which may be removed once their readers are done."""
-        snapshot, _ = self.current()
-        begun = [(kind, version) for kind in (SNAPSHOTS, CHANGES) for version in self._begun(kind)]
-        return [self.folder(kind, version) for kind, version in begun if version < snapshot]
+        """The folders that a later version includes, which may be removed once their readers are done."""
+        snapshot, changes = self.current()
+        oldest = min(changes, default=snapshot)
+        begun = [(kind, version) for kind in (SNAPSHOTS, CHANGES, RANGES) for version in self._begun(kind)]
+        return [self.folder(kind, version) for kind, version in begun if snapshot != version < oldest]
 
     def _begun(self, kind: str) -> list[int]:
         """Newest first."""

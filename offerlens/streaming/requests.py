@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.times import hour_start, microseconds_between, seconds, slot_number
+from offerlens.operators.documents import first_pages
 from offerlens.operators.ingest import classify_responses
 from offerlens.operators.requests import (
     CACHED_ROUTE,
@@ -16,6 +17,7 @@ from offerlens.operators.skew import attach
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.streaming.deliveries import first_deliveries
+from offerlens.workspace import persisted
 
 BURST_GAP_MINUTES = 30
 
@@ -147,8 +149,9 @@ def hourly_lookups(requests: DataFrame) -> DataFrame:
 
 def record_lookups(store: Store, lookups: DataFrame) -> None:
     """Check a batch of ``hourly_lookups`` against the documents. Counting first keeps a hot key out of the join."""
-    saved = store.documents.read().select("query_key", "saved_at")
-    lookup_table(store).upsert(attach(lookups, saved, ["query_key"], "left"))
+    with persisted(lookups):
+        saved = first_pages(store.documents.read(keys_of=lookups)).select("query_key", "saved_at")
+        lookup_table(store).upsert(attach(lookups, saved, ["query_key"], "left"))
 
 
 def hit_rates(lookups: DataFrame) -> DataFrame:

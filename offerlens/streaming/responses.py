@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from offerlens.functions.times import hour_start
 from offerlens.operators.documents import build_documents, current_answers, empty_documents, merge_documents
 from offerlens.operators.history import retain_latest, with_query_key
-from offerlens.operators.ingest import RESPONSE_KINDS, classify_responses, distinct_responses, extract_offers
+from offerlens.operators.ingest import (
+    RESPONSE_KINDS,
+    classify_responses,
+    essentials,
+    extract_offers,
+    offers_and_rejections,
+)
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.streaming.deliveries import first_deliveries
@@ -25,7 +31,7 @@ def refresh_batch(store: Store, responses: DataFrame, limit: int, search_url: st
     evicted before and is evicted again. A key without deals gets an empty document, so that the store
     doesn't depend on where batches begin and end.
     """
-    with persisted(with_query_key(extract_offers(distinct_responses(responses), search_url))) as offers:
+    with persisted(with_query_key(extract_offers(responses, search_url))) as offers:
         if offers.isEmpty():
             return
         with persisted(store.history.read(keys_of=offers)) as stored:
@@ -35,14 +41,9 @@ def refresh_batch(store: Store, responses: DataFrame, limit: int, search_url: st
     store.documents.upsert(merge_documents(empty_documents(retained), build_documents(current_answers(retained))))
 
 
-def first_offers(responses: DataFrame, search_url: str) -> DataFrame:
-    """The offers of each response once."""
-    return extract_offers(first_deliveries(responses, "response_id"), search_url)
-
-
-def first_rejections(responses: DataFrame) -> DataFrame:
-    """Each response without an item list once, with its ``kind`` and ``reason``."""
-    return first_deliveries(classify_responses(responses).where(F.col("kind") != "usable"), "response_id")
+def intake(responses: DataFrame, search_url: str) -> DataFrame:
+    """The ``offers_and_rejections`` of each response once. Bodies are decoded before copies are dropped."""
+    return offers_and_rejections(first_deliveries(essentials(responses), "response_id"), search_url)
 
 
 def health_table(store: Store) -> KeyedTable:

@@ -45,17 +45,18 @@ def start_updating(
     return _start(rows.sparkSession, writer, checkpoint, interval)
 
 
-def start_appending(rows: DataFrame, location: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append each row exactly once to the Parquet table at ``location``."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", location), checkpoint, interval)
+def start_appending(
+    rows: DataFrame, location: str, split_by: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each row exactly once to the Parquet table at ``location``, which has a folder for each ``split_by``."""
+    writer = rows.writeStream.format("parquet").partitionBy(split_by).option("path", location)
+    return _start(rows.sparkSession, writer, checkpoint, interval)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the stream has ended, and stop it if the wait is interrupted."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        while not query.awaitTermination(_POLL_SECONDS):
+            pass
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

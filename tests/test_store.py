@@ -10,7 +10,7 @@ from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table
 from offerlens.sources.versions import Versions
-from offerlens.workspace import scratch_root, stage
+from offerlens.workspace import discard, scratch_root, stage
 from tests.builders import files_under, frame
 from tests.comparison import assert_same_table, rows_of
 
@@ -21,10 +21,10 @@ def rows(*pairs):
     return frame(SCHEMA, [{"name": name, "value": value} for name, value in pairs])
 
 
-@pytest.fixture(params=["parquet", "json"])
-def table(spark, tmp_path, request):
+@pytest.fixture
+def table(spark, tmp_path):
     initial = rows(("a", 1), ("a", 2), ("b", 1), (None, 1))
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], request.param, initial, max_changes=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], initial, max_changes=2)
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(table):
@@ -38,7 +38,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table):
     assert rows_of(before) == [(None, 1), ("a", 1), ("a", 2), ("b", 1)]
 
 
-def test_changes_are_folded_into_a_snapshot_without_touching_old_files(spark, tmp_path, table):
+def test_changes_are_merged_without_touching_old_files_or_the_snapshot(spark, tmp_path, table):
     table.upsert(rows(("a", 3)))
     table.upsert(rows(("c", 4)))
     before = files_under(tmp_path)
@@ -47,6 +47,23 @@ def test_changes_are_folded_into_a_snapshot_without_touching_old_files(spark, tm
     assert before.items() <= files_under(tmp_path).items()
     superseded = Versions(spark, table.location).superseded_folders()
     assert sorted(Path(folder).name for folder in superseded) == ["version=1", "version=2"]
+    assert not (tmp_path / "snapshots").exists()
+    assert rows_of(table.read(keys_of=rows(("a", 0), ("c", 0)))) == [("a", 3), ("c", 5)]
+
+
+def test_a_batch_of_keys_opens_a_small_share_of_a_compacted_table(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id > 1 THEN format_string('%05d', id) END AS name"
+    everything = spark.range(30_000).selectExpr(name, "int(id) AS value")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], everything)
+    table.compact()
+    assert len(table.read().inputFiles()) == 60
+
+    for wanted, most_files in [("value < 900 AND value % 3 > 0", 4), ("name = 'hot'", 24), ("value < 0", 0)]:
+        batch = everything.where(wanted)
+        found = table.read(keys_of=batch.union(rows(("unknown", 0))))
+        assert len(found.inputFiles()) <= most_files
+        assert_same_table(found, batch)
 
 
 def test_unfinished_writes_are_never_read(tmp_path, table):
@@ -82,6 +99,18 @@ def test_staged_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_staged_tables_can_be_discarded(spark, tmp_path):
+    staged = stage(rows(("a", 1)), "example")
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
+    discard(staged)
+    assert not folder.exists()
+
+    rows(("a", 1)).write.parquet(f"{tmp_path}/own")
+    with pytest.raises(ValueError, match="staged"):
+        discard(spark.read.parquet(f"{tmp_path}/own"))
+    assert files_under(tmp_path)
+
+
 def session_without_shared_folder(master: str) -> SimpleNamespace:
     return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

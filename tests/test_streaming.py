@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from offerlens.operators.documents import build_documents, current_answers
 from offerlens.operators.history import retain_latest
+from offerlens.operators.ingest import extract_offers
 from offerlens.plans import live, live_sql
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
-from offerlens.sources.tables import stream_table
+from offerlens.sources.tables import read_table, stream_table
 from offerlens.streaming.deliveries import first_deliveries
 from offerlens.streaming.runner import start_updating, wait_for
 from tests.builders import at, frame, item, offer, read_rows, request, response, write_data, write_file
@@ -49,6 +50,9 @@ def deliver(spark, tmp_path):
 def test_shuffled_deliveries_with_restarts_match_the_sql(tmp_path, awkward_dir, deliver, job):
     write_data(tmp_path, stored_documents=read_rows(awkward_dir, "stored_documents"))
     tables = {name: read_rows(awkward_dir, name) for name in STREAMED_TABLES}
+    if job is live.refresh_stream:
+        # Its SQL states the result for a store that starts empty.
+        del tables["offers"]
     for rows in tables.values():
         random.Random(8).shuffle(rows)
     for part in range(3):
@@ -56,9 +60,17 @@ def test_shuffled_deliveries_with_restarts_match_the_sql(tmp_path, awkward_dir,
     assert_same_table(result, run_sql(getattr(live_sql, job.__name__.upper()), awkward_dir))
 
 
-@pytest.mark.parametrize("job", [live.refresh_stream, live.stream_new_low_alerts, live.stream_search_demand])
-def test_a_batch_that_stopped_after_a_write_is_run_again(spark, tmp_path, monkeypatch, awkward_dir, job):
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (live.refresh_stream, "search_responses"),
+        (live.stream_new_low_alerts, "offers"),
+        (live.stream_search_demand, "search_requests"),
+    ],
+)
+def test_a_batch_that_stopped_after_a_write_is_run_again(spark, tmp_path, monkeypatch, awkward_dir, job, streamed):
     upsert = KeyedTable.upsert
+    locations = {"source": f"{awkward_dir}/{streamed}.parquet", "store": str(tmp_path)}
 
     def write_and_stop(table, rows):
         upsert(table, rows)
@@ -66,8 +78,8 @@ def test_a_batch_that_stopped_after_a_write_is_run_again(spark, tmp_path, monkey
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", write_and_stop)
-        job(spark, awkward_dir, store=str(tmp_path))
-    result = job(spark, awkward_dir, store=str(tmp_path))
+        job(spark, str(tmp_path), **locations)
+    result = job(spark, str(tmp_path), **locations)
     assert_same_table(result, run_sql(getattr(live_sql, job.__name__.upper()), awkward_dir))
 
     store = Store(spark, str(tmp_path))
@@ -79,7 +91,7 @@ def test_a_refresh_rewrites_only_the_keys_that_it_touches(spark, tmp_path, deliv
     deliver(live.refresh_stream, search_responses=[response(1, [item()]), response(2, [item()], search_query="tv")])
     result = deliver(live.refresh_stream, search_responses=[response(3, [item("-₹5")], search_query="TV")])
     assert rows_of(result, "query_key") == [("phone",)]
-    assert rows_of(spark.read.json(str(tmp_path / "store/documents/changes/version=2")), "query_key") == [("tv",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "store/documents/changes/version=2")), "query_key") == [("tv",)]
 
     texts = dict(rows_of(Store(spark, str(tmp_path / "store")).documents.read(), "query_key", "doc_json"))
     assert json.loads(texts["phone"])["total_listings"] == 1
@@ -89,7 +101,21 @@ def test_a_refresh_rewrites_only_the_keys_that_it_touches(spark, tmp_path, deliv
 def test_unusable_responses_are_logged_once(spark, tmp_path, deliver):
     for _ in range(2):
         deliver(live.stream_ingest_offers, search_responses=[response(1, body='{"error": "quota"}')])
-    assert rows_of(spark.read.parquet(str(tmp_path / "store/rejection_log")), "response_id", "reason") == [(1, "quota")]
+    log = spark.read.parquet(str(tmp_path / "store/intake_log"))
+    assert rows_of(log, "response_id", "kind", "reason", "platform") == [(1, "no_results", "quota", None)]
+
+
+def test_the_intake_log_holds_the_offers_of_the_batch_job(spark, tmp_path, awkward_dir):
+    live.stream_ingest_offers(spark, awkward_dir, store=str(tmp_path))
+    offers = extract_offers(read_table(spark, awkward_dir, "search_responses"))
+    logged = spark.read.parquet(f"{tmp_path}/intake_log").where("kind = 'usable'")
+    assert_same_table(logged.select(offers.columns), offers)
+    assert logged.where("body IS NOT NULL").isEmpty()
+
+
+def test_a_refresh_continues_the_data_folder_s_history(spark, tmp_path, deliver):
+    deliver(live.refresh_stream, offers=[offer(1, pos) for pos in range(10)], search_responses=[response(2, [item()])])
+    assert Store(spark, str(tmp_path / "store"), str(tmp_path)).history.read().count() == 11
 
 
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
