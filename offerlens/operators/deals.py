@@ -13,7 +13,7 @@ from offerlens import schemas
 from offerlens.functions import scoring
 from offerlens.functions.links import NO_LINK, is_listing
 from offerlens.functions.prices import is_priced
-from offerlens.operators.quantiles import price_steps
+from offerlens.operators.quantiles import mean_price, price_steps
 from offerlens.operators.skew import accumulate, attach, price_block, sum_before
 
 SELLER = ("search_query", "platform")
@@ -49,11 +49,14 @@ def _with_search_range(sellers: DataFrame, search: Sequence[str]) -> DataFrame:
             "avg_price": F.round("avg_price"),
             "global_min": F.min("min_price").over(across_sellers),
             "global_max": F.max("max_price").over(across_sellers),
-            "newest_offer_at": F.max("newest_offer_at").over(across_sellers),
         }
     )
 
 
+def _with_newest_offer(sellers: DataFrame, search: Sequence[str]) -> DataFrame:
+    return sellers.withColumn("newest_offer_at", F.max("newest_offer_at").over(Window.partitionBy(*search)))
+
+
 def _seller_statistics() -> dict[str, Column]:
     return {
         "min_price": F.min("price"),
@@ -69,7 +72,8 @@ def seller_prices(offers: DataFrame) -> DataFrame:
     ``global_min``, ``global_max`` and ``newest_offer_at`` cover the search across its sellers.
     """
     statistics = [value.alias(name) for name, value in _seller_statistics().items()]
-    return _with_search_range(priced(offers).groupBy(*SELLER).agg(*statistics), ["search_query"])
+    sellers = priced(offers).groupBy(*SELLER).agg(*statistics)
+    return _with_search_range(_with_newest_offer(sellers, ["search_query"]), ["search_query"])
 
 
 def with_scores(offers: DataFrame) -> DataFrame:
@@ -97,7 +101,8 @@ def best_retained_offers(retained: DataFrame) -> DataFrame:
     seller = Window.partitionBy("query_key", *SELLER)
     statistics = {name: value.over(seller) for name, value in _seller_statistics().items()}
     winners = priced(retained).withColumns(statistics).where(F.col("price") == F.col("min_price"))
-    return with_scores(_with_search_range(winners, ["query_key", "search_query"]))
+    search = ["query_key", "search_query"]
+    return with_scores(_with_search_range(_with_newest_offer(winners, search), search))
 
 
 def score_offers(offers: DataFrame) -> DataFrame:
@@ -106,7 +111,10 @@ def score_offers(offers: DataFrame) -> DataFrame:
     ranked = accumulate(steps, SELLER, ["price"], price_block("price"), cheaper=sum_before("offers")).select(
         *SELLER, "price", (F.col("cheaper") + 1).alias("price_rank")
     )
-    scored = with_scores(attach(ranked, seller_prices(offers), SELLER))
+    sellers = steps.groupBy(*SELLER).agg(
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"), mean_price().alias("avg_price")
+    )
+    scored = with_scores(attach(ranked, _with_search_range(sellers, ["search_query"]), SELLER))
     return attach(priced(offers), scored, [*SELLER, "price"])
 
 

@@ -12,6 +12,7 @@ from offerlens.functions.expressions import computed_once
 from offerlens.functions.prices import is_priced
 from offerlens.functions.text import words
 from offerlens.operators.history import ARRIVAL
+from offerlens.operators.quantiles import price_distribution
 from offerlens.operators.skew import attach, first_per_key
 from offerlens.workspace import stage
 
@@ -21,10 +22,6 @@ EDITION_WORDS = ("lite", "max", "mini", "plus", "pro", "ultra")
 
 ITEM = ("product", "accessory", "condition", "variant")
 
-# A phrase is learned once this many titles spell it out, if it has at most this many words.
-_MIN_SUPPORT = 3
-_MAX_LEARNED_WORDS = 4
-
 _MEASURE = r"\A[0-9.]+\p{L}+\z"
 
 
@@ -40,29 +37,50 @@ def resolve_titles(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     return _read_items(titles.join(_mentions(titles, phrases), "product_name", "left"))
 
 
-def match_products(offers: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_products(offers: DataFrame, catalog: DataFrame, factor: float = 2.0) -> DataFrame:
     """Each titled listing with its item, its latest price, and how that compares with the item's best.
 
-    A listing is a link, title and seller, whatever searches found it.
+    A listing is a link, title and seller, whatever searches found it. A price under ``1 / factor`` or over
+    ``factor`` times the item's median ``is_stray``, such as a monthly rate, and can't be the best. Among fewer
+    than three prices none can be told to be the stray one.
     """
     latest = F.max(F.when(is_priced(), F.struct(*ARRIVAL, "price")))
     listings = offers.groupBy("link", "product_name", "platform").agg(latest["price"].alias("price"))
     resolved = stage(attach(listings, resolve_titles(offers, catalog), ["product_name"]), "resolved-listings")
-    items = resolved.groupBy(*ITEM).agg(
+
+    typical = F.when(F.col("offer_count") >= 3, F.col("median_price")).alias("typical")
+    medians = stage(price_distribution(resolved.dropna(subset=["price"]), ITEM).select(*ITEM, typical), "item-medians")
+    is_near = F.col("price").between(F.col("typical") / factor, F.col("typical") * factor)
+    flagged = attach(resolved, medians, ITEM, "left").withColumn("is_stray", is_near.eqNullSafe(False)).drop("typical")
+    items = flagged.groupBy(*ITEM).agg(
         F.count("*").alias("item_listings"),
         F.count_distinct("platform").alias("item_platforms"),
-        F.min("price").alias("item_best_price"),
+        F.min(F.when(~F.col("is_stray"), F.col("price"))).alias("item_best_price"),
     )
-    return attach(resolved, items, ITEM).withColumn("price_ratio", F.col("price") / F.col("item_best_price"))
+    return attach(flagged, items, ITEM).withColumn("price_ratio", F.col("price") / F.col("item_best_price"))
+
 
+def like_for_like(offers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The offers for the item that their search asks for, in any variant, with its ``product``.
+
+    A search is read like a title, so it asks for a new unit unless it names an accessory or a condition. If it
+    names a product of the catalog or of its own offers, that is the product. Otherwise, as after a typing slip,
+    it is the product that the search finds most among those with its model number, if it gives one.
+    """
+    searches = offers.select("search_query").distinct()
+    items = stage(resolve_titles(offers.select("product_name").union(searches), catalog), "items")
+    asked = items.join(searches, F.col("product_name") == F.col("search_query")).select(
+        "search_query", "accessory", "condition", "in_catalog", F.col("product").alias("named")
+    )
+    described = attach(offers, items.drop("in_catalog", "variant"), ["product_name"])
+    units = attach(described, asked, ["search_query", "accessory", "condition"])
 
-def like_for_like(offers: DataFrame, items: DataFrame) -> DataFrame:
-    """The offers for a new unit of the ``product`` that their search finds most, given ``resolve_titles``."""
-    is_new_unit = F.col("accessory").isNull() & (F.col("condition") == "new")
-    units = attach(offers, items.where(is_new_unit).select("product_name", "product"), ["product_name"])
-    found = units.groupBy("search_query", "product").count()
-    meant = first_per_key(found, ["search_query"], [F.desc("count"), "product"], 1, "place")
-    return attach(units, meant, ["search_query", "product"], "left_semi")
+    is_named = F.col("product") == F.col("named")
+    numbers = F.filter(words("named"), lambda word: word.rlike("[0-9]") & ~word.rlike(_MEASURE))
+    could_be_meant = ~F.col("in_catalog") & (F.size(F.array_except(numbers, words("product"))) == 0)
+    found = units.groupBy("search_query", "product", "named", "in_catalog").count().where(is_named | could_be_meant)
+    meant = first_per_key(found, ["search_query"], [~is_named, F.desc("count"), "product"], 1, "place")
+    return attach(units, meant, ["search_query", "product"], "left_semi").select(*offers.columns, "product")
 
 
 def _phrase(text: Column | str) -> Column:
@@ -81,21 +99,19 @@ def _catalog_phrases(catalog: DataFrame) -> DataFrame:
 def _learned_phrases(titles: DataFrame) -> DataFrame:
     """The options that titles list in brackets, and the accessories that they name before "for" and a model.
 
-    In a title that is cut off inside its brackets, the options before the last comma still count.
+    One title is enough, and a phrase may have any length. In a title that is cut off inside its brackets, the
+    options before the last comma still count.
     """
     bracketed = F.split(F.regexp_extract("product_name", r"\(([^()]*)(?:\)|,\s)", 1), r",\s")
     options = titles.select(F.explode(bracketed).alias("text")).select(_phrase("text"), F.lit("option").alias("role"))
 
-    new_item = F.array_join(F.filter("words", lambda word: ~word.isin(*CONDITION_WORDS)), " ")
-    accessory = F.regexp_extract(new_item, r"\A(\D+?) for .*[0-9]", 1)
+    accessory = F.regexp_extract(_without_conditions(F.col("words")), r"\A(\D+?) for \D+ \S*[0-9]", 1)
     accessories = titles.select(accessory.alias("phrase"), F.lit("accessory").alias("role"))
-    return (
-        options.unionByName(accessories)
-        .groupBy("phrase", "role")
-        .count()
-        .where((F.col("count") >= _MIN_SUPPORT) & (_word_count("phrase") <= _MAX_LEARNED_WORDS))
-        .select("phrase", F.col("phrase").alias("label"), "role")
-    )
+    return options.unionByName(accessories).distinct().select("phrase", F.col("phrase").alias("label"), "role")
+
+
+def _without_conditions(title_words: Column) -> Column:
+    return F.array_join(F.filter(title_words, lambda word: ~word.isin(*CONDITION_WORDS)), " ")
 
 
 def _mentions(titles: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -153,7 +169,9 @@ def _read_items(titles: DataFrame) -> DataFrame:
         covered = F.exists("options", lambda option: (option["start"] <= place) & (place < end_of(option)))
         return (place >= after_name) & ~covered & (word.rlike(_MEASURE) | word.isin(*EDITION_WORDS))
 
-    accessory = F.array_max(F.filter(_mentioned("accessory"), is_the_item))["label"]
+    lead_in = _without_conditions(F.slice("words", 1, named["start"] - 1))
+    spelt_out = F.nullif(F.regexp_extract(lead_in, r"\A(.+) for\z", 1), F.lit(""))
+    accessory = F.coalesce(spelt_out, F.array_max(F.filter(_mentioned("accessory"), is_the_item))["label"])
     options = F.array_sort(F.array_union("options.label", F.filter("words", is_own_option)))
     conditions = F.array_intersect(F.lit(list(CONDITION_WORDS)), "words")
     return (

@@ -1,77 +1,123 @@
-"""Jobs that score offers and find the best deals."""
+"""Jobs that score offers and find the best deals. Given a ``store``, they see its latest refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.functions.links import SEARCH_URL
 from offerlens.operators import deals, history, markets, products, replay, requests, seller_names
 from offerlens.operators.history import RETAINED_OFFERS
-from offerlens.operators.skew import sort_rows
+from offerlens.operators.skew import attach, sort_rows
+from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table, write_table
 from offerlens.workspace import stage
 
 _VERDICT = ["deal_score", "recommendation", "savings"]
 
 
+def _offers(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    if store is None:
+        return read_table(spark, data_dir, "offers")
+    return Store(spark, store, data_dir).history.read().drop("query_key")
+
+
 def write_best_first(results: DataFrame, output: str | None) -> DataFrame:
     """Write result rows so that the files, read in name order, go from the best score to the worst."""
     return write_table(sort_rows(results, deals.best_first()), output, "best-deals")
 
 
 def best_deals(
-    spark: SparkSession, data_dir: str, *, search: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    search: str | None = None,
+    store: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Write each seller's cheapest offers for every search, with price statistics, score and savings.
 
     The whole history counts, however old. Without a priced offer, nothing is written.
     """
-    offers = deals.priced(deals.for_search(read_table(spark, data_dir, "offers"), search))
+    offers = deals.priced(deals.for_search(_offers(spark, data_dir, store), search))
     results = deals.result_rows(deals.best_offers(offers))
     return results if offers.isEmpty() else write_best_first(results, output)
 
 
+def refreshed_best_deals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    responses: str | None = None,
+    store: str | None = None,
+    output: str | None = None,
+    limit: int = RETAINED_OFFERS,
+    search_url: str = SEARCH_URL,
+) -> DataFrame:
+    """Merge new responses into the store's histories, then write the best deals of what has just been saved.
+
+    ``is_new`` marks the offers of this refresh. Without a priced offer, no results are written.
+    """
+    table = Store(spark, store, data_dir).history
+    landed = read_table(spark, data_dir, "search_responses", responses)
+    refreshed = stage(history.ingest_into(table.read(), landed, limit, search_url), "refreshed-histories")
+    if not refreshed.isEmpty():
+        table.upsert(refreshed)
+
+    offers = deals.priced(table.read())
+    new_responses = refreshed.where("is_new").select("response_id", "is_new").distinct()
+    found = attach(deals.best_offers(offers), new_responses, ["response_id"], "left").fillna({"is_new": False})
+    results = deals.result_rows(found, "response_id", "pos", "is_new")
+    return results if offers.isEmpty() else write_best_first(results, output)
+
+
 def best_deals_retained(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int = RETAINED_OFFERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    output: str | None = None,
+    limit: int = RETAINED_OFFERS,
 ) -> DataFrame:
     """Write the best deals among the latest offers of every key, which is what shoppers are shown."""
-    retained = history.retain_latest(history.with_query_key(read_table(spark, data_dir, "offers")), limit)
+    retained = history.retain_latest(history.with_query_key(_offers(spark, data_dir, store)), limit)
     results = deals.result_rows(deals.best_retained_offers(retained), "response_id", "pos")
     return write_best_first(results, output).select(
         "response_id", "pos", "search_query", "platform", "price", "avg_price", "max_price", *_VERDICT
     )
 
 
-def comparable_best_deals(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
-    """Score each seller's best price among like offers only, so that a cover can't be the best deal on a phone.
+def comparable_best_deals(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, factor: float = 2.0
+) -> DataFrame:
+    """Score each seller's best price for the product searched for, so that a cover can't be the best deal on a phone.
 
     Accessories, other models, refurbished units and stray prices are left out, and the spellings and shops
-    of a seller count as one.
+    of a seller count as one. ``product`` tells what the search was taken to mean.
     """
-    offers = deals.priced(read_table(spark, data_dir, "offers"))
-    items = stage(products.resolve_titles(offers, read_table(spark, data_dir, "product_catalog")), "items")
+    offers = deals.priced(_offers(spark, data_dir, store))
     names = seller_names.merge_platform_names(offers, read_table(spark, data_dir, "platforms"))
-    alike = seller_names.with_seller_names(products.like_for_like(offers, items), names)
-    alike = stage(
-        alike.select("response_id", "pos", "product_name", "search_query", "platform", "price"), "like-offers"
-    )
-    return deals.best_prices(markets.without_outliers(alike, factor))
+    alike = products.like_for_like(offers, read_table(spark, data_dir, "product_catalog"))
+    shown = ["response_id", "pos", "product_name", "search_query", "product", "platform", "price"]
+    alike = stage(seller_names.with_seller_names(alike, names).select(shown), "like-offers")
+    best = deals.best_prices(markets.without_outliers(alike, factor))
+    return attach(best, alike.select("search_query", "product").distinct(), ["search_query"])
 
 
-def offer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_count(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count the priced offers of each search, to see which searches have too little to analyze."""
-    return deals.offer_counts(read_table(spark, data_dir, "offers"))
+    return deals.offer_counts(_offers(spark, data_dir, store))
 
 
-def score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_offers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Give every priced offer its seller's and search's statistics, its rank, score, label and savings."""
-    return deals.score_offers(read_table(spark, data_dir, "offers")).select(
+    return deals.score_offers(_offers(spark, data_dir, store)).select(
         "response_id", "pos", "search_query", "platform", "price", "min_price", "max_price", "avg_price",
         "global_min", "global_max", "price_rank", *_VERDICT,
     )
 
 
-def requested_best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_best_deals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Score each seller's best price for just the searches that shoppers ran."""
     searches = requests.valid_searches(read_table(spark, data_dir, "search_requests"))
-    return deals.best_prices(deals.for_searches(read_table(spark, data_dir, "offers"), searches))
+    return deals.best_prices(deals.for_searches(_offers(spark, data_dir, store), searches))
 
 
 def replay_deal_scores(spark: SparkSession, data_dir: str, *, limit: int = RETAINED_OFFERS) -> DataFrame:

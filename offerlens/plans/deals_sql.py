@@ -1,9 +1,28 @@
 """What the jobs of ``deals`` return, in DuckDB SQL."""
 
-from offerlens.plans.shared_sql import KEYED, PRICED, REQUESTS, SHOWN_COLUMNS, label, retained, score, verdict, winners
+from offerlens.plans.shared_sql import (
+    KEYED,
+    PRICED,
+    REFRESHED,
+    REQUESTS,
+    SHOWN_COLUMNS,
+    label,
+    retained,
+    score,
+    verdict,
+    winners,
+)
 
 BEST_DEALS = f"SELECT {SHOWN_COLUMNS}, coalesce(offer_date::VARCHAR, '') AS offer_date FROM ({winners('offers')})"
 
+REFRESHED_BEST_DEALS = f"""
+WITH {REFRESHED},
+history AS (SELECT * FROM refreshed UNION ALL BY NAME SELECT * FROM keyed ANTI JOIN unseen USING (query_key))
+SELECT response_id, pos, coalesce(is_new, false) AS is_new, {SHOWN_COLUMNS},
+       coalesce(offer_date::VARCHAR, '') AS offer_date
+FROM ({winners('history')})
+"""
+
 BEST_DEALS_RETAINED = f"""
 WITH {KEYED}, kept AS ({retained('keyed')})
 SELECT response_id, pos, search_query, coalesce(platform, '') AS platform, price, avg_price, max_price,

@@ -135,6 +135,29 @@ def test_titles_resolve_to_items():
     assert {title: tuple(item) for title, *item in resolved} == items
 
 
+@pytest.mark.parametrize(
+    ("title", "accessory"),
+    [
+        ("Dock for Acme Nova 5", "dock"),
+        ("Heavy Duty Shock Proof Cover for Acme Nova 5", "heavy duty shock proof cover"),
+        ("Renewed 65W Charger for Acme Nova 5", "65w charger"),
+        ("Acme Nova 5 Phone for 2 SIM cards", None),
+    ],
+)
+def test_a_lone_title_is_enough_to_tell_an_accessory(title, accessory):
+    catalog = frame("product_catalog", [{"product_name": "Acme Nova 5"}])
+    resolved = resolve_titles(frame("offers", [offer(product_name=title)]), catalog)
+    assert rows_of(resolved, "product", "accessory") == [("Acme Nova 5", accessory)]
+
+
+def test_a_stray_price_is_flagged_and_is_not_the_item_s_best():
+    prices = [759.0, 7500.0, 8000.0, 9000.0, None]
+    offers = [offer(link=str(price), product_name="Acme Watch 2", price=price) for price in prices]
+    matched = match_products(frame("offers", offers), frame("product_catalog", []))
+    assert rows_of(matched.where("is_stray"), "price") == [(759,)]
+    assert rows_of(matched, "item_best_price") == [(7500,)] * 5
+
+
 def test_listings_are_compared_at_their_latest_price_within_their_item():
     offers = [
         offer(1, link="a", product_name="Acme Nova 5 128GB", price=50.0),
