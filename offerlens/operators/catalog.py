@@ -13,7 +13,7 @@ from offerlens.operators.history import distinct_offers, with_query_key
 from offerlens.operators.series import DAY, SERIES, day_prices
 from offerlens.operators.skew import attach
 
-_SLOTS = 256
+MAX_TRACKED_PLATFORMS = 10_000
 
 
 def _one_row_per(catalog: DataFrame, identity: Column) -> DataFrame:
@@ -52,11 +52,12 @@ def catalog_grid(
 ) -> DataFrame:
     """Each product on each tracked platform on each of the ``days`` before ``as_of``, with what was observed.
 
-    Products are hashed into slots and each platform is assigned to every slot, which makes laying out the
-    series an equi-join. Their days are spelt out after the last shuffle, so the grid itself never moves.
+    This is a product with a small fixed table: the list of platforms is exploded onto each product. The days are
+    spelt out after the last shuffle, so the grid itself never moves.
     """
-    products = catalog.select("product_name", F.pmod(F.hash("product_name"), F.lit(_SLOTS)).alias("slot")).distinct()
-    tracked = platforms.select("platform", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot"))
+    tracked = [row.platform for row in platforms.head(MAX_TRACKED_PLATFORMS + 1)]
+    if len(tracked) > MAX_TRACKED_PLATFORMS:
+        raise ValueError(f"A grid is laid out for {MAX_TRACKED_PLATFORMS} tracked platforms at most.")
     observed = (
         daily_prices.where(F.col("price_date").between(as_of - dt.timedelta(days), as_of - dt.timedelta(1)))
         .groupBy(*DAY)
@@ -67,7 +68,9 @@ def catalog_grid(
     # A fixed number of partitions keeps Spark from merging series that are small now and large as days.
     partitions = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        products.join(tracked, "slot")
+        catalog.select("product_name")
+        .distinct()
+        .withColumn("platform", F.explode(F.lit(tracked).cast("array<string>")))
         .repartition(partitions, *SERIES)
         .join(observed, list(SERIES), "left")
         .withColumn("price_date", F.explode(date_spine(as_of, days)))

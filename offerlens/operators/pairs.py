@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 TILE_SIZE = 128
 
+_PAIRS_PER_TASK = 50_000_000
+
 
 def compare_within(
     rows: DataFrame, group: str, group_size: str, member: Sequence[str], tile_size: int = TILE_SIZE
@@ -16,7 +18,7 @@ def compare_within(
     The first column of ``member`` identifies a row within its group and is smaller in ``a``. A group is
     hashed into tiles of about ``tile_size`` members, going by its ``group_size`` column, and every two
     tiles meet under a join key of their own. So a large group spreads over the cluster, and the pairs are
-    never shuffled: they exist only inside the task that consumes them.
+    never shuffled: they exist only inside the task that consumes them. ``rows`` is read twice.
     """
     identity = member[0]
     tiles = F.ceil(F.col(group_size) / tile_size).cast("int")
@@ -26,7 +28,10 @@ def compare_within(
         .withColumns({"first_tile": F.least("tile", "other_tile"), "second_tile": F.greatest("tile", "other_tile")})
     )
     meeting = [group, "first_tile", "second_tile"]
-    a, b = (placed.select(*meeting, "tile", *member).alias(side) for side in "ab")
+    # Spark would size the tasks by their input, which is tiny beside the pairs that it makes.
+    pairs = rows.agg(F.zeroifnull(F.sum(group_size))).first()[0] // 2
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, pairs // _PAIRS_PER_TASK)
+    a, b = (placed.select(*meeting, "tile", *member).repartition(tasks, *meeting).alias(side) for side in "ab")
     return (
         a.join(b.hint("merge"), meeting)
         .where(F.col(f"a.{identity}") < F.col(f"b.{identity}"))

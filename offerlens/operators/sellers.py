@@ -66,7 +66,8 @@ def leaderboard(offers: DataFrame) -> DataFrame:
 
 def head_to_head(offers: DataFrame) -> DataFrame:
     """For two sellers that meet in searches: who is cheaper how often, and their mean price ratio."""
-    meetings = compare_within(_contested_prices(offers), "search_query", "sellers", ["platform", "price"])
+    prices = stage(_contested_prices(offers), "contested-prices")
+    meetings = compare_within(prices, "search_query", "sellers", ["platform", "price"])
     a, b = F.col("a.price"), F.col("b.price")
     return meetings.groupBy(F.col("a.platform").alias("platform_a"), F.col("b.platform").alias("platform_b")).agg(
         F.count("*").alias("shared_searches"),

@@ -11,6 +11,7 @@ from offerlens.operators import deals, history, ingest, skew
 from offerlens.operators.pairs import compare_within
 from offerlens.plans import markets, sellers, tracking
 from offerlens.sources.tables import read_table
+from offerlens.workspace import stage
 from tests.builders import frame
 from tests.comparison import assert_same_table, rows_of
 
@@ -112,12 +113,30 @@ def test_ingest_parses_each_body_once_and_stays_in_the_jvm(spark, tiny_dir, plan
     for plan in (plan_of(ingest.extract_offers(responses)), plan_of(ingest.rejected_responses(responses))):
         assert plan.count("parseJson") == 1
         assert "EvalPython" not in plan
+        assert "Sort" not in plan
+        assert plan.index("Exchange") < plan.index("parseJson")
 
 
-@pytest.mark.parametrize(
-    "job", [tracking.catalog_grid, markets.offers_against_daily_prices, sellers.platform_head_to_head]
-)
-def test_grids_ranges_and_comparisons_are_equi_joins(spark, tiny_dir, plan_of, job):
+def test_scoring_reads_the_offers_twice_and_shuffles_their_price_steps_once(spark, tiny_dir, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(deals.score_offers(read_table(spark, tiny_dir, "offers")))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
+
+
+def test_the_pairs_of_one_large_group_are_made_on_all_cores(spark):
+    members = spark.range(4000).select(F.lit("tv").alias("team"), F.lit(4000).alias("size"), "id")
+    pairs = compare_within(stage(members, "members"), "team", "size", ["id"]).withColumn("task", F.spark_partition_id())
+    per_task = [made for _, made in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 4000 * 3999 // 2
+    assert max(per_task) < 1.5 * sum(per_task) / spark.sparkContext.defaultParallelism
+
+
+def test_the_grid_explodes_the_platforms_and_joins_only_the_observations(spark, tiny_dir, plan_of):
+    assert plan_of(tracking.catalog_grid(spark, tiny_dir)).count("Join") == 1
+
+
+@pytest.mark.parametrize("job", [markets.offers_against_daily_prices, sellers.platform_head_to_head])
+def test_ranges_and_comparisons_are_equi_joins(spark, tiny_dir, plan_of, job):
     plan = plan_of(job(spark, tiny_dir))
     assert "Cartesian" not in plan
     assert "NestedLoop" not in plan
