@@ -7,6 +7,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -47,11 +48,11 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions of the plan modules that take a session and a data folder."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """All jobs by name: the public functions of the modules that take a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -74,11 +75,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand for each job."""
     parser = argparse.ArgumentParser(prog="offerlens", description="Price comparison and deal analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", default=".", help="the folder of input tables (default: the current one)")
@@ -89,15 +90,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, data_dir, save, rows = (options.pop(common) for common in ("job", "data", "save", "rows"))
     words = options.pop("words", [])
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
     try:
-        result = jobs()[name](build_session(f"offerlens {name}"), data_dir, *words, **options)
+        result = jobs(modules)[name](build_session(f"offerlens {name}"), data_dir, *words, **options)
         if save:
             result.write.parquet(save)
         else:
