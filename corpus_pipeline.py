@@ -5,10 +5,13 @@ return the columns they were given. An empty table stays empty, and columns that
 their names and values, pass through it unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm import jobs, lines, mixing, near_duplicates, pieces, quality
+from offerlens.session import build_session
 from offerlens.workspace import stage
 
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
