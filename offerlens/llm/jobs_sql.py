@@ -14,7 +14,8 @@ WITH split AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed
     WHERE length(line_key) >= 20 GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
-    SELECT doc_id, place, line, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (line_key)
+    SELECT doc_id, place, line, coalesce(keeper <> doc_id, false) AS dropped
+    FROM keyed LEFT JOIN common USING (line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256

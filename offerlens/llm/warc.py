@@ -96,7 +96,8 @@ def write_warc(
     revisits = _revisits(captures.where(F.length("payload") >= min_revisit_bytes))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        slices = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+        rows = (row for few in slices for row in few.to_pylist())
         records = (record for row in rows for record in _records_of(row, date, segment_bytes, chunk_bytes))
         return _batched(([_gzip_line(record)] for record in records), pa.schema([("line", pa.binary())]))
 
@@ -133,7 +134,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     @F.arrow_udf("binary")
     def payload_of(blocks: pa.Array, are_http: pa.Array) -> pa.Array:
         rows = zip(blocks.to_pylist(), are_http.to_pylist())
-        return pa.array([warc_records.http_payload(block) if is_http else block for block, is_http in rows], pa.binary())
+        payloads = [warc_records.http_payload(block) if is_http else block for block, is_http in rows]
+        return pa.array(payloads, pa.binary())
 
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     declared = F.nullif(F.regexp_extract(F.lower("payload_digest"), "^sha-?256:([0-9a-f]{64})$", 1), F.lit(""))
@@ -231,7 +233,7 @@ def _stored_records(spark: SparkSession, folder: str) -> DataFrame:
         return empty_table(spark, schema.toDDL())
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = (row for batch in batches for row in zip(batch["archive"].to_pylist(), batch["stretch"].to_pylist()))
+        stretches = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         rows = (
             [
                 archive,
@@ -247,8 +249,7 @@ def _stored_records(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.text(
         folder, lineSep=warc_records.BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
-    stretches = text.select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("stretch"))
-    return stretches.mapInArrow(parse, schema)
+    return text.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(parse, schema)
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     """The positions in UTF-8 ``data`` of the spaces that directly follow a word."""
     spaces = np.flatnonzero((data[1:] == _SPACE) & (data[:-1] > _SPACE)) + 1
     after_wide = np.flatnonzero(data[spaces - 1] >= 0x80)
-    ending = sum(data.take(spaces[after_wide] - 1 - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
+    last = spaces[after_wide] - 1
+    ending = sum(data.take(last - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
     space_like = [int.from_bytes(character, "big") for character in _SPACE_LIKE]
     return np.delete(spaces, after_wide[np.isin(ending, space_like) | np.isin(ending & 0xFFFF, space_like)])
 

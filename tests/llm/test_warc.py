@@ -17,10 +17,12 @@ from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+MISLEADING = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"WARC/1.1\r\n", b"\xff"]
 
 
 def pages(rows: list[tuple]):
-    return frame("page_id BIGINT, url STRING, html STRING", [dict(zip(["page_id", "url", "html"], row)) for row in rows])
+    named = [dict(zip(["page_id", "url", "html"], row)) for row in rows]
+    return frame("page_id BIGINT, url STRING, html STRING", named)
 
 
 def response(name: str, block: bytes, **fields) -> bytes:
@@ -33,7 +35,7 @@ def continuation(origin: str, number: int, block: bytes, total: int | None = Non
     return response(f"{origin}-{number}", block, Type="continuation", **segment)
 
 
-@given(st.lists(st.lists(st.sampled_from([b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"WARC/1.1\r\n", b"\xff"])).map(b"".join)))
+@given(st.lists(st.lists(st.sampled_from(MISLEADING)).map(b"".join)))
 def test_blocks_may_look_like_record_boundaries(blocks):
     archive = b"".join(warc_records.record({}, block) for block in blocks)
     stretches = archive.split(warc_records.BLANK_LINE)
@@ -72,7 +74,8 @@ def test_segments_spread_over_archives_come_back_whole(spark, tmp_path):
 
 def test_equal_payloads_of_a_hundred_bytes_revisit_the_first(spark, tmp_path):
     large, small = "é" * 50, "x" * 99
-    rows = [(2, "a b\r\nc", large), (1, None, large), (1, None, large), (None, "n", large), (3, "s", small), (4, "s", small)]
+    rows = [(2, "a b\r\nc", large), (1, None, large), (1, None, large), (None, "n", large)]
+    rows += [(3, "s", small), (4, "s", small)]
     write_warc(with_clashing_columns(pages(rows)), f"{tmp_path}/archives")
     records = read_warc(spark, f"{tmp_path}/archives")
     first = records.where("page_id = '1'").first().record_id
