@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,34 +173,38 @@ def _tiled(points: DataFrame, settings: Settings) -> DataFrame:
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked ``node`` of the tile with its number of ``links`` there and one ``root`` per component."""
+    cell, low_block, high_block = (tile[name][0].as_py() for name in ("cell", "low_block", "high_block"))
     block, node, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-    lows, highs = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    matrix = _matrix(tile["embedding"].combine_chunks())
-    norms = np.linalg.norm(matrix, axis=1)
-    close = matrix[lows] @ matrix[highs].T / np.outer(norms[lows], norms[highs]) >= threshold
-    one, other = np.nonzero(np.triu(close, 1) if tile["low_block"][0] == tile["high_block"][0] else close)
-    one, other = lows[one], highs[other]
-
-    here = _counted_here(tile["cells"].combine_chunks(), tile["cell"][0].as_py(), one, other)
-    one, other = one[here], other[here]
-    links = np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))
-    found = pa.table({"node": node, "root": node[_roots(len(node), one, other)], "links": links.astype(np.int64)})
+    cells, matrix = tile["cells"].combine_chunks(), _matrix(tile["embedding"].combine_chunks())
+    home, norms = pc.list_element(cells, 0).to_numpy(), np.linalg.norm(matrix, axis=1)
+
+    def close_pairs(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        cosines = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns])
+        row, column = np.nonzero(cosines >= threshold)
+        return np.stack([np.flatnonzero(rows)[row], np.flatnonzero(columns)[column]])
+
+    resident, low, high = home == cell, block == low_block, block == high_block
+    pairs = close_pairs(low & resident, high)
+    if low_block == high_block:
+        pairs = pairs[:, (pairs[0] < pairs[1]) | ~resident[pairs[1]]]
+    else:
+        pairs = np.hstack([pairs, close_pairs(high & resident, low & ~resident)])
+    # Two vectors that visit each other's homes meet twice, and the lower cell counts them.
+    host, guest = pairs[:, ~((home[pairs[1]] < cell) & _visits_home_of(cells, home, *pairs))]
+
+    links = np.bincount(host, copies[guest], len(node)) + np.bincount(guest, copies[host], len(node))
+    found = pa.table({"node": node, "root": node[_roots(len(node), host, guest)], "links": links.astype(np.int64)})
     return found.filter(links > 0)
 
 
-def _counted_here(cells: pa.Array, cell: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which pairs this cell counts: it must be home to one, and if they also meet in the other's home, the lower."""
-    edges, listed = cells.offsets.to_numpy(), cells.values.to_numpy()
-    home = listed[edges[:-1]]
+def _visits_home_of(cells: pa.Array, home: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each pair of rows, whether the ``cells`` of the one include the ``home`` of the other."""
     homes, home_number = np.unique(home, return_inverse=True)
-    member, listed = np.repeat(np.arange(len(cells)), np.diff(edges)), listed[edges[0] : edges[-1]]
+    member, listed = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
     is_a_home = np.isin(listed, homes)
     visits = np.zeros((len(cells), len(homes)), bool)
     visits[member[is_a_home], np.searchsorted(homes, listed[is_a_home])] = True
-
-    resident = np.where(home[one] == cell, one, other)
-    guest = one + other - resident
-    return (home[resident] == cell) & ~((home[guest] < cell) & visits[resident, home_number[guest]])
+    return visits[one, home_number[other]]
 
 
 def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

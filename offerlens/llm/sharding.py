@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.expressions import count_leading
 from offerlens.llm.columns import utf8
 from offerlens.llm.layout import with_offsets
 from offerlens.workspace import stage
@@ -172,9 +173,4 @@ def _summarize(rows: DataFrame, bits: Column) -> list[_Range]:
 def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
     """How many of the values are at most ``key``, by binary search."""
     values = F.expr(f"cast(array({', '.join(f'{value}L' for value in ascending)}) AS array<long>)")
-    strides = F.lit([1 << power for power in range(len(ascending).bit_length(), -1, -1)])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(values, count + stride - 1) <= key, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return count_leading(values, lambda value: value <= key, len(ascending))
