@@ -51,12 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, its ``ids`` with an end id, their byte spans, ``n_tokens`` and ``decoded`` text.
+    """Give each row's ``doc_id``, its ``ids`` with an end id, ``n_tokens``, and the byte at which each piece ``ends``.
 
-    A null or empty text has the end id alone, and a document that the mix doubles is encoded twice.
+    ``decoded_sha256`` is the digest of what the ids decode to, by which a reader of the ids can check its
+    tokenizer. A null or empty text has the end id alone, and a document that the mix doubles is encoded twice.
     """
     encoded = pieces.encode_pieces(docs, jobs.PIECE_MODEL, add_eos=True, decode=True)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "ends", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
