@@ -1,6 +1,7 @@
 """The stages one after the other, on planted cases and on odd tables."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -18,7 +19,8 @@ def test_each_stage_s_decisions_reach_the_end(spark, tmp_path):
     documents(texts, source=["a"] * 5 + ["b"] * 12).write.parquet(f"{tmp_path}/documents.parquet")
 
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {row.doc_id: row.decoded for row in rows} == dict(enumerate([*clean[:2], texts[2], *clean[3:]]))
+    digests = [sha256(text.encode()).hexdigest() for text in [*clean[:2], texts[2], *clean[3:]]]
+    assert {row.doc_id: row.decoded_sha256 for row in rows} == dict(enumerate(digests))
     assert all(row.ids[-1] == 2 and row.n_tokens == len(row.ids) for row in rows)
     times = Counter(row.doc_id for row in rows)
     assert [times[doc_id] for doc_id in range(5)] == [2] * 5
