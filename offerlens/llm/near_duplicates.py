@@ -1,8 +1,9 @@
 """Grouping documents that are nearly the same text, by Order MinHash and banded alignment.
 
-1. Every text gets its sketches. Exact copies are merged first, and the rest is filed in one bucket per sketch.
-2. Each bucket's first document is aligned with the others. That takes one alignment per member and joins most
-   of any group of near copies, however large.
+1. Every text gets its sketches. Exact copies are merged first. Of the documents that share a sketch, the one with
+   the smallest id is the pivot, and all sketches with the same pivot make up one bucket.
+2. Each bucket's pivot is aligned with the others. That takes one alignment per member and joins most of any
+   group of near copies, however large.
 3. Buckets that still span several groups are finished exactly. Documents with too few shingles in common with
    all other groups together can't link and leave, which empties the buckets made by shared boilerplate. The
    rest meet in tiles of bounded size, where only pairs from different groups are compared.
@@ -84,7 +85,7 @@ def _duplicates(docs: DataFrame, settings: Settings) -> DataFrame:
     words = stage(candidates.select("node", _hashed_words()), "candidate_words")
 
     groups = connected_components(_links_to_pivots(members, words, settings))
-    more_links = _remaining_links(members.where("bucket_size > 2"), groups, words, settings)
+    more_links = _remaining_links(members, groups, words, settings)
     links = groups.union(more_links).union(copies.select("node", "root"))
     return connected_components(links).withColumnRenamed("node", "doc_id")
 
@@ -118,10 +119,14 @@ def _hashed_words() -> Column:
 
 
 def _shared_buckets(sketched: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` with several, with the ``bucket_size`` and the smallest node as ``pivot``."""
-    filed = sketched.select("node", F.explode("sketches").alias("bucket"))
-    buckets = filed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("bucket_size"))
-    return attach(filed, stage(buckets.where("bucket_size > 1"), "bucket_sizes"), ["bucket"])
+    """Each ``node`` that shares a sketch, once with each ``pivot``.
+
+    Near copies share most sketches, so filing them by pivot and not by sketch makes them meet only a few times.
+    """
+    filed = sketched.select("node", F.explode("sketches").alias("sketch"))
+    pivots = filed.groupBy("sketch").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    shared = stage(pivots.where("pivot < last").drop("last"), "shared_sketches")
+    return attach(filed, shared, ["sketch"]).select("pivot", "node").distinct()
 
 
 def _links_to_pivots(members: DataFrame, words: DataFrame, settings: Settings) -> DataFrame:
@@ -130,23 +135,24 @@ def _links_to_pivots(members: DataFrame, words: DataFrame, settings: Settings) -
         pairs = ((_sequence(one, settings), _sequence(other, settings)) for one, other in zip(ones, others))
         return pa.array([shingles.are_similar(*pair, settings.threshold) for pair in pairs], pa.bool_())
 
-    spokes = members.where("node != pivot").select("node", "pivot").distinct().join(words, "node")
+    spokes = members.where("node != pivot").join(words, "node")
     pairs = attach(spokes, words.toDF("pivot", "pivot_words"), ["pivot"])
     return pairs.where(aligned("words", "pivot_words")).select("node", "pivot")
 
 
 def _remaining_links(members: DataFrame, groups: DataFrame, words: DataFrame, settings: Settings) -> DataFrame:
     """Links that join all groups which hold a similar pair from one bucket."""
-    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed_buckets = grouped.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    unsettled = stage(attach(grouped, mixed_buckets.select("bucket"), ["bucket"]), "unsettled")
+    grouped = members.join(groups, "node", "left").select("pivot", "node", F.coalesce("root", "node").alias("root"))
+    has_open_pair = (F.min("root") < F.max("root")) & (F.count("*") > 2)
+    open_buckets = grouped.groupBy("pivot").agg(has_open_pair.alias("open")).where("open").select("pivot")
+    unsettled = stage(attach(grouped, open_buckets, ["pivot"]), "unsettled")
     texts = words.join(unsettled.select("node", "root").distinct(), "node")
-    hopeful = unsettled.join(stage(_able_to_link(texts, settings), "able_to_link"), "node")
+    hopeful = stage(unsettled.join(_able_to_link(texts, settings), "node"), "hopeful")
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, settings)
 
-    tiles = _tiled(hopeful, settings).join(words, "node").groupBy("bucket", "low_block", "high_block")
+    tiles = _tiled(hopeful, settings).join(words, "node").groupBy("pivot", "low_block", "high_block")
     return tiles.applyInArrow(link_tile, groups.schema)
 
 
@@ -174,20 +180,21 @@ def _tiled(members: DataFrame, settings: Settings) -> DataFrame:
 
     The bucket's largest group, its core, has blocks of its own, and these don't meet each other.
     """
-    load = F.greatest(F.lit(1 / settings.block_documents), F.least(F.col("n_shingles") / settings.block_words, F.lit(1)))
-    loads = members.groupBy("bucket", "root").agg(F.sum(load).alias("load"))
-    buckets = loads.groupBy("bucket").agg(
+    share_of_words = F.least(F.col("n_shingles") / settings.block_words, F.lit(1))
+    load = F.greatest(F.lit(1 / settings.block_documents), share_of_words)
+    loads = members.groupBy("pivot", "root").agg(F.sum(load).alias("load"))
+    buckets = loads.groupBy("pivot").agg(
         F.count("*").alias("groups"),
         F.max_by("root", "load").alias("core"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
         F.floor(F.max("load")).alias("core_blocks"),
     )
-    placed = attach(members, stage(buckets.where("groups > 1"), "tile_plan"), ["bucket"])
+    placed = attach(members, stage(buckets.where("groups > 1"), "tile_plan"), ["pivot"])
     in_core = (F.col("root") == F.col("core")) & (F.col("core_blocks") > 0)
     draw, outer_blocks = F.xxhash64("node"), F.col("outer_blocks")
     block = F.when(in_core, outer_blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, outer_blocks))
     tiled = into_tiles(placed, block, outer_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks")))
-    return tiled.select("bucket", "low_block", "high_block", "block", "node", "root")
+    return tiled.select("pivot", "low_block", "high_block", "block", "node", "root")
 
 
 def _link_tile(tile: pa.Table, settings: Settings) -> pa.Table:
