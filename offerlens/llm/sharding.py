@@ -18,8 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.expressions import count_leading
-from offerlens.llm.columns import utf8
+from offerlens.llm.columns import text_or_empty, utf8
 from offerlens.llm.layout import with_offsets
 from offerlens.workspace import stage
 
@@ -46,9 +45,8 @@ def assign_shards(
     a shard to itself, so a very long text or a flood of copies doesn't make the other shards larger. Where
     several cuts fit the capacity, the most even one is taken. Slots have no gaps and are in seeded random order.
 
-    A null text has no bytes, and null texts form one group. Every row has a slot of its own, whether its id is
-    null or it repeats another. With too few groups the last shards stay empty. Other columns are ignored, and
-    no rows give no rows.
+    A null text counts as an empty one. Every row has a slot of its own, whether its id is null or it repeats
+    another. With too few groups the last shards stay empty. Other columns are ignored, and no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -57,7 +55,7 @@ def assign_shards(
         "doc_id",
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         F.crc32(utf8()).alias("text_crc32"),
-        F.xxhash64(F.lit(seed), "text" if group is None else group).alias("group_key"),
+        F.xxhash64(F.lit(seed), text_or_empty() if group is None else group).alias("group_key"),
     )
     rows = stage(measured, "shard_sizes")
     first_keys, n_rows = _first_keys(rows, n_shards, fan_out_bits)
@@ -173,4 +171,9 @@ def _summarize(rows: DataFrame, bits: Column) -> list[_Range]:
 def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
     """How many of the values are at most ``key``, by binary search."""
     values = F.expr(f"cast(array({', '.join(f'{value}L' for value in ascending)}) AS array<long>)")
-    return count_leading(values, lambda value: value <= key, len(ascending))
+    strides = F.lit([1 << power for power in range(len(ascending).bit_length(), -1, -1)])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(values, count + stride - 1) <= key, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)

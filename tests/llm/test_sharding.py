@@ -63,7 +63,7 @@ def test_odd_and_very_long_texts_have_their_sizes_and_checksums():
     encoded = [(text or "").encode() for text in texts]
     expected = [(at, len(data) + 16, zlib.crc32(data)) for at, data in enumerate(encoded)]
     assert rows_of(sharded, "doc_id", "size", "text_crc32") == expected
-    assert len(checked_loads(sharded.collect(), 40)) == len(texts)
+    assert len(checked_loads(sharded.collect(), 40)) == len(set(encoded))
 
 
 def test_awkward_rows_and_own_groups():
