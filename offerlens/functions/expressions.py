@@ -25,14 +25,3 @@ def computed_once(value: Column) -> Column:
     through a generator, even one that yields a single row.
     """
     return F.explode(F.array(value))
-
-
-def count_leading(ordered: Column, holds: Callable[[Column], Column], max_size: int = 2**31 - 1) -> Column:
-    """How many elements at the start of an array satisfy ``holds``, by binary search. No later one may."""
-
-    def advance(count: Column, stride: Column) -> Column:
-        fits = (stride <= F.size(ordered) - count) & holds(F.get(ordered, count + stride - 1))
-        return F.when(fits, count + stride).otherwise(count)
-
-    strides = [1 << power for power in reversed(range(max(max_size, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

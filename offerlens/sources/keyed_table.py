@@ -5,19 +5,22 @@ job leaves the previous state readable, and a job may read the table that it is
 writes a table at a time.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.expressions import count_leading
 from offerlens.operators.skew import attach
 from offerlens.schemas import column_names
 from offerlens.sources.tables import empty_table
 from offerlens.sources.versions import CHANGES, RANGES, SNAPSHOTS, Versions
 
+# Up to so many wanted keys become a filter on the scan, and up to so many are matched with the ranges of the files.
 _MAX_FILTER_KEYS = 200
+_MAX_LISTED_KEYS = 100_000
+
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -45,11 +48,11 @@ class KeyedTable:
         snapshot, versions = self._versions.current()
         if not (snapshot or versions) and self.initial is None:
             return empty_table(self.spark, self.schema)
-        narrow = self._narrowing(keys_of)
-        rows = narrow(self._base(snapshot, keys_of))
+        listed = None if keys_of is None else self._first_key_values(keys_of)
+        rows = self._narrowed(self._base(snapshot, listed), keys_of, listed)
         if not versions:
             return rows
-        changes = narrow(self._load(CHANGES, versions, keys_of))
+        changes = self._narrowed(self._load(CHANGES, versions, listed), keys_of, listed)
         unchanged = attach(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return unchanged.unionByName(self._newest(changes) if len(versions) > 1 else changes.drop("version"))
 
@@ -72,9 +75,9 @@ class KeyedTable:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.location)
 
-    def _base(self, snapshot: int, keys_of: DataFrame | None) -> DataFrame:
+    def _base(self, snapshot: int, listed: list | None) -> DataFrame:
         if snapshot:
-            return self._load(SNAPSHOTS, [snapshot], keys_of).drop("version")
+            return self._load(SNAPSHOTS, [snapshot], listed).drop("version")
         if self.initial is None:
             return empty_table(self.spark, self.schema)
         return self.initial.select(column_names(self.schema))
@@ -83,36 +86,41 @@ class KeyedTable:
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
         return attach(changes, newest, [*self.keys, "version"], "left_semi").drop("version")
 
-    def _load(self, kind: str, versions: list[int], keys_of: DataFrame | None = None) -> DataFrame:
+    def _load(self, kind: str, versions: list[int], listed: list | None = None) -> DataFrame:
         """The rows of these versions, of which only the last and oldest can be a compaction."""
         schema = f"{self.schema}, version INT"
         locations = [self._versions.folder(kind, version) for version in versions]
-        if keys_of is not None and self._versions.is_compaction(versions[-1]):
-            locations[-1:] = [f"{locations[-1]}/{name}" for name in self._files_holding(keys_of, versions[-1])]
+        if listed is not None and self._versions.is_compaction(versions[-1]):
+            locations[-1:] = [f"{locations[-1]}/{name}" for name in self._files_holding(listed, versions[-1])]
         if not locations:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.location}/{kind}").parquet(*locations)
 
-    def _files_holding(self, keys_of: DataFrame, version: int) -> list[str]:
-        """The files of a compaction whose range holds one of the keys. Tasks hold one short row per file for this."""
-        listed = self.spark.read.parquet(self._versions.folder(RANGES, version))
-        ranges = listed.agg(F.sort_array(F.collect_list(F.struct("first", "last", "file")))).scalar()
-        key = F.struct(self.keys[0])
-        before = count_leading(F.col("ranges"), lambda file: file["last"] < key)
-        begun = count_leading(F.col("ranges"), lambda file: file["first"] <= key)
-        wanted = keys_of.select(self.keys[0]).distinct().withColumn("ranges", ranges)
-        files = wanted.select(F.explode(F.slice("ranges", before + 1, begun - before)["file"]))
-        return [name for (name,) in files.distinct().collect()]
-
-    def _narrowing(self, keys_of: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-        """A step that keeps the wanted keys. A few keys become a filter, by which the scan can skip data."""
+    def _first_key_values(self, keys_of: DataFrame) -> list | None:
+        """The wanted values of the first key column, or None if there are so many that a scan serves as well."""
+        values = [value for (value,) in keys_of.select(self.keys[0]).distinct().head(_MAX_LISTED_KEYS + 1)]
+        return values if len(values) <= _MAX_LISTED_KEYS else None
+
+    def _files_holding(self, listed: list, version: int) -> list[str]:
+        """The files of a compaction whose range holds one of the values."""
+
+        def nulls_first(value: object) -> tuple:
+            return value is not None, value
+
+        wanted = sorted(map(nulls_first, listed))
+        return [
+            file
+            for file, (first,), (last,) in self.spark.read.parquet(self._versions.folder(RANGES, version)).collect()
+            if bisect_left(wanted, nulls_first(first)) < bisect_right(wanted, nulls_first(last))
+        ]
+
+    def _narrowed(self, rows: DataFrame, keys_of: DataFrame | None, listed: list | None) -> DataFrame:
+        """The rows of the wanted keys. A few keys become a filter, by which the scan can skip data."""
         if keys_of is None:
-            return lambda rows: rows
-        wanted = keys_of.select(*self.keys).distinct()
-        values = [row[0] for row in wanted.head(_MAX_FILTER_KEYS + 1)]
-        if len(self.keys) == 1 and len(values) <= _MAX_FILTER_KEYS and None not in values:
-            return lambda rows: rows.where(F.col(self.keys[0]).isin(values))
-        return lambda rows: attach(rows, wanted, self.keys, "left_semi")
+            return rows
+        if len(self.keys) == 1 and listed is not None and len(listed) <= _MAX_FILTER_KEYS and None not in listed:
+            return rows.where(F.col(self.keys[0]).isin(listed))
+        return attach(rows, keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
         folder = self._versions.folder(kind, version)

@@ -59,7 +59,8 @@ def test_a_batch_of_keys_opens_a_small_share_of_a_compacted_table(spark, tmp_pat
     table.compact()
     assert len(table.read().inputFiles()) == 60
 
-    for wanted, most_files in [("value < 900 AND value % 3 > 0", 4), ("name = 'hot'", 24), ("value < 0", 0)]:
+    batches = {"value < 900 AND value % 3 > 0": 4, "value % 6000 = 5": 5, "name = 'hot'": 24, "value < 0": 0}
+    for wanted, most_files in batches.items():
         batch = everything.where(wanted)
         found = table.read(keys_of=batch.union(rows(("unknown", 0))))
         assert len(found.inputFiles()) <= most_files

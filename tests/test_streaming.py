@@ -11,6 +11,7 @@ from offerlens.operators.documents import build_documents, current_answers
 from offerlens.operators.history import retain_latest
 from offerlens.operators.ingest import extract_offers
 from offerlens.plans import live, live_sql
+from offerlens.plans.upkeep import compact_store
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table, stream_table
@@ -113,9 +114,13 @@ def test_the_intake_log_holds_the_offers_of_the_batch_job(spark, tmp_path, awkwa
     assert logged.where("body IS NOT NULL").isEmpty()
 
 
-def test_a_refresh_continues_the_data_folder_s_history(spark, tmp_path, deliver):
-    deliver(live.refresh_stream, offers=[offer(1, pos) for pos in range(10)], search_responses=[response(2, [item()])])
-    assert Store(spark, str(tmp_path / "store"), str(tmp_path)).history.read().count() == 11
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_refresh_continues_the_data_folder_s_history(spark, tmp_path, deliver, compacted):
+    data_dir, store = write_data(tmp_path, offers=[offer(1, pos) for pos in range(10)]), str(tmp_path / "store")
+    if compacted:
+        compact_store(spark, data_dir, store=store)
+    deliver(live.refresh_stream, search_responses=[response(2, [item()])])
+    assert Store(spark, store, data_dir).history.read().count() == 11
 
 
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
