@@ -18,15 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.columns import text_or_empty, utf8
+from offerlens.llm.columns import text_or_empty, utf8, whole_row
 from offerlens.llm.layout import with_offsets
 from offerlens.workspace import stage
 
 ROW_OVERHEAD = 16
 FAN_OUT_BITS = 10
 
-# Cuts shift a little between rounds, so the ranges within this many average rows of a cut are broken up as well.
+# Cuts shift a little between passes, so the ranges within this many average rows of a cut are broken up as well.
 _MARGIN_ROWS = 64
+_SLOT_ORDER = ("draw", "doc_id", "group_key")
 
 
 def assign_shards(
@@ -48,24 +49,48 @@ def assign_shards(
     A null text counts as an empty one. Every row has a slot of its own, whether its id is null or it repeats
     another. With too few groups the last shards stay empty. Other columns are ignored, and no rows give no rows.
     """
-    if n_shards < 1:
-        raise ValueError("There must be at least one shard.")
-    size = F.octet_length(utf8()) + ROW_OVERHEAD if size is None else size
-    measured = docs.select(
-        "doc_id",
-        F.greatest(size.cast("long"), F.lit(1)).alias("size"),
-        F.crc32(utf8()).alias("text_crc32"),
-        F.xxhash64(F.lit(seed), text_or_empty() if group is None else group).alias("group_key"),
-    )
+    measured = docs.select("doc_id", _size(size), F.crc32(utf8()).alias("text_crc32"), _group_key(group, seed))
     rows = stage(measured, "shard_sizes")
     first_keys, n_rows = _first_keys(rows, n_shards, fan_out_bits)
-    sharded = rows.withColumns(
-        {"shard": _count_up_to(first_keys, F.col("group_key")), "draw": F.xxhash64("group_key", "doc_id")}
-    )
-    slotted = with_offsets(sharded, "shard", F.lit(n_rows / n_shards), F.lit(1), ["draw", "doc_id", "group_key"])
+    slotted = with_offsets(_with_shards(rows, first_keys), "shard", F.lit(n_rows / n_shards), F.lit(1), _SLOT_ORDER)
     return slotted.select(*rows.columns, "shard", F.col("offset").alias("slot"))
 
 
+def write_shards(
+    docs: DataFrame,
+    folder: str,
+    n_shards: int,
+    *,
+    group: Column | None = None,
+    size: Column | None = None,
+    seed: int = 0,
+) -> None:
+    """Write the rows of ``docs`` as Parquet into the new ``folder``, under ``shard=N`` as ``assign_shards`` has it.
+
+    Many tasks share a large shard, and its files, read in name order, give the rows in the order of their slots.
+    All columns are written, except that an existing ``shard`` is replaced.
+    """
+    sizes = stage(docs.select(_size(size), _group_key(group, seed)), "shard_sizes")
+    first_keys, _ = _first_keys(sizes, n_shards, FAN_OUT_BITS)
+    rows = _with_shards(docs.select(whole_row(), "doc_id", _group_key(group, seed)), first_keys)
+    columns = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "shard"]
+    rows.orderBy("shard", *_SLOT_ORDER).select(*columns, "shard").write.partitionBy("shard").parquet(folder)
+
+
+def _size(size: Column | None) -> Column:
+    size = F.octet_length(utf8()) + ROW_OVERHEAD if size is None else size
+    return F.greatest(size.cast("long"), F.lit(1)).alias("size")
+
+
+def _group_key(group: Column | None, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), text_or_empty() if group is None else group).alias("group_key")
+
+
+def _with_shards(rows: DataFrame, first_keys: Sequence[int]) -> DataFrame:
+    shard = _count_up_to(first_keys, F.col("group_key"))
+    return rows.withColumns({"shard": shard, "draw": F.xxhash64("group_key", "doc_id")})
+
+
 class _Range(NamedTuple):
     """The rows whose keys agree in their first ``bits`` bits. It is atomic if they are one group."""
 
@@ -127,6 +152,8 @@ class _Outline:
 
 def _first_keys(rows: DataFrame, n_shards: int, fan_out_bits: int) -> tuple[list[int], int]:
     """The key with which each filled shard after the first begins, and the number of rows."""
+    if n_shards < 1:
+        raise ValueError("There must be at least one shard.")
     ranges = _summarize(rows, F.lit(fan_out_bits))
     n_rows = sum(part.rows for part in ranges)
     while True:

@@ -5,13 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.llm import jobs
-from offerlens.llm.sharding import assign_shards
+from offerlens.llm.sharding import assign_shards, write_shards
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents
+from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, with_clashing_columns
 
 
 def least_maximum(sizes: list[int], n_shards: int) -> int:
@@ -72,6 +73,16 @@ def test_awkward_rows_and_own_groups():
     assert assign_shards(documents([]), 3).collect() == []
 
 
+def test_written_shards_hold_their_rows_in_slot_order(tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = with_clashing_columns(documents([f"text {number % 150}" for number in range(200)]))
+    write_shards(docs, f"{tmp_path}/shards", 2)
+    files = [(shard, file) for shard in (0, 1) for file in sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))]
+    written = [(shard, row["doc_id"], row["row"]) for shard, file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 2
+    assert written == [(row.shard, row.doc_id, "row") for row in assign_shards(docs, 2).sort("shard", "slot").collect()]
+
+
 def test_the_job_fills_forty_shards_evenly(spark, sample_dir):
     sharded = jobs.shard_documents(spark, sample_dir)
     loads = dict(sharded.groupBy("shard").sum("size").collect())
