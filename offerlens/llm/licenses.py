@@ -94,7 +94,7 @@ def _canonical(word: str) -> str:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """Without entropy coding of literals, a block shrinks by just what it shares with the dictionary."""
+    """A compressor with small tables, which are quick to reset, that finds matches as short as a word."""
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY, window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=4
@@ -104,8 +104,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _spelled(words: Sequence[str]) -> bytes:
-    """The words as bytes to compress. Zstandard looks for no match in the last bytes, hence the padding."""
-    return f"\1 {' '.join(words)} \2\3\4\5\6\7\10\16".encode()
+    """The words as bytes to compress. Zstandard looks for no match at either end, hence the padding."""
+    return f"^ {' '.join(words)} ".encode() + bytes(range(1, 9))
 
 
 class _Wording:

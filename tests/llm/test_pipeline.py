@@ -6,6 +6,8 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
+from offerlens.cli import main
+from offerlens.llm import jobs
 from offerlens.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, edited, prose, with_clashing_columns
 
@@ -42,3 +44,9 @@ def test_the_character_count_follows_the_removed_lines(spark):
     docs = documents([f"é\n{footer}", footer, footer], n_chars=[0, 0, 0])
     cleaned = corpus_pipeline.remove_common_lines(spark, docs, "").orderBy("doc_id")
     assert [row.n_chars for row in cleaned.collect()] == [1, 0, len(footer)]
+
+
+def test_a_corpus_job_runs_from_the_command_line(tmp_path, capsys):
+    documents(["one two three"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert main(["token_counts", "--data", str(tmp_path), "--limit", "2"], [jobs]) == 0
+    assert "true" in capsys.readouterr().out
