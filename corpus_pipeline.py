@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm import jobs, lines, mixing, near_duplicates, pieces, quality
 from offerlens.session import build_session
-from offerlens.workspace import stage
+from offerlens.workspace import discard, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +73,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read from there."""
     docs = jobs.read_corpus(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    for number, (name, apply) in enumerate(STAGES):
+        previous, docs = docs, stage(apply(spark, docs, sf_dir), name)
+        if number:
+            discard(previous)
     return docs
 
 
