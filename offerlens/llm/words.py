@@ -53,22 +53,32 @@ class WordMemo:
         self._capacity = capacity
         self._words = pa.array([], pa.large_string())
         self._results = encode([])
-        self._uses = np.zeros(0)
+        self._uses = np.zeros(0, np.float32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of ``words``."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        numbers = numbered.indices[known:]
-        self._results = pa.concat_arrays([self._results, self._encode(numbered.dictionary[known:].to_pylist())])
-        self._words = numbered.dictionary
-        self._uses = np.pad(self._uses, (0, len(self._words) - known))
-        self._uses += np.bincount(numbers.to_numpy(), minlength=len(self._words))
-        results = self._results.take(numbers)
+        numbered = words.dictionary_encode()
+        slots, numbers = self._slots_of(numbered.dictionary), numbered.indices.to_numpy()
+        self._uses[slots] += np.bincount(numbers)
+        results = self._results.take(slots).take(numbers)
         if self._words.nbytes > 2 * self._capacity:
             self._forget_rare_words()
+        # The memo was copied to grow, and Arrow's allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return results
 
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered, after adding the new ones. Only the batch needs a hash table for this."""
+        in_batch = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        new_words = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
+        self._results = pa.concat_arrays([self._results, self._encode(new_words.to_pylist())])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        return slots
+
     def _forget_rare_words(self) -> None:
         by_use = np.argsort(-self._uses, kind="stable")
         sizes = pc.binary_length(self._words).to_numpy()[by_use] + 8
