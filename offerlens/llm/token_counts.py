@@ -1,5 +1,6 @@
 """Counting tokens in Arrow batches. Only the lengths leave Python, never the ids."""
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -45,6 +46,8 @@ Counter = Callable[[pa.Array, int], np.ndarray]
 
 @lru_cache(maxsize=1)
 def _json_counter(content: bytes) -> Counter:
+    # A task has one core, but the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
