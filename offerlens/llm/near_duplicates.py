@@ -81,7 +81,8 @@ def _duplicates(docs: DataFrame, settings: Settings) -> DataFrame:
     )
     copies = attach(sketched, originals, ["digest"], "left").withColumn("root", F.coalesce("root", "node"))
     members = stage(_shared_buckets(copies.where("node = root")), "buckets")
-    candidates = texts.join(members.select("node").distinct(), "node", "left_semi").distinct()
+    # The ids grow with the corpus, so they aren't broadcast. Hashing them by partition saves sorting the texts.
+    candidates = texts.join(members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi").distinct()
     words = stage(candidates.select("node", _hashed_words()), "candidate_words")
 
     groups = connected_components(_links_to_pivots(members, words, settings))
