@@ -168,8 +168,9 @@ def _able_to_link(texts: DataFrame, settings: Settings) -> DataFrame:
         found = [shingles.label_occurrences(_sequence(own, settings)).view(np.int64) for own in words]
         return pa.array(found, pa.list_(pa.int64()))
 
-    n_shingles = _n_shingles("words", settings).alias("n_shingles")
-    held = texts.select("node", "root", n_shingles, F.explode_outer(labelled("words")).alias("shingle"))
+    # Counted after the explosion, the length would copy all words of a text for each of its shingles.
+    measured = texts.withColumn("n_shingles", _n_shingles("words", settings))
+    held = measured.select("node", "root", "n_shingles", F.explode_outer(labelled("words")).alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("shared")).where("shared")
     counts = attach(held, shared, ["shingle"]).groupBy("node", "n_shingles").count()
     enough = F.col("count") * (2 - settings.threshold) >= F.col("n_shingles") * settings.threshold - 1e-6

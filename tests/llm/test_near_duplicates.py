@@ -106,7 +106,7 @@ def test_the_threshold_is_inclusive_and_reordered_text_is_no_copy():
 
 def test_odd_and_very_long_texts():
     long = prose(1, 120_000)
-    texts = [*ODD_TEXTS, "ONE\n", long, edited(long, [5, 60_000]), f"{long[:300_000]} {prose(2, 70_000)}"]
+    texts = [*ODD_TEXTS, "ONE\n", long, edited(long, [5, 60_000]), f"{long[:550_000]} {prose(2, 28_000)}"]
     texts += ["word " * 50_000, "word " * 49_000]
     assert list(dict(sorted(classes_of(texts).items())).values()) == [0, 0, 0, 3, 4, 5, 6, 7, 8, 3, 10, 10, 12, 13, 13]
 
