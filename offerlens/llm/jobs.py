@@ -81,14 +81,14 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output: str | None = No
     """Write all pages as WARC archives, and describe each page's payload as reading them back gives it."""
     folder = output or fresh_folder(spark, "archives")
     warc.write_warc(read_corpus(spark, data_dir, "pages"), folder)
-    records = warc.read_warc(spark, folder).select(
+    described = [
         F.col("page_id").try_cast("long").alias("page_id"),
         "record_type",
         F.coalesce("refers_to", "record_id").alias("stored_in"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
-    )
-    records = stage(records, "archived_pages")
+    ]
+    records = stage(warc.read_warc(spark, folder, described), "archived_pages")
     responses = records.where(F.col("record_type") == "response")
     originals = responses.select("stored_in", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     revisits = records.where(F.col("record_type") == "revisit").select("page_id", "record_type", "stored_in")

@@ -7,7 +7,7 @@ system that Spark reaches, a failed task leaves no file behind, and an archive o
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from itertools import groupby
 from operator import itemgetter
@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from offerlens.functions.expressions import ColumnOrName, computed_once
 from offerlens.llm import warc_records
 from offerlens.llm.columns import utf8
 from offerlens.llm.layout import one_row_per
 from offerlens.llm.workers import BATCH_BYTES, supply_library
 from offerlens.operators.skew import attach
 from offerlens.sources import paths
-from offerlens.sources.tables import empty_table
 from offerlens.workspace import stage
 
 MIN_REVISIT_BYTES = 100
@@ -48,21 +48,20 @@ _TEXT_FIELDS = {
     "refers_to": "warc-refers-to",
     "origin_id": "warc-segment-origin-id",
 }
-_NUMBER_FIELDS = {
-    "length": "content-length",
-    "segment": "warc-segment-number",
-    "total_length": "warc-segment-total-length",
-}
+_NUMBER_FIELDS = ("content-length", "warc-segment-number", "warc-segment-total-length")
 _STORED_RECORD = pa.schema(
     [
-        ("archive", pa.string()),
-        *((name, pa.string()) for name in _TEXT_FIELDS),
-        *((name, pa.int64()) for name in _NUMBER_FIELDS),
-        ("block", pa.binary()),
+        *((name, pa.string()) for name in ("archive", *_TEXT_FIELDS)),
+        ("segment", pa.int64()),
+        ("total_length", pa.int64()),
+        ("cut_off", pa.bool_()),
+        ("content", pa.binary()),
     ]
 )
 _DESCRIPTION = ["archive", "record_type", "url", "date", "page_id", "content_type", "payload_digest", "refers_to"]
 
+RECORD_COLUMNS = ("record_id", *_DESCRIPTION, "n_segments", "status", "payload")
+
 
 def write_warc(
     pages: DataFrame,
@@ -109,34 +108,31 @@ def write_warc(
             paths.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, columns: Sequence[ColumnOrName] = RECORD_COLUMNS) -> DataFrame:
     """One row for each record of the ``.warc.gz`` files in ``folder``, wherever its segments lie.
 
-    The columns are ``record_id``, ``archive``, ``record_type``, ``url``, ``date``, ``page_id``, ``content_type``,
-    ``payload_digest``, ``refers_to``, ``n_segments``, ``payload`` and ``status``. The payload of an HTTP message is
-    its body without chunked framing, that of a revisit is null, and any other is the record's block.
+    The archives are read now and only once, into a scratch table. So name in ``columns`` what is needed of the
+    ``RECORD_COLUMNS``, or expressions over them. The ``payload`` of an HTTP message is its body without chunked
+    framing, that of a revisit is null, and any other is the record's block.
 
-    A damaged record is reported with a null payload and one of the statuses ``missing_segment``, ``wrong_length``,
-    ``bad_framing`` and ``wrong_digest``; all others are ``ok``. Only hexadecimal SHA-256 digests are checked.
+    A damaged record is reported with a null payload and a ``status`` of ``missing_segment``, ``wrong_length``,
+    ``bad_framing`` or ``wrong_digest``; all others are ``ok``. Only hexadecimal SHA-256 digests are checked.
     Missing fields are null. A segment that is stored twice counts once. No archives give no rows.
     """
     supply_library(spark)
     stored = _stored_records(spark, folder)
-    whole = stored.where(F.col("segment").isNull()).select(
-        "record_id",
-        *_DESCRIPTION,
-        F.lit(1).alias("n_segments"),
-        "block",
-        F.when(F.length("block") != F.col("length"), "wrong_length").alias("damage"),
+    as_whole = {"n_segments": F.lit(1), "payload": F.col("content"), "damage": F.when(F.col("cut_off"), "wrong_length")}
+    is_whole = F.col("segment").isNull()
+    sorted_out = _with_status(stored.withColumns(as_whole)).select(
+        F.when(is_whole, F.struct(*columns)).alias("whole"), F.when(~is_whole, F.struct(*stored.columns)).alias("part")
     )
-    records = whole.unionByName(_reassembled(stored.where(F.col("segment").isNotNull())))
+    sorted_out = stage(sorted_out, "warc_records")
+    whole, segments = (sorted_out.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("whole", "part"))
+    return whole.union(_with_status(_reassembled(segments)).select(*columns))
 
-    @F.arrow_udf("binary")
-    def payload_of(blocks: pa.Array, are_http: pa.Array) -> pa.Array:
-        rows = zip(blocks.to_pylist(), are_http.to_pylist())
-        payloads = [warc_records.http_payload(block) if is_http else block for block, is_http in rows]
-        return pa.array(payloads, pa.binary())
 
+def _with_status(records: DataFrame) -> DataFrame:
+    """Add ``status`` from the known ``damage`` and the ``payload``, which stays only where it is sound."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     declared = F.nullif(F.regexp_extract(F.lower("payload_digest"), "^sha-?256:([0-9a-f]{64})$", 1), F.lit(""))
     status = (
@@ -146,12 +142,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         .when(declared != F.sha2("payload", 256), "wrong_digest")
         .otherwise("ok")
     )
-    return (
-        records.withColumn("payload", payload_of("block", F.lower("content_type").startswith("application/http")))
-        .withColumn("status", status)
-        .withColumn("payload", F.when((F.col("status") == "ok") & ~is_revisit, F.col("payload")))
-        .drop("block", "damage")
-    )
+    is_sound = (F.col("status") == "ok") & ~is_revisit
+    return records.withColumn("status", computed_once(status)).withColumn("payload", F.when(is_sound, F.col("payload")))
+
+
+def _payload(block: bytes, content_type: str | None) -> bytes | None:
+    return warc_records.http_payload(block) if (content_type or "").lower().startswith("application/http") else block
 
 
 def _revisits(captures: DataFrame) -> DataFrame:
@@ -218,7 +214,7 @@ def _batched(rows: Iterable[list], schema: pa.Schema) -> Iterator[pa.RecordBatch
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += len(row[-1]) + 256
+        size += len(row[-1] or b"") + 256
         if size >= BATCH_BYTES:
             yield pa.record_batch(list(zip(*held)), schema=schema)
             held, size = [], 0
@@ -226,21 +222,20 @@ def _batched(rows: Iterable[list], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.record_batch(list(zip(*held)), schema=schema)
 
 
+def _stored_row(archive: str, fields: dict[str, str], block: bytes) -> list:
+    """A row of ``_STORED_RECORD``. Its ``content`` is the payload of a whole record, or the block of a segment."""
+    length, segment, total_length = (warc_records.number(fields.get(field)) for field in _NUMBER_FIELDS)
+    content = _payload(block, fields.get("content-type")) if segment is None else block
+    return [archive, *map(fields.get, _TEXT_FIELDS.values()), segment, total_length, length != len(block), content]
+
+
 def _stored_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records as they lie in the archives. Spark never splits a gzip file, so its stretches come in order."""
-    schema = from_arrow_schema(_STORED_RECORD)
-    if not paths.exists(spark, folder):
-        return empty_table(spark, schema.toDDL())
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         rows = (
-            [
-                archive,
-                *(fields.get(field) for field in _TEXT_FIELDS.values()),
-                *(warc_records.number(fields.get(field)) for field in _NUMBER_FIELDS.values()),
-                block,
-            ]
+            _stored_row(archive, fields, block)
             for archive, own in groupby(stretches, itemgetter(0))
             for fields, block in warc_records.parse_records(map(itemgetter(1), own))
         )
@@ -249,15 +244,21 @@ def _stored_records(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.text(
         folder, lineSep=warc_records.BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
-    return text.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(parse, schema)
+    stretches = text.select("_metadata.file_path", F.col("value").cast("binary"))
+    return stretches.mapInArrow(parse, from_arrow_schema(_STORED_RECORD))
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Group segments by their first record, join them in order, and check that nothing is missing."""
+    """Group segments by their first record, join them in order, check that nothing is missing, and decode them."""
+
+    @F.arrow_udf("binary")
+    def payload_of(blocks: pa.Array, content_types: pa.Array) -> pa.Array:
+        return pa.array(map(_payload, blocks.to_pylist(), content_types.to_pylist()), pa.binary())
+
     parts = F.col("parts")
     described = (F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name) for name in _DESCRIPTION)
     gathered = segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
-        *described, F.array_sort(F.collect_list(F.struct("segment", "total_length", "block"))).alias("parts")
+        *described, F.array_sort(F.collect_list(F.struct("segment", "total_length", "content"))).alias("parts")
     )
     once_each = F.filter(parts, lambda part, index: ~part.eqNullSafe(F.get(parts, index - 1)))
     total_length = F.element_at(parts, -1)["total_length"]
@@ -265,7 +266,6 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     damage = F.when(~complete, "missing_segment").when(F.length("block") != total_length, "wrong_length")
     return (
         gathered.withColumn("parts", once_each)
-        .withColumn("block", F.array_join(parts["block"].cast("array<string>"), "").cast("binary"))
-        .withColumns({"n_segments": F.size(parts), "damage": damage})
-        .drop("parts")
+        .withColumn("block", F.array_join(parts["content"].cast("array<string>"), "").cast("binary"))
+        .withColumns({"n_segments": F.size(parts), "damage": damage, "payload": payload_of("block", "content_type")})
     )

@@ -1,6 +1,7 @@
 """Round trips through archives, and archives made by hand. All pages and all damage are made up."""
 
 import gzip
+import random
 import zlib
 
 import duckdb
@@ -72,6 +73,14 @@ def test_segments_spread_over_archives_come_back_whole(spark, tmp_path):
             assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
 
 
+def test_payloads_full_of_line_breaks_survive_any_buffer_boundary(spark, tmp_path):
+    chance = random.Random(1)
+    texts = [f"{at}" + "".join(chance.choices(["\r", "\n", "\r\n"], k=chance.randrange(2000))) for at in range(400)]
+    write_warc(pages([(at, None, text) for at, text in enumerate(texts)]), f"{tmp_path}/archives", segment_bytes=700)
+    records = read_warc(spark, f"{tmp_path}/archives", ["payload"])
+    assert rows_of(records) == sorted((text.encode(),) for text in texts)
+
+
 def test_equal_payloads_of_a_hundred_bytes_revisit_the_first(spark, tmp_path):
     large, small = "é" * 50, "x" * 99
     rows = [(2, "a b\r\nc", large), (1, None, large), (1, None, large), (None, "n", large)]
