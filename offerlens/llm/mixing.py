@@ -105,7 +105,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         .groupBy("row_key")
         .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
     )
-    rows = one_row_per(docs.select(whole_row(), _row_key()).join(copies, "row_key"), "row_key")
+    # Unless both keys have the very same type, the join casts one, and the texts are shuffled again after it.
+    keyed = docs.select(whole_row(), _row_key().cast(copies.schema["row_key"].dataType).alias("row_key"))
+    rows = one_row_per(keyed.join(copies, "row_key"), "row_key")
     return rows.select("row", F.explode(F.array_repeat(F.lit(True), "copies"))).select("row.*")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.llm import jobs, mixing
 from tests.builders import frame, read_rows
 from tests.comparison import rows_of
-from tests.llm.corpus import awkward_documents, documents, prose
+from tests.llm.corpus import awkward_documents, documents, plan_of, prose
 
 
 def reshared(sizes: dict, weights: dict, budget: float, epochs: float) -> dict:
@@ -71,11 +71,13 @@ def test_shards_get_their_quotas_and_tokens_repeat_only_after_all_were_used():
     assert rows_of(mixing.mix_sources(docs, weight, **options, seed=1).spans) != rows_of(mix.spans)
 
 
-def test_awkward_rows_are_mixed_and_keep_their_columns():
+def test_awkward_rows_are_mixed_in_one_shuffle_and_keep_their_columns(configure):
     docs = awkward_documents()
     mix = mixing.mix_sources(docs, F.lit(1), budget=5, max_epochs=2, block_tokens=1, n_shards=2)
     assert rows_of(mix.documents, "doc_id", "taken") == [(None, 0), (None, 120), *[(1, 120)] * 2, *[(2, 120)] * 2]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     mixed = mixing.mixed_documents(docs, mix)
+    assert "Exchange" not in plan_of(mixed).partition("Join")[0]
     assert mixed.columns == docs.columns
     assert Counter(mixed.collect()) == Counter(2 * docs.where("text IS NOT NULL").collect())
 
