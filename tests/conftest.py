@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("offerlens tests", settings)
     session.sparkContext.setLogLevel("ERROR")
