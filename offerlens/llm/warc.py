@@ -249,7 +249,10 @@ def _stored_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Group segments by their first record, join them in order, check that nothing is missing, and decode them."""
+    """Group segments by their first record, join them in order, check that nothing is missing, and decode them.
+
+    Copies of a segment are dropped as they arrive, so a group is no larger than its record.
+    """
 
     @F.arrow_udf("binary")
     def payload_of(blocks: pa.Array, content_types: pa.Array) -> pa.Array:
@@ -258,14 +261,12 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     parts = F.col("parts")
     described = (F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name) for name in _DESCRIPTION)
     gathered = segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
-        *described, F.array_sort(F.collect_list(F.struct("segment", "total_length", "content"))).alias("parts")
+        *described, F.array_sort(F.collect_set(F.struct("segment", "total_length", "content"))).alias("parts")
     )
-    once_each = F.filter(parts, lambda part, index: ~part.eqNullSafe(F.get(parts, index - 1)))
     total_length = F.element_at(parts, -1)["total_length"]
     complete = (parts["segment"] == F.sequence(F.lit(1).cast("long"), F.size(parts))) & total_length.isNotNull()
     damage = F.when(~complete, "missing_segment").when(F.length("block") != total_length, "wrong_length")
-    return (
-        gathered.withColumn("parts", once_each)
-        .withColumn("block", F.array_join(parts["content"].cast("array<string>"), "").cast("binary"))
-        .withColumns({"n_segments": F.size(parts), "damage": damage, "payload": payload_of("block", "content_type")})
+    block = F.array_join(parts["content"].cast("array<string>"), "").cast("binary")
+    return gathered.withColumn("block", block).withColumns(
+        {"n_segments": F.size(parts), "damage": damage, "payload": payload_of("block", "content_type")}
     )

@@ -134,6 +134,14 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     ]
 
 
+def test_a_record_that_is_stored_many_times_is_assembled_once(spark, tmp_path):
+    message = CHUNKED + warc_records.chunked(b"\xffpayload", 3)
+    segments = response("often", message[:21], Segment_Number=1) + continuation("often", 2, message[21:], len(message))
+    for name in ("one", "two", "three"):
+        (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(segments * 1000))
+    assert rows_of(read_warc(spark, str(tmp_path)), "n_segments", "status", "payload") == [(2, "ok", b"\xffpayload")]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages([]), f"{tmp_path}/archives")
     assert read_warc(spark, f"{tmp_path}/archives").collect() == []
