@@ -1,6 +1,9 @@
 """SentencePiece's text normalization, recording where in the source each normalized byte came from."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
@@ -11,17 +14,24 @@ _MARK_BYTES = SPACE_MARK.encode()
 
 
 class CharacterMap:
-    """A model's compiled replacement rules: a double-array trie of byte strings, then their replacements."""
+    """A model's compiled replacement rules: a double-array trie of byte strings, then their replacements.
 
-    def __init__(self, compiled: bytes):
+    The model's own ``symbols`` go before all rules and are replaced by themselves.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()):
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self._label = units & 0x800000FF
         self._ends_rule = (units >> 8 & 1).astype(bool)
         self._children = np.arange(len(units)) ^ ((units >> 10) << ((units & 0x200) >> 6))
         self._value = units & 0x7FFFFFFF
-        self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
+        replacements = [compiled[4 + trie_bytes :], *(symbol + b"\0" for symbol in symbols)]
+        self._replacements = np.frombuffer(b"".join(replacements), np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
+        self._symbols = dict(zip(symbols, accumulate(map(len, replacements))))
+        longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbol_ahead = re.compile(b"(?=(%b))" % longest_first)
 
     def apply(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """Replace the longest matching prefix again and again.
@@ -59,6 +69,9 @@ class CharacterMap:
             ends = self._ends_rule[nodes]
             matched[walkers[ends]] = depth
             replacement[walkers[ends]] = self._value[self._children[nodes[ends]]]
+        for found in self._symbol_ahead.finditer(data.tobytes()) if self._symbols else ():
+            at = np.searchsorted(starts, found.start())
+            matched[at], replacement[at] = len(found[1]), self._symbols[found[1]]
         return matched, replacement
 
 

@@ -78,11 +78,11 @@ class PieceModel:
     def __init__(self, content: bytes):
         model = sentencepiece_model_pb2.ModelProto.FromString(content)
         spec = model.normalizer_spec
-        shields_symbols = spec.precompiled_charsmap and any(piece.type == piece.USER_DEFINED for piece in model.pieces)
-        if model.trainer_spec.treat_whitespace_as_suffix or not spec.escape_whitespaces or shields_symbols:
-            raise ValueError("Suffix or unescaped spaces, and own symbols beside a character map, aren't supported.")
+        if model.trainer_spec.treat_whitespace_as_suffix or not spec.escape_whitespaces:
+            raise ValueError("Models with suffix or unescaped spaces aren't supported.")
 
-        character_map = CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
+        symbols = [piece.piece.encode() for piece in model.pieces if piece.type == piece.USER_DEFINED]
+        character_map = CharacterMap(spec.precompiled_charsmap, symbols) if spec.precompiled_charsmap else None
         self.normalizer = Normalizer(character_map, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
         self.splits_at_spaces = not any(SPACE_MARK in piece.piece.lstrip(SPACE_MARK) for piece in model.pieces)
         self._widths = np.array([1 if piece.type == piece.BYTE else _width(piece.piece) for piece in model.pieces])

@@ -23,9 +23,13 @@ from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, plan_of, p
 FRAGMENTS = [" ", " ", "the", "A", "7", "\n", "\t", "\0", "▁", " ", "​", "́", "e", "ﬁ", "㍿", "´", "ｶ", "ﾞ"]
 FRAGMENTS += ["ᄒ", "ᅡ", "ᆫ", "🦩", "�"]
 
+# Symbols that NFKC would change, that overlap, and of which one begins another.
+SYMBOLS = ["ﬁ7", "ﬁ7ｶ", "7ｶﾞ", "㍿"]
+FRAGMENTS += SYMBOLS
+
 
 def variant(name: str) -> bytes:
-    """The given vocabulary as it is, behind the library's NFKC rules, or also without its byte pieces."""
+    """The given vocabulary as it is, behind the library's NFKC rules, and then without byte pieces or with symbols."""
     model = sentencepiece_model_pb2.ModelProto.FromString(read_model(jobs.PIECE_MODEL))
     if name != "given":
         rules = Path(sentencepiece.__file__).parent / "package_data" / "nmt_nfkc.bin"
@@ -34,10 +38,13 @@ def variant(name: str) -> bytes:
     if name == "unknowns":
         model.trainer_spec.byte_fallback = False
         del model.pieces[3:259]
+    if name == "symbols":
+        for symbol in SYMBOLS:
+            model.pieces.add(piece=symbol, type="USER_DEFINED")
     return model.SerializeToString()
 
 
-@pytest.fixture(scope="module", params=["given", "mapped", "squeezed", "unknowns"])
+@pytest.fixture(scope="module", params=["given", "mapped", "squeezed", "unknowns", "symbols"])
 def models(request):
     content = variant(request.param)
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
