@@ -4,17 +4,22 @@ Equal vectors are merged first. Every other one is at home in the cell of its ne
 the cells whose border is close, so that a border rarely parts two near duplicates. A cell's residents are
 compared with everyone in it, in tiles of bounded size. A tile reports counts and a spanning forest, never its
 pairs, so a large group costs matrix products but no rows.
+
+The residents within half the threshold's angle of their centroid are the cell's core. By the triangle inequality
+they all link with each other, so they are counted and not compared, and a tight group takes linear time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from offerlens.llm.columns import fingerprint, sampled
 from offerlens.llm.layout import into_tiles
@@ -24,9 +29,15 @@ from offerlens.operators.skew import attach
 from offerlens.workspace import stage
 
 _SCORES_AT_ONCE = 2**21
+_PRODUCT_SIDE = 512
+# More than the error of a cosine with a centroid, which is taken in single precision.
+_ROUNDING = 1e-4
 # Centroid sums are kept as integers of this resolution, so that they don't depend on the order of addition.
 _SUM_SCALE = 2**24
 
+_CORE, _RIM, _VISITORS = range(3)
+_LOCATION = pa.struct([("cells", pa.list_(pa.int32())), ("in_core", pa.bool_())])
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -37,6 +48,9 @@ class Settings:
 
     A pair at the threshold lies a distance d apart, of which typically d / √dimensions runs across any one border.
     ``reach`` is how many times that the search covers. At ``math.inf`` it covers all of d and misses no pair.
+
+    Cells are split into blocks of twice the median cell or of ``block_vectors``, whichever is more, as far as their
+    doubles fit ``max_block_bytes``. A task holds two blocks. Their size changes the work, never the result.
     """
 
     threshold: float = 0.95
@@ -45,6 +59,7 @@ class Settings:
     iterations: int = 4
     max_centroid_bytes: int = 64 * 2**20
     block_vectors: int = 1024
+    max_block_bytes: int = 32 * 2**20
 
 
 def embedding_classes(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -68,8 +83,10 @@ def embedding_classes(vectors: DataFrame, settings: Settings = Settings()) -> Da
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, settings.threshold)
 
-    tiles = _tiled(points, settings).groupBy("cell", "low_block", "high_block")
-    found = stage(tiles.applyInArrow(compare_tile, "node long, root long, links long"), "vector_links")
+    locations = stage(_locations(points, settings), "cells")
+    tiles = _tiled(points, locations, settings).groupBy("cell", "low_block", "high_block")
+    compared = tiles.applyInArrow(compare_tile, "node long, root long, links long")
+    found = stage(compared.union(_core_links(locations)), "vector_links")
     linked = (
         points.drop("embedding")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -114,7 +131,7 @@ def fit_centroids(points: DataFrame, n_points: int, dimensions: int, settings: S
     seeds = sample.orderBy("digest.low").limit(n_cells).toArrow()["embedding"].combine_chunks()
     centroids = _unit(_matrix(seeds) if len(seeds) else np.ones((1, dimensions)))
     for _ in range(settings.iterations):
-        centroids = _recentered(sample, centroids)
+        centroids = _recentered(sample, _distinct_directions(centroids, settings.threshold))
     return centroids
 
 
@@ -135,21 +152,30 @@ def _recentered(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return _unit(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
 
 
-def _cells_near(embeddings: pa.Array, centroids: np.ndarray, margin: float) -> pa.Array:
-    """For each vector its home cell, then the cells whose border with that lies within ``margin`` of it."""
-    found = [pa.array([], pa.list_(pa.int32()))]
+def _distinct_directions(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """The centroids that are no near duplicate of an earlier one, so that no border runs through a dense group."""
+    step = max(1, _SCORES_AT_ONCE // len(centroids))
+    strips = (centroids[first : first + step] for first in range(0, len(centroids), step))
+    earliest_alike = [(strip @ centroids.T >= threshold - _ROUNDING).argmax(axis=1) for strip in strips]
+    return centroids[np.concatenate(earliest_alike) == np.arange(len(centroids))]
+
+
+def _locate(embeddings: pa.Array, centroids: np.ndarray, margin: float, core_cosine: float) -> pa.Array:
+    """For each vector its home cell, then those whose border with that is within ``margin``, and if it is in a core."""
+    found = [pa.array([], _LOCATION)]
     for _, scores in _scored(embeddings, centroids):
-        home = scores.argmax(axis=1)
+        home, best = scores.argmax(axis=1), scores.max(axis=1)
         spacing = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-        vector, cell = np.nonzero(scores.max(axis=1, keepdims=True) - scores <= margin * spacing + 1e-5)
+        vector, cell = np.nonzero(best[:, None] - scores <= margin * spacing + _ROUNDING)
         home_first = cell[np.lexsort((cell != home[vector], vector))].astype(np.int32)
         edges = np.searchsorted(vector, np.arange(len(scores) + 1)).astype(np.int32)
-        found.append(pa.ListArray.from_arrays(edges, home_first))
+        fields = [pa.ListArray.from_arrays(edges, home_first), best >= core_cosine + _ROUNDING]
+        found.append(pa.StructArray.from_arrays(fields, fields=list(_LOCATION)))
     return pa.concat_arrays(found)
 
 
-def _tiled(points: DataFrame, settings: Settings) -> DataFrame:
-    """Each point in each tile of its ``cells``. Vectors of an unusual length share one cell per length."""
+def _locations(points: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``node`` with its ``copies``, ``cells`` and ``in_core``. Vectors of an unusual length share one cell."""
     length = F.size("embedding")
     usual = points.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions, n_points = usual or (1, 0)
@@ -157,63 +183,96 @@ def _tiled(points: DataFrame, settings: Settings) -> DataFrame:
     centroids = fit_centroids(regular, n_points, dimensions, settings)
     # One of two vectors on either side of a border is within half their distance across it.
     margin = math.sqrt(2 - 2 * settings.threshold) * min(1.0, settings.reach / math.sqrt(dimensions)) / 2
+    core_cosine = math.cos(math.acos(settings.threshold) / 2)
+
+    @F.arrow_udf(from_arrow_type(_LOCATION))
+    def locate(embeddings: pa.Array) -> pa.Array:
+        return _locate(embeddings, centroids, margin, core_cosine)
+
+    located = regular.withColumn("location", locate("embedding")).select("node", "copies", "location.*")
+    return located.union(points.where(length != dimensions).select("node", "copies", F.array(-length), F.lit(False)))
+
+
+def _core_links(locations: DataFrame) -> DataFrame:
+    """Each ``node`` of a core, with one ``root`` for the core and its ``links`` to all the others in it."""
+    members = locations.where("in_core").withColumn("cell", F.col("cells")[0])
+    cores = members.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return attach(members, cores, ["cell"]).select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
 
-    @F.arrow_udf("array<int>")
-    def cells_near(embeddings: pa.Array) -> pa.Array:
-        return _cells_near(embeddings, centroids, margin)
+def _memberships(located: DataFrame) -> DataFrame:
+    """Each row once for each ``cell`` that it is in, with its ``ring`` there."""
+    ring = F.when(F.col("cell") != F.col("cells")[0], _VISITORS).when(F.col("in_core"), _CORE).otherwise(_RIM)
+    return located.withColumn("cell", F.explode("cells")).withColumn("ring", ring)
 
-    assigned = regular.select("node", cells_near("embedding").alias("cells"))
-    assigned = stage(assigned.union(points.where(length != dimensions).select("node", F.array(-length))), "cells")
-    sizes = assigned.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-    filed = points.select("node", "embedding", "copies").join(assigned, "node").withColumn("cell", F.explode("cells"))
-    blocks = F.ceil(F.col("count") / settings.block_vectors)
-    sized = attach(filed, stage(sizes, "cell_sizes"), ["cell"])
-    return into_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks).drop("count")
+
+def _tiled(points: DataFrame, locations: DataFrame, settings: Settings) -> DataFrame:
+    """Each point in each tile of its cells. A cell that fits a block is one tile.
+
+    In a larger one, the core, the rim of other residents and the visitors get blocks of their own, numbered in
+    that order. Those of the core don't meet each other, and neither do those of the visitors.
+    """
+    rings = _CORE, _RIM, _VISITORS
+    ring_sizes = F.array(*(F.count_if(F.col("ring") == ring) for ring in rings)).alias("ring_sizes")
+    sizes = stage(_memberships(locations).groupBy("cell").agg(F.count("*").alias("members"), ring_sizes), "cell_sizes")
+    typical = sizes.agg(F.percentile_approx("members", 0.5)).first()[0] or 0
+    affordable = F.ceil(settings.max_block_bytes / 8 / F.size("embedding"))
+    block_size = F.least(F.lit(max(settings.block_vectors, 2 * typical)), affordable)
+
+    fits = F.col("members") <= block_size
+    needed = [F.ceil(F.col("ring_sizes")[ring] / block_size) for ring in rings]
+    blocks = [F.when(fits, int(ring == _RIM)).otherwise(needed[ring]) for ring in rings]
+    members = attach(_memberships(points.select("node", "embedding").join(locations, "node")), sizes, ["cell"])
+    members = members.withColumns(
+        {"edges": F.array(F.lit(0), *accumulate(blocks)), "ring": F.when(fits, _RIM).otherwise(F.col("ring"))}
+    )
+    edges, ring = F.col("edges"), F.col("ring")
+    block = edges[ring] + F.pmod(F.xxhash64("node"), edges[ring + 1] - edges[ring])
+    first = F.when(ring == _CORE, edges[_RIM]).otherwise(0)
+    end = F.when(ring == _VISITORS, edges[_VISITORS]).otherwise(edges[len(rings)])
+    return into_tiles(members.where(first < end), block, end, first).drop("members", "ring_sizes", "edges", "ring")
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Each linked ``node`` of the tile with its number of ``links`` there and one ``root`` per component."""
     cell, low_block, high_block = (tile[name][0].as_py() for name in ("cell", "low_block", "high_block"))
-    block, node, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
+    block, node, copies, in_core = (tile[name].to_numpy() for name in ("block", "node", "copies", "in_core"))
     cells, matrix = tile["cells"].combine_chunks(), _matrix(tile["embedding"].combine_chunks())
-    home, norms = pc.list_element(cells, 0).to_numpy(), np.linalg.norm(matrix, axis=1)
-
-    def close_pairs(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    home = pc.list_element(cells, 0).to_numpy()
+    visits = np.sort((pc.list_parent_indices(cells).to_numpy() << 32) + cells.flatten().to_numpy())
+
+    def counted_elsewhere(host: np.ndarray, guest: np.ndarray) -> np.ndarray:
+        mirrored = (low_block == high_block) & (host >= guest)
+        # Two vectors that visit each other's homes meet twice, and the lower cell counts them.
+        visit = (host << 32) + home[guest]
+        met_before = (home[guest] < cell) & (visits.take(np.searchsorted(visits, visit), mode="clip") == visit)
+        return np.where(home[guest] == cell, mirrored | (in_core[host] & in_core[guest]), met_before)
+
+    hosts, guests = np.flatnonzero((block == low_block) & (home == cell)), np.flatnonzero(block == high_block)
+    links, root = np.zeros(len(node), np.int64), np.arange(len(node))
+    for pairs in _close_pairs(matrix, hosts, guests, threshold):
+        host, guest = pairs[:, ~counted_elsewhere(*pairs)]
+        np.add.at(links, host, copies[guest])
+        np.add.at(links, guest, copies[host])
+        root = _joined(root, host, guest)
+    return pa.table({"node": node, "root": node[root], "links": links}).filter(links > 0)
+
+
+def _close_pairs(matrix: np.ndarray, ones: np.ndarray, others: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """The pairs of a row among ``ones`` and one among ``others`` that reach the threshold, one product at a time."""
+    norms = np.linalg.norm(matrix, axis=1)
+    strips = (np.split(side, range(_PRODUCT_SIDE, len(side), _PRODUCT_SIDE)) for side in (ones, others))
+    for rows, columns in product(*strips):
         cosines = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns])
         row, column = np.nonzero(cosines >= threshold)
-        return np.stack([np.flatnonzero(rows)[row], np.flatnonzero(columns)[column]])
-
-    resident, low, high = home == cell, block == low_block, block == high_block
-    pairs = close_pairs(low & resident, high)
-    if low_block == high_block:
-        pairs = pairs[:, (pairs[0] < pairs[1]) | ~resident[pairs[1]]]
-    else:
-        pairs = np.hstack([pairs, close_pairs(high & resident, low & ~resident)])
-    # Two vectors that visit each other's homes meet twice, and the lower cell counts them.
-    host, guest = pairs[:, ~((home[pairs[1]] < cell) & _visits_home_of(cells, home, *pairs))]
-
-    links = np.bincount(host, copies[guest], len(node)) + np.bincount(guest, copies[host], len(node))
-    found = pa.table({"node": node, "root": node[_roots(len(node), host, guest)], "links": links.astype(np.int64)})
-    return found.filter(links > 0)
-
-
-def _visits_home_of(cells: pa.Array, home: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each pair of rows, whether the ``cells`` of the one include the ``home`` of the other."""
-    homes, home_number = np.unique(home, return_inverse=True)
-    member, listed = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
-    is_a_home = np.isin(listed, homes)
-    visits = np.zeros((len(cells), len(homes)), bool)
-    visits[member[is_a_home], np.searchsorted(homes, listed[is_a_home])] = True
-    return visits[one, home_number[other]]
-
-
-def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The smallest node connected to each, by hooking trees together and flattening them."""
-    root = np.arange(n_nodes)
-    while len(one):
+        yield np.stack([rows[row], columns[column]])
+
+
+def _joined(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each node's ``root`` once these pairs are linked as well, by hooking trees together and flattening them."""
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while (root != root[root]).any():
             root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
     return root

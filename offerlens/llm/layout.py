@@ -31,15 +31,15 @@ def with_offsets(rows: DataFrame, group: str, group_rows: Column, length: Column
     )
 
 
-def into_tiles(rows: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
-    """Copy each row to the tiles in which its ``block`` meets the blocks from 0 to ``partner_blocks`` - 1.
+def into_tiles(rows: DataFrame, block: Column, end: Column, first: Column | int = 0) -> DataFrame:
+    """Copy each row to the tiles in which its ``block`` meets the one or more blocks from ``first`` to ``end`` - 1.
 
     Adds ``block``, and ``low_block`` and ``high_block``, which together with the group name a tile. A tile
     holds the rows of at most two blocks however large the group is.
     """
     return (
         rows.withColumn("block", block.cast("int"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partner_blocks.cast("int") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(first).cast("int"), end.cast("int") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .drop("partner")
     )

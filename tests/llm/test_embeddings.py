@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from offerlens.llm import embeddings, layout
 from offerlens.llm.embeddings import Settings, embedding_classes
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -32,9 +33,26 @@ def test_the_full_reach_counts_every_link_once(block_vectors):
     chance = np.random.default_rng(1)
     scattered = chance.normal(size=(400, 6))
     crowd = scattered[0] + chance.normal(size=(150, 6)) * 0.15
-    matrix = np.concatenate([scattered, crowd, scattered[[1] * 200], scattered[:20] * 3])
-    found = embedding_classes(table(matrix.tolist()), Settings(reach=math.inf, block_vectors=block_vectors))
-    assert rows_of(found) == all_pairs(matrix)
+    fraying = unit(scattered)[2] + chance.normal(size=(700, 6)) * chance.uniform(0, 0.15, size=(700, 1))
+    matrix = np.concatenate([scattered, crowd, scattered[[1] * 200], scattered[:20] * 3, fraying, fraying[:50]])
+    settings = Settings(reach=math.inf, max_block_bytes=block_vectors * matrix[0].nbytes)
+    assert rows_of(embedding_classes(table(matrix.tolist()), settings)) == all_pairs(matrix)
+
+
+def test_a_tight_group_of_a_third_of_the_rows_is_not_multiplied(monkeypatch):
+    tile_rows = []
+
+    def counted_tiles(*arguments):
+        tiles = layout.into_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embeddings, "into_tiles", counted_tiles)
+    chance = np.random.default_rng(3)
+    scattered = chance.normal(size=(3000, 64))
+    matrix = np.concatenate([scattered, scattered[0] + chance.normal(size=(1500, 64)) * 0.05])
+    assert rows_of(embedding_classes(table(matrix.tolist()), Settings(block_vectors=16))) == all_pairs(matrix)
+    assert tile_rows[0] < 3 * len(matrix)
 
 
 def test_recall_of_pairs_barely_above_the_threshold():
