@@ -4,9 +4,9 @@
    the smallest id is the pivot, and all sketches with the same pivot make up one bucket.
 2. Each bucket's pivot is aligned with the others. That takes one alignment per member and joins most of any
    group of near copies, however large.
-3. Buckets that still span several groups are finished exactly. Documents with too few shingles in common with
-   all other groups together can't link and leave, which empties the buckets made by shared boilerplate. The
-   rest meet in tiles of bounded size, where only pairs from different groups are compared.
+3. Buckets that still span several groups are finished exactly. A document leaves if all that it has in common
+   with other groups is too little for any partner in the bucket, which empties the buckets made by shared
+   boilerplate. The rest meet in tiles of bounded size, where only pairs from different groups are compared.
 
 So every similar pair that shares a sketch ends up in one group, and no step lists the pairs of a bucket.
 """
@@ -148,7 +148,8 @@ def _remaining_links(members: DataFrame, groups: DataFrame, words: DataFrame, se
     open_buckets = grouped.groupBy("pivot").agg(has_open_pair.alias("open")).where("open").select("pivot")
     unsettled = stage(attach(grouped, open_buckets, ["pivot"]), "unsettled")
     texts = words.join(unsettled.select("node", "root").distinct(), "node")
-    hopeful = stage(unsettled.join(_able_to_link(texts, settings), "node"), "hopeful")
+    able = stage(unsettled.join(_able_to_link(texts, settings), "node"), "able_to_link")
+    hopeful = stage(_with_possible_partner(able, settings.threshold), "hopeful")
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, settings)
@@ -158,7 +159,7 @@ def _remaining_links(members: DataFrame, groups: DataFrame, words: DataFrame, se
 
 
 def _able_to_link(texts: DataFrame, settings: Settings) -> DataFrame:
-    """Each ``node``, with its ``n_shingles``, that shares enough shingles with other groups to be similar to one.
+    """Each ``node`` that shares enough with other groups to be similar to one: ``n_shared`` of its ``n_shingles``.
 
     The best partner has nothing but the shared shingles, so their share must reach threshold / (2 - threshold).
     """
@@ -174,7 +175,21 @@ def _able_to_link(texts: DataFrame, settings: Settings) -> DataFrame:
     shared = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("shared")).where("shared")
     counts = attach(held, shared, ["shingle"]).groupBy("node", "n_shingles").count()
     enough = F.col("count") * (2 - settings.threshold) >= F.col("n_shingles") * settings.threshold - 1e-6
-    return counts.where(enough).drop("count")
+    return counts.where(enough).withColumnRenamed("count", "n_shared")
+
+
+def _with_possible_partner(members: DataFrame, threshold: float) -> DataFrame:
+    """The members for which their bucket may hold a similar text.
+
+    A pair matches no more than either text shares, and must match the threshold's part of its mean length. So a
+    text must share enough for the bucket's shortest, and may fall below the threshold's part of its own length
+    only by as much as another exceeds it.
+    """
+    spare = F.col("n_shared") - threshold * F.col("n_shingles")
+    best = members.groupBy("pivot").agg(F.min("n_shingles").alias("shortest"), F.max(spare).alias("most_spare"))
+    beside_shortest = F.col("n_shared") - threshold * (F.col("n_shingles") + F.col("shortest")) / 2
+    is_possible = F.least(beside_shortest, spare + F.col("most_spare")) > -1e-6
+    return attach(members, best, ["pivot"]).where(is_possible).select(members.columns)
 
 
 def _tiled(members: DataFrame, settings: Settings) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.llm.layout import into_tiles
 from tests.builders import frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -58,6 +59,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def count_tile_rows(monkeypatch, operator) -> list[int]:
+    """A list that receives the number of rows whenever the module ``operator`` deals rows into tiles."""
+    counts = []
+
+    def counted(*arguments) -> DataFrame:
+        tiles = into_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(operator, "into_tiles", counted)
+    return counts
+
+
 def components(nodes: list, links: list[tuple]) -> dict:
     """The smallest node that each node is connected with."""
     group = {node: {node} for node in nodes}

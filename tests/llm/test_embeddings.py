@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from offerlens.llm import embeddings, layout
+from offerlens.llm import embeddings
 from offerlens.llm.embeddings import Settings, embedding_classes
 from tests.builders import frame
 from tests.comparison import rows_of
-from tests.llm.corpus import components, with_clashing_columns
+from tests.llm.corpus import components, count_tile_rows, with_clashing_columns
 
 
 def table(vectors: list, ids: list | None = None, number: str = "FLOAT"):
@@ -40,14 +40,7 @@ def test_the_full_reach_counts_every_link_once(block_vectors):
 
 
 def test_a_tight_group_of_a_third_of_the_rows_is_not_multiplied(monkeypatch):
-    tile_rows = []
-
-    def counted_tiles(*arguments):
-        tiles = layout.into_tiles(*arguments)
-        tile_rows.append(tiles.count())
-        return tiles
-
-    monkeypatch.setattr(embeddings, "into_tiles", counted_tiles)
+    tile_rows = count_tile_rows(monkeypatch, embeddings)
     chance = np.random.default_rng(3)
     scattered = chance.normal(size=(3000, 64))
     matrix = np.concatenate([scattered, scattered[0] + chance.normal(size=(1500, 64)) * 0.05])

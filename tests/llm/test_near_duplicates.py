@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlens.llm import shingles
+from offerlens.llm import near_duplicates, shingles
 from offerlens.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
 from tests.builders import read_rows
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, awkward_documents, components, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, awkward_documents, components, count_tile_rows, documents, edited, prose
 
 
 def common_subsequence(one, other) -> int:
@@ -92,6 +92,18 @@ def test_no_link_is_lost_in_crowded_buckets(options):
     assert classes_of(texts, options) == expected
 
 
+def test_texts_that_are_three_quarters_boilerplate_never_meet(monkeypatch):
+    tile_rows = count_tile_rows(monkeypatch, near_duplicates)
+    texts = [f"{prose(0, 150)} {prose(1 + at, 45 + at % 10)}" for at in range(600)]
+    assert classes_of(texts) == {at: at for at in range(600)}
+    assert tile_rows == [0]
+
+
+def test_one_short_text_links_those_whose_boilerplate_is_just_enough():
+    texts = [f"{prose(0, 104)} {prose(1 + at, own)}" for at, own in enumerate([49, 42, 41, 40, 39, 30, 10])]
+    assert classes_of(texts) == all_pairs_classes(texts) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 3}
+
+
 def test_a_pair_that_is_never_first_in_its_buckets_is_linked():
     text = prose(1, 4000)
     texts = [edited(text, [1000, 3000]), text, f"{text} more"]
