@@ -1,26 +1,50 @@
 """Spelling suggestions: the known search that is one typing slip away from an unknown one.
 
 Texts aren't compared with each other. Both sides spell out patterns in which a space, which no key
-contains, stands for any one character, and equal patterns are joined by their hash.
+contains, stands for any one character, and equal patterns are joined by their hash. A key has several
+patterns for each of its characters, so they carry its number and not its text.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.deals import priced
 from offerlens.operators.history import with_query_key
 from offerlens.operators.requests import demand
+from offerlens.workspace import stage
+
+# The keys of one task have about so many characters in all, and a character gives up to four patterns.
+_CHARACTERS_PER_TASK = 500_000
 
 
-def _with_patterns(keys: DataFrame, edits: list[tuple[int, Column]]) -> DataFrame:
-    """The ``pattern`` of each edit at each ``place`` of a key; an edit cuts characters and puts text there."""
+def _patterns(keys: DataFrame, number: str, edits: list[tuple[int, Column]], tasks: int) -> DataFrame:
+    """A key's ``number`` with the ``pattern`` of each edit at each place; an edit replaces characters by text."""
     place = F.col("place")
     patterns = (
         F.xxhash64(F.concat(F.left("query_key", place), text, F.substr("query_key", place + cut + 1)))
         for cut, text in edits
     )
-    places = keys.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("query_key"))))
-    return places.select(*keys.columns, F.explode(F.array(*patterns)).alias("pattern"))
+    places = keys.repartition(tasks, number).withColumn("place", F.explode(F.sequence(F.lit(0), F.length("query_key"))))
+    return places.select(number, F.explode(F.array(*patterns)).alias("pattern"))
+
+
+def _near_in_length(keys: DataFrame, others: DataFrame) -> DataFrame:
+    """The keys at most one character longer or shorter than one of the ``others``, as a slip leaves them.
+
+    Texts of n characters in all have at most √(2n) lengths, so these can be copied to every task.
+    """
+    length = F.length("query_key")
+    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
+    return keys.join(F.broadcast(lengths), length == F.col("length"), "left_semi")
+
+
+def _task_count(known: DataFrame, unknown: DataFrame) -> int:
+    """Spark would size the tasks by the keys, which are far smaller than their patterns."""
+    keys = known.select("query_key").union(unknown.select("query_key"))
+    characters = keys.agg(F.sum(F.length("query_key"))).first()[0] or 0
+    return max(keys.sparkSession.sparkContext.defaultParallelism, math.ceil(characters / _CHARACTERS_PER_TASK))
 
 
 def suggest_searches(requests: DataFrame, offers: DataFrame) -> DataFrame:
@@ -30,21 +54,31 @@ def suggest_searches(requests: DataFrame, offers: DataFrame) -> DataFrame:
     that no slip explains get no row.
     """
     per_spelling = with_query_key(priced(offers).groupBy("search_query").count())
-    known = per_spelling.groupBy("query_key").agg(F.sum("count").alias("offers"))
-    unknown = demand(requests).join(known, "query_key", "left_anti")
+    totals = per_spelling.groupBy("query_key").agg(F.sum("count").alias("offers"))
+    ranked = totals.orderBy(F.desc("offers"), "query_key").withColumn("rank", F.monotonically_increasing_id())
+    known = stage(ranked, "known-keys")
+    unmatched = _near_in_length(demand(requests).join(known, "query_key", "left_anti"), known)
+    unknown = stage(unmatched.withColumn("number", F.monotonically_increasing_id()), "unknown-keys")
+    tasks = _task_count(known, unknown)
 
     nothing, wildcard = F.lit(""), F.lit(" ")
     swapped = F.reverse(F.substr("query_key", F.col("place") + 1, F.lit(2)))
+    candidates = _near_in_length(known, unknown)
     meant = (
-        _with_patterns(known, [(0, nothing), (1, wildcard)])
+        _patterns(candidates, "rank", [(1, wildcard)], tasks)
+        .unionByName(candidates.select("rank", F.xxhash64("query_key").alias("pattern")))
+        .repartition(tasks, "pattern")
         .groupBy("pattern")
-        .agg(F.min(F.struct((-F.col("offers")).alias("rarity"), "query_key")).alias("best"))
+        .agg(F.min("rank").alias("rank"))
     )
+    suggested = known.select("rank", "query_key", "offers").toDF("rank", "suggested_key", "suggested_offers")
     return (
-        _with_patterns(unknown, [(1, wildcard), (0, wildcard), (1, nothing), (2, swapped)])
-        .join(meant, "pattern")
-        .groupBy("query_key", "requests")
-        .agg(F.min("best").alias("best"))
-        .select("query_key", "requests", "best.query_key", -F.col("best.rarity"))
-        .toDF("query_key", "requests", "suggested_key", "suggested_offers")
+        _patterns(unknown, "number", [(1, wildcard), (0, wildcard), (1, nothing), (2, swapped)], tasks)
+        .repartition(tasks, "pattern")
+        .join(meant.hint("merge"), "pattern")
+        .groupBy("number")
+        .agg(F.min("rank").alias("rank"))
+        .join(unknown, "number")
+        .join(suggested, "rank")
+        .select("query_key", "requests", "suggested_key", "suggested_offers")
     )

@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+import re
 
 import pytest
 
@@ -70,3 +71,15 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffles_of(capsys):
+    """The shuffles in a plan, each as the names of its columns and the text of its partitioning."""
+
+    def find(rows):
+        rows.explain("formatted")
+        found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+        return [(set(re.findall(r"(\w+)#", columns)), partitioning) for columns, partitioning in found]
+
+    return find

@@ -108,6 +108,23 @@ def test_suggestions_match_trying_every_slip():
     assert rows_of(suggest_searches(frame("search_requests", requests), frame("offers", offers))) == sorted(expected)
 
 
+def test_long_searches_get_suggestions_without_a_copy_of_the_text_per_pattern(shuffles_of):
+    text = "phone" * 200
+    slips = [text[1:], f"{text}s", f"hp{text[2:]}"]
+    requests = [request(number, typed) for number, typed in enumerate([*slips, text[2:], text * 2])]
+    found = suggest_searches(frame("search_requests", requests), frame("offers", [offer(search_query=text)]))
+    with_patterns = [columns for columns, _ in shuffles_of(found) if "pattern" in columns]
+    assert sorted(map(sorted, with_patterns)) == [["number", "pattern"], ["pattern", "rank"]]
+    assert rows_of(found) == [(typed, 1, text, 1) for typed in sorted(slips)]
+
+
+def test_more_text_gives_more_tasks_for_the_patterns(shuffles_of, monkeypatch):
+    monkeypatch.setattr("offerlens.operators.suggestions._CHARACTERS_PER_TASK", 1)
+    found = suggest_searches(frame("search_requests", [request(1, "phones")]), frame("offers", [offer()]))
+    by_pattern = [partitioning for columns, partitioning in shuffles_of(found) if "pattern" in columns]
+    assert [", 11)" in partitioning for partitioning in by_pattern] == [True, True]
+
+
 def test_titles_resolve_to_items():
     phone, dock = "Acme Nova 5", ("dock", "new", "")
     items = {
