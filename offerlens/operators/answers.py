@@ -7,6 +7,7 @@ from offerlens.operators.documents import decode_documents, document_summaries,
 from offerlens.operators.history import with_query_key
 from offerlens.operators.requests import demand
 from offerlens.operators.skew import attach, first_per_key
+from offerlens.workspace import stage
 
 
 def look_up(requests: DataFrame, documents: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def last_requested_answers(requests: DataFrame, deals: DataFrame) -> DataFrame:
     winners = first_per_key(answered, ["query_key"], [F.desc("last_request")], 1, "place").select(
         "search_query", "query_key", F.col("search_query").alias("query"), "total_listings"
     )
-    return attach(deals.drop("query_key"), winners, ["search_query"])
+    return attach(deals.drop("query_key"), stage(winners, "last-requested"), ["search_query"])
 
 
 def keys_to_refresh(requests: DataFrame, documents: DataFrame, offers: DataFrame) -> DataFrame:

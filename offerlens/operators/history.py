@@ -8,6 +8,7 @@ from offerlens.functions.numbers import is_finite
 from offerlens.functions.prices import usable_price
 from offerlens.functions.text import query_key
 from offerlens.operators.ingest import extract_offers
+from offerlens.operators.membership import drop_keys, keep_keys
 from offerlens.operators.skew import attach, first_per_key
 from offerlens.workspace import stage
 
@@ -57,7 +58,7 @@ def unseen_offers(history: DataFrame, responses: DataFrame, search_url: str = SE
     """
     landed = stage(with_query_key(extract_offers(responses, search_url)), "landed-offers")
     held = attach(history.select("response_id"), landed.select("response_id").distinct(), ["response_id"], "left_semi")
-    return landed.join(held.distinct(), "response_id", "left_anti")
+    return drop_keys(landed, stage(held.dropna().distinct(), "held-responses"))
 
 
 def refresh_histories(history: DataFrame, new_offers: DataFrame, limit: int | None = RETAINED_OFFERS) -> DataFrame:
@@ -66,7 +67,7 @@ def refresh_histories(history: DataFrame, new_offers: DataFrame, limit: int | No
     A late response sorts into its place by arrival, so it may be evicted at once. Without a ``limit``
     nothing is evicted.
     """
-    touched = attach(history, new_offers.select("query_key").distinct(), ["query_key"], "left_semi")
+    touched = keep_keys(history, new_offers.select("query_key"))
     appended = touched.withColumn("is_new", F.lit(False)).unionByName(new_offers.withColumn("is_new", F.lit(True)))
     return appended if limit is None else retain_latest(appended, limit).drop("recency")
 

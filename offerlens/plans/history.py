@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.links import SEARCH_URL
 from offerlens.operators import history, ingest, sellers
 from offerlens.operators.history import RETAINED_OFFERS
-from offerlens.operators.skew import attach
+from offerlens.operators.membership import drop_keys
 from offerlens.sources.master_csv import replace_master_csv
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table, write_table
@@ -79,7 +79,7 @@ def refresh_offer_history(
     landed = read_table(spark, data_dir, "search_responses", responses)
     refreshed = stage(history.ingest_into(stored, landed, limit, search_url), "refreshed-histories")
     if not refreshed.isEmpty():
-        untouched = attach(stored, refreshed.select("query_key").distinct(), ["query_key"], "left_anti")
+        untouched = drop_keys(stored, refreshed.select("query_key"))
         replace_master_csv(refreshed.drop("is_new").unionByName(untouched), target.location("master_csv"))
         target.history.upsert(refreshed)
     return refreshed.select("query_key", "response_id", "pos", "platform", "price", "fetched_at", "is_new")
