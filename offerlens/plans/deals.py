@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.functions.links import SEARCH_URL
 from offerlens.operators import deals, history, markets, products, replay, requests, seller_names
 from offerlens.operators.history import RETAINED_OFFERS
+from offerlens.operators.membership import flag_keys
 from offerlens.operators.skew import attach, sort_rows
 from offerlens.sources.store import Store
 from offerlens.sources.tables import read_table, write_table
@@ -62,8 +63,7 @@ def refreshed_best_deals(
         table.upsert(refreshed)
 
     offers = deals.priced(table.read())
-    new_responses = refreshed.where("is_new").select("response_id", "is_new").distinct()
-    found = attach(deals.best_offers(offers), new_responses, ["response_id"], "left").fillna({"is_new": False})
+    found = deals.best_offers(flag_keys(offers, refreshed.where("is_new").select("response_id"), "is_new"))
     results = deals.result_rows(found, "response_id", "pos", "is_new")
     return results if offers.isEmpty() else write_best_first(results, output)
 
