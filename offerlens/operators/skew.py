best_deals: sort the results with one shuffle instead of two

Symptom: On 40 MB of offers, best_deals wrote 338 MB of shuffle and read 402 MB.
Evidence: sort_rows grouped the results by all 15 columns to count copies; that shuffle wrote 65 MB, was read twice (sample and sort), and scattered like rows, so the sort's own shuffle took 71 MB.
Fix: sort_rows stages the rows once and spreads copies by their place in the staged files, which leaves only the range shuffle. The other jobs that write sorted deals or paged answers share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 588 s, shuffle 3.30 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 344 -> 369 MB; at 6 GB of input CPU 1726 -> 1490 s, shuffle 19.93 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 9.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 411 -> 705 MB; with hot keys, at 1 GB of input CPU 551 -> 566 s, shuffle 3.10 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.60 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 344 -> 319 MB.

@@ -58,17 +58,14 @@ def first_overall(rows: DataFrame, order: Sequence[ColumnOrName], count: int, pl
 def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName], run_length: int = _COPIES_PER_RUN) -> DataFrame:
     """All rows in ``order``, with ties broken by a hash of the row, so the same way on every run.
 
-    A plain sort sends all copies of a row to one task. Here they travel as counts, in runs of
-    ``run_length`` that can land in neighbouring partitions, and are written out again after the sort.
+    A sort reads its input twice, first for a sample, so the rows are computed now and staged. A plain sort
+    would send all copies of a row to one task. Here their places in the staged files cut them into runs of
+    ``run_length``, which can land in neighbouring partitions. A negative zero comes out as zero.
     """
-    runs = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_before", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(run_length))))
-    )
-    copies = F.array_repeat(F.lit(True), F.least(F.col("_copies") - F.col("_before"), F.lit(run_length)).cast("int"))
-    ordered = runs.withColumn("_tie", F.xxhash64(*rows.columns, "_before")).orderBy(*order, "_tie")
-    return ordered.withColumn("_copy", F.explode(copies)).select(rows.columns)
+    plain_zeros = {name: F.col(name) + 0 for name, kind in rows.dtypes if kind in ("float", "double")}
+    staged = stage(rows.withColumns(plain_zeros), "unsorted")
+    runs = staged.withColumn("_run", F.floor(F.col("_metadata.row_index") / run_length))
+    return runs.orderBy(*order, F.xxhash64(*rows.columns), "_run").select(rows.columns)
 
 
 def number_in_order(rows: DataFrame, keys: Sequence[str], number: str, run: Column | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The helpers for hot keys give what the plain forms give, with plans that spread the work."""
 
 import itertools
+import math
 import random
 
 import pytest
@@ -85,6 +86,20 @@ def test_sorting_spreads_the_copies_of_one_row(spark, configure):
     assert max(len(list(task)) for _, task in itertools.groupby(row.task for row in placed)) < 4500
 
 
+def test_sorting_shuffles_the_rows_once(spark, shuffles_of):
+    rows = spark.range(100).select((F.col("id") % 7).alias("value"))
+    assert len(shuffles_of(skew.sort_rows(rows, ["value"]))) == 1
+
+
+def test_sorting_keeps_odd_rows_and_breaks_ties_alike_however_they_arrive():
+    values = [None, -0.0, 1.5, math.nan]
+    rows = frame("name STRING, value DOUBLE", [{"name": n, "value": v} for n in (None, "a", "b") for v in values] * 2)
+    one, other = (skew.sort_rows(rows.repartition(parts), ["value"]).collect() for parts in (1, 5))
+    assert [str(row.value) for row in one] == [text for text in ("None", "0.0", "1.5", "nan") for _ in range(6)]
+    assert [row.name for row in one] == [row.name for row in other]
+    assert skew.sort_rows(rows.limit(0), ["value"]).collect() == []
+
+
 @pytest.mark.parametrize("tile_size", [1, 4, 100])
 def test_tiles_give_every_pair_once(tile_size):
     sizes = {"large": 23, "pair": 2, "alone": 1}
