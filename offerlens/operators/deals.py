best_deals: shuffle ordinary searches once and join only the hot ones

Symptom: On 40 MB of offers, best_deals still wrote and read 255 MB of shuffle.
Evidence: Every search took the route meant for hot ones: three shuffles of seller statistics (55 MB) and a join shuffle of all offers (148 MB).
Fix: best_offers counts the offers per search first. Searches under an eighth of a shuffle partition are shuffled once and scored by the windows that retained deals use; hot ones keep the aggregate and join, with their sellers staged so that Spark broadcasts them only while they are small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 588 s, shuffle 3.30 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 344 -> 369 MB; at 6 GB of input CPU 1726 -> 1490 s, shuffle 19.93 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 9.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 411 -> 705 MB; with hot keys, at 1 GB of input CPU 551 -> 566 s, shuffle 3.10 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.60 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 344 -> 319 MB.

@@ -13,9 +13,11 @@ from offerlens import schemas
 from offerlens.functions import scoring
 from offerlens.functions.links import NO_LINK, is_listing
 from offerlens.functions.prices import is_priced
+from offerlens.operators.hot_keys import split_hot_keys
 from offerlens.operators.membership import keep_keys
 from offerlens.operators.quantiles import mean_price, price_steps
 from offerlens.operators.skew import accumulate, attach, price_block, sum_before
+from offerlens.workspace import stage
 
 SELLER = ("search_query", "platform")
 RESULT_COLUMNS = schemas.column_names(schemas.RESULTS)
@@ -89,21 +91,28 @@ def seller_deals(offers: DataFrame) -> DataFrame:
     return with_scores(seller_prices(offers).withColumn("price", F.col("min_price")))
 
 
+def _best_gathered_offers(offers: DataFrame, search: Sequence[str]) -> DataFrame:
+    """``best_offers`` by windows, for priced offers whose searches each fit into one task."""
+    seller = Window.partitionBy(*search, "platform")
+    statistics = {name: value.over(seller) for name, value in _seller_statistics().items()}
+    winners = offers.withColumns(statistics).where(F.col("price") == F.col("min_price"))
+    return with_scores(_with_search_range(_with_newest_offer(winners, search), search))
+
+
 def best_offers(offers: DataFrame) -> DataFrame:
     """Each seller's cheapest offers for each search, scored, for histories of any length.
 
-    The offers are never grouped by search: they are aggregated, and the winners found by a join.
+    The offers of a hot search are never gathered: they are aggregated, and the winners found by a join. Its
+    sellers are staged, so that Spark knows their size and leaves the offers unshuffled if they are few.
     """
-    return attach(priced(offers), seller_deals(offers), [*SELLER, "price"])
+    ordinary, hot = split_hot_keys(priced(offers), "search_query")
+    of_hot = attach(hot, stage(seller_deals(hot), "hot-sellers"), [*SELLER, "price"])
+    return _best_gathered_offers(ordinary, ["search_query"]).unionByName(of_hot)
 
 
 def best_retained_offers(retained: DataFrame) -> DataFrame:
     """``best_offers`` for histories that retention has bounded, reusing its partitioning by ``query_key``."""
-    seller = Window.partitionBy("query_key", *SELLER)
-    statistics = {name: value.over(seller) for name, value in _seller_statistics().items()}
-    winners = priced(retained).withColumns(statistics).where(F.col("price") == F.col("min_price"))
-    search = ["query_key", "search_query"]
-    return with_scores(_with_search_range(_with_newest_offer(winners, search), search))
+    return _best_gathered_offers(priced(retained), ["query_key", "search_query"])
 
 
 def score_offers(offers: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A popular search can own a third of all offers, and a plain window would sort all of them in one task.
 The operators use a plain window only over rows that an aggregate has reduced to one per time slot or
-seller, or that retention has cut to a fixed number; everything else goes through this module.
+seller, that retention has cut to a fixed number, or whose keys ``hot_keys`` has found to be small;
+everything else goes through this module.
 """
 
 from collections.abc import Callable, Sequence
