replay_deal_scores: replay ordinary keys after a single shuffle

Symptom: On 40 MB of offers, replay_deal_scores wrote and read 215 MB of shuffle.
Evidence: Every offer was shuffled five times, as only those of a hot key need to be: to drop copies (41 MB), three times to number it (126 MB), and doubled for the join with its fetches (38 MB).
Fix: Keys under an eighth of a shuffle partition, all spellings together, are shuffled once; windows then drop their copies, number them and find each fetch's range. Hot keys keep the prefix scan and the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 455 -> 326 s, shuffle 2.42 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 447 -> 201 MB; at 6 GB of input CPU 1371 -> 874 s, shuffle 14.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.05 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 621 -> 409 MB; with hot keys, at 1 GB of input CPU 372 -> 538 s, shuffle 2.46 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 461 -> 245 MB.

@@ -1,6 +1,6 @@
 """The rolling offer history of each search: appending to it, cutting it and compacting it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerlens.functions.links import SEARCH_URL
@@ -32,6 +32,11 @@ def distinct_offers(offers: DataFrame, *columns: str) -> DataFrame:
     return offers.select("response_id", "pos", *columns).distinct()
 
 
+def is_first_copy(ordered: WindowSpec) -> Column:
+    """True for one of the rows that tie in a window's order, to drop copies where rows are sorted anyway."""
+    return F.row_number().over(ordered) == F.rank().over(ordered)
+
+
 def _newest_first() -> list[Column]:
     return [F.desc(column) for column in ARRIVAL]
 

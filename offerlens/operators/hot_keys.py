@@ -6,7 +6,7 @@ overload a task need that; the rest can be gathered once and then worked on by p
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.membership import flag_keys
@@ -20,19 +20,26 @@ _TASKS_PER_PARTITION = 2
 _MIN_ROWS_PER_TASK = 25_000
 
 
-def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_hot_keys(rows: DataFrame, key: str, counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, partitioned by ``key``, and the rows of hot keys, left where they lie.
 
     The keys are counted now. Copies count, and null is a key like any other. How many keys can be hot depends on
     the session's shuffle partitions, not on the size of the table.
+
+    For a key that is costly to derive, pass the ``counts`` of the columns that it comes from, with the key added.
+    The rows are then told apart by those columns.
     """
-    sizes = stage(rows.groupBy(key).count(), "key-sizes")
-    total, smallest = sizes.agg(F.sum("count"), F.min("count")).fillna(0).first()
+    if counts is None:
+        sizes = rows.groupBy(key).count().withColumn("size", F.col("count"))
+    else:
+        sizes = counts.withColumn("size", F.sum("count").over(Window.partitionBy(key))).drop(key)
+    sizes = stage(sizes, "key-sizes")
+    total, smallest = sizes.agg(F.sum("count"), F.min("size")).fillna(0).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_ordinary = _HOT_SHARE * total / partitions
     if not total or smallest > max_ordinary:
         return rows.limit(0), rows
 
-    flagged = flag_keys(rows, sizes.where(F.col("count") > max_ordinary).select(key), "_hot")
+    flagged = flag_keys(rows, sizes.where(F.col("size") > max_ordinary).drop("count", "size"), "_hot")
     tasks = min(math.ceil(total / _MIN_ROWS_PER_TASK), _TASKS_PER_PARTITION * partitions)
     return flagged.where(~F.col("_hot")).drop("_hot").repartition(tasks, key), flagged.where("_hot").drop("_hot")

@@ -1,16 +1,27 @@
 """Going back in time: what the rolling history held, and what the service answered, at past moments.
 
 Nothing is stepped through request by request. A key's offers are numbered in arrival order, so that its
-history at any moment is a range of at most ``limit`` numbers, which an equi-join finds.
+history at any moment is a range of at most ``limit`` numbers, which a window finds or, for a hot key,
+an equi-join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.functions.prices import usable_price
 from offerlens.functions.times import seconds
 from offerlens.operators.deals import priced, with_scores
 from offerlens.operators.documents import document_summaries
-from offerlens.operators.history import ARRIVAL, FETCH, RETAINED_OFFERS, distinct_offers, retain_latest, with_query_key
+from offerlens.operators.history import (
+    ARRIVAL,
+    FETCH,
+    RETAINED_OFFERS,
+    distinct_offers,
+    is_first_copy,
+    retain_latest,
+    with_query_key,
+)
+from offerlens.operators.hot_keys import split_hot_keys
 from offerlens.operators.requests import CACHED_ROUTE, FETCH_TIMEOUT_SECONDS, SEARCH_ROUTE, distinct_requests
 from offerlens.operators.skew import accumulate, attach, max_before, sum_before, time_block
 from offerlens.workspace import stage
@@ -33,8 +44,8 @@ def _retained_at(moments: DataFrame, offers: DataFrame, limit: int) -> DataFrame
     )
 
 
-def replay_deal_scores(offers: DataFrame, limit: int = RETAINED_OFFERS) -> DataFrame:
-    """The score that each fetch's cheapest offer had right after the fetch, within the history of then."""
+def _ranges_by_join(offers: DataFrame, limit: int) -> DataFrame:
+    """Each fetch's lowest retained ``price`` and its search's retained range, for keys of any size."""
     arrivals = with_query_key(distinct_offers(offers, "search_query", "fetched_at", "price"))
     numbered = accumulate(arrivals, ["query_key"], ARRIVAL, time_block("fetched_at"), earlier=sum_before(F.lit(1)))
     fetch = F.struct("fetched_at", "response_id").alias("fetch")
@@ -42,7 +53,7 @@ def replay_deal_scores(offers: DataFrame, limit: int = RETAINED_OFFERS) -> DataF
 
     fetches = numbered.groupBy("search_query", "fetch").agg((F.max("earlier") + 1).alias("arrived"))
     held = numbered.withColumnRenamed("fetch", "offer_fetch").withColumn("copies", F.lit(1))
-    ranges = (
+    return (
         _retained_at(fetches, held, limit)
         .groupBy("search_query", "stretch", "fetch.fetched_at", "fetch.response_id")
         .agg(
@@ -52,7 +63,35 @@ def replay_deal_scores(offers: DataFrame, limit: int = RETAINED_OFFERS) -> DataF
             F.max("price").alias("global_max"),
         )
         .dropna(subset=["price"])
+        .drop("stretch")
+    )
+
+
+def _ranges_by_window(offers: DataFrame, limit: int) -> DataFrame:
+    """``_ranges_by_join`` for keys that fit into one task, reusing the offers' partitioning by ``query_key``."""
+    arrival = Window.partitionBy("query_key").orderBy(*ARRIVAL, "search_query", "price")
+    numbered = offers.withColumns(
+        {"place": F.dense_rank().over(arrival).cast("bigint"), "is_first": is_first_copy(arrival)}
+    ).where("is_first")
+
+    search, fetch = (Window.partitionBy("query_key", *same).orderBy("place") for same in (["search_query"], FETCH))
+    retained, own = (window.rangeBetween(1 - limit, 0) for window in (search, fetch))
+    ranges = numbered.withColumn("usable", usable_price()).select(
+        *FETCH,
+        F.min("usable").over(own).alias("price"),
+        F.count("usable").over(retained).alias("window_offers"),
+        F.min("usable").over(retained).alias("global_min"),
+        F.max("usable").over(retained).alias("global_max"),
+        F.lead("place").over(fetch).isNull().alias("ends_fetch"),
     )
+    return ranges.where("ends_fetch").dropna(subset=["search_query", "price"]).drop("ends_fetch")
+
+
+def replay_deal_scores(offers: DataFrame, limit: int = RETAINED_OFFERS) -> DataFrame:
+    """The score that each fetch's cheapest offer had right after the fetch, within the history of then."""
+    per_spelling = with_query_key(offers.groupBy("search_query").count())
+    ordinary, hot = split_hot_keys(with_query_key(offers), "query_key", per_spelling)
+    ranges = _ranges_by_window(ordinary, limit).unionByName(_ranges_by_join(hot, limit))
     return with_scores(ranges).select(
         *FETCH, "price", "window_offers", "global_min", "global_max", "deal_score", "recommendation"
     )

@@ -2,15 +2,17 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators import deals, hot_keys
+from offerlens.operators import deals, hot_keys, replay
+from offerlens.operators.history import with_query_key
 from offerlens.plans import deals as deal_jobs
 from offerlens.plans import deals_sql
 from offerlens.sources.tables import read_table
-from tests.builders import at, offer, write_data
+from tests.builders import at, frame, offer, write_data
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 ALL_HOT, SOME_HOT, NONE_HOT = 0, hot_keys._HOT_SHARE, math.inf
@@ -49,6 +51,15 @@ def test_only_ordinary_keys_are_gathered(spark, shuffles_of, hot_key):
     assert_same_table(ordinary.union(hot), rows)
 
 
+def test_rare_spellings_add_up_to_a_hot_key():
+    searches = [" " * n + "tv" for n in range(50)] + [f"hub {n}" for n in range(50)]
+    offers = frame("offers", [offer(number, search_query=search) for number, search in enumerate(searches)])
+    per_spelling = with_query_key(offers.groupBy("search_query").count())
+    ordinary, hot = hot_keys.split_hot_keys(with_query_key(offers), "query_key", per_spelling)
+    assert rows_of(hot, "query_key") == [("tv",)] * 50
+    assert ordinary.count() == 50
+
+
 @pytest.mark.parametrize("size", [0, 10])
 def test_a_table_without_ordinary_keys_is_not_shuffled(spark, shuffles_of, size):
     ordinary, hot = hot_keys.split_hot_keys(spark.range(size).withColumn("k", F.lit("tv")), "k")
@@ -61,6 +72,7 @@ def test_a_table_without_ordinary_keys_is_not_shuffled(spark, shuffles_of, size)
     ("job", "statement"),
     [
         pytest.param(deal_jobs.best_deals, deals_sql.BEST_DEALS, id="best_deals"),
+        pytest.param(deal_jobs.replay_deal_scores, deals_sql.REPLAY_DEAL_SCORES, id="replay_deal_scores"),
     ],
 )
 def test_results_do_not_depend_on_which_searches_are_hot(spark, monkeypatch, mixed_dir, job, statement, share):
@@ -68,7 +80,7 @@ def test_results_do_not_depend_on_which_searches_are_hot(spark, monkeypatch, mix
     assert_same_table(job(spark, mixed_dir), run_sql(statement, mixed_dir))
 
 
-@pytest.mark.parametrize("operator", [deals.best_offers])
+@pytest.mark.parametrize("operator", [deals.best_offers, partial(replay.replay_deal_scores, limit=7)])
 def test_missing_and_reused_ids_count_alike_in_hot_and_ordinary_searches(spark, monkeypatch, tmp_path, operator):
     # Made up for the test: rows without a search, time or id, and different offers under one id.
     fetches = [{}, {"search_query": None}, {"fetched_at": None}, {"response_id": None}, {"pos": None}]
@@ -88,3 +100,26 @@ def test_missing_and_reused_ids_count_alike_in_hot_and_ordinary_searches(spark,
 def test_best_offers_take_one_shuffle(spark, mixed_dir, shuffles_of):
     shuffles = shuffles_of(deals.best_offers(read_table(spark, mixed_dir, "offers")))
     assert sum("platform" in columns for columns, _ in shuffles) == 1
+
+
+def test_replaying_ordinary_keys_takes_one_shuffle_and_no_range_join(spark, tmp_path, capsys):
+    offers = [offer(number, search_query=f"hub {number % 50}") for number in range(100)]
+    scores = deal_jobs.replay_deal_scores(spark, write_data(tmp_path, offers=offers))
+    assert len(scores.collect()) == 100
+    scores.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("ShuffleQueryStage") == 1
+    assert "stretch" not in executed
+
+
+@pytest.mark.parametrize("share", [ALL_HOT, NONE_HOT])
+def test_a_long_fetch_evicts_its_own_first_offers(monkeypatch, share):
+    monkeypatch.setattr(hot_keys, "_HOT_SHARE", share)
+    listed = [("phone", 1.0), ("Phone", 2.0), ("phone", 30.0), ("Phone", 40.0), ("phone", None)]
+    offers = [offer(1, pos, search_query=search, price=price) for pos, (search, price) in enumerate(listed)]
+    scores = replay.replay_deal_scores(frame("offers", [*offers, *offers, offer(2, price=60.0)]), limit=3)
+    assert rows_of(scores, "response_id", "search_query", "price", "window_offers", "global_max") == [
+        (1, "Phone", 2, 2, 40),
+        (1, "phone", 30, 1, 30),
+        (2, "phone", 60, 1, 60),
+    ]
