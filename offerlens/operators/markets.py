price_outliers: find medians and outliers in the same shuffle

Symptom: On 40 MB of offers, price_outliers wrote and read 173 MB of shuffle.
Evidence: Every search's median took the seven shuffles meant for hot searches (94 MB); all offers were then shuffled to meet it (69 MB), and the outliers once more to drop copies (9 MB).
Fix: Searches under an eighth of a shuffle partition are shuffled once and get their exact median from windows. Hot ones keep the price ladder; their one row each is staged, so that Spark broadcasts it while it is small and only their outliers move whole.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 412 -> 396 s, shuffle 1.85 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.49 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 571 -> 268 MB; at 6 GB of input CPU 1280 -> 946 s, shuffle 11.05 -> 3.56 GB, spill 0.11 -> 0.00 GB, read 1.44 -> 2.92 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 1024 -> 470 MB; with hot keys, at 1 GB of input CPU 332 -> 419 s, shuffle 1.87 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.52 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 906 -> 218 MB.

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from offerlens.functions.scoring import savings
 from offerlens.operators.deals import SELLER, priced
 from offerlens.operators.history import FETCH, distinct_offers
-from offerlens.operators.quantiles import price_distribution
+from offerlens.operators.hot_keys import split_hot_keys
+from offerlens.operators.quantiles import price_at, price_distribution
 from offerlens.operators.skew import accumulate, attach, first_overall, first_per_key, min_before, time_block
+from offerlens.workspace import stage
 
 MAX_RATING = 5
 
@@ -69,15 +71,28 @@ def outdated_best_deals(offers: DataFrame) -> DataFrame:
     ).dropna(subset=["status"])
 
 
-def price_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
-    """The offers that cost under ``1 / factor`` or over ``factor`` times their search's median.
+def _with_search_prices(offers: DataFrame) -> DataFrame:
+    """Add the search's ``offer_count``, range and median by windows, for searches that fit into one task.
 
-    ``sets_range`` marks those that are the search's lowest or highest price and so shift all its scores.
+    Copies share a place in the order of prices, so they count once.
     """
-    offers = priced(offers)
-    markets = price_distribution(distinct_offers(offers, "search_query", "price"), ["search_query"])
+    search = Window.partitionBy("search_query")
+    placed = offers.withColumn("cheaper", F.dense_rank().over(search.orderBy("price", "response_id", "pos")) - 1)
+    ranged = placed.withColumns(
+        {
+            "offer_count": F.max("cheaper").over(search).cast("bigint") + 1,
+            "min_price": F.min("price").over(search),
+            "max_price": F.max("price").over(search),
+        }
+    )
+    middle = (F.col("offer_count") - 1) / 2
+    below, above = price_at(F.floor(middle)).over(search), price_at(F.ceil(middle)).over(search)
+    return ranged.withColumn("median_price", (below + above) / 2)
+
+
+def _far_from_median(offers: DataFrame, factor: float) -> DataFrame:
     price, median = F.col("price"), F.col("median_price")
-    flagged = attach(offers, markets, ["search_query"]).select(
+    flagged = offers.select(
         "response_id", "pos", "search_query", "product_name", "platform", "price", "median_price",
         F.col("offer_count").alias("search_offers"),
         (price / median).alias("price_ratio"),
@@ -87,6 +102,17 @@ def price_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
     return flagged.dropna(subset=["side"]).distinct()
 
 
+def price_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The offers that cost under ``1 / factor`` or over ``factor`` times their search's median.
+
+    ``sets_range`` marks those that are the search's lowest or highest price and so shift all its scores.
+    """
+    ordinary, hot = split_hot_keys(priced(offers), "search_query")
+    markets = price_distribution(distinct_offers(hot, "search_query", "price"), ["search_query"])
+    of_hot = attach(hot, stage(markets, "hot-markets"), ["search_query"])
+    return _far_from_median(_with_search_prices(ordinary), factor).unionByName(_far_from_median(of_hot, factor))
+
+
 def without_outliers(offers: DataFrame, factor: float = 2.0) -> DataFrame:
     """The offers that ``price_outliers`` doesn't flag."""
     return attach(offers, price_outliers(offers, factor), ["response_id", "pos"], "left_anti")

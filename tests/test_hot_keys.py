@@ -7,10 +7,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators import deals, hot_keys, replay
+from offerlens.operators import deals, hot_keys, markets, replay
 from offerlens.operators.history import with_query_key
 from offerlens.plans import deals as deal_jobs
-from offerlens.plans import deals_sql
+from offerlens.plans import deals_sql, markets_sql
+from offerlens.plans import markets as market_jobs
 from offerlens.sources.tables import read_table
 from tests.builders import at, frame, offer, write_data
 from tests.comparison import assert_same_table, rows_of, run_sql
@@ -73,6 +74,7 @@ def test_a_table_without_ordinary_keys_is_not_shuffled(spark, shuffles_of, size)
     [
         pytest.param(deal_jobs.best_deals, deals_sql.BEST_DEALS, id="best_deals"),
         pytest.param(deal_jobs.replay_deal_scores, deals_sql.REPLAY_DEAL_SCORES, id="replay_deal_scores"),
+        pytest.param(market_jobs.price_outliers, markets_sql.PRICE_OUTLIERS, id="price_outliers"),
     ],
 )
 def test_results_do_not_depend_on_which_searches_are_hot(spark, monkeypatch, mixed_dir, job, statement, share):
@@ -80,7 +82,9 @@ def test_results_do_not_depend_on_which_searches_are_hot(spark, monkeypatch, mix
     assert_same_table(job(spark, mixed_dir), run_sql(statement, mixed_dir))
 
 
-@pytest.mark.parametrize("operator", [deals.best_offers, partial(replay.replay_deal_scores, limit=7)])
+@pytest.mark.parametrize(
+    "operator", [deals.best_offers, partial(replay.replay_deal_scores, limit=7), markets.price_outliers]
+)
 def test_missing_and_reused_ids_count_alike_in_hot_and_ordinary_searches(spark, monkeypatch, tmp_path, operator):
     # Made up for the test: rows without a search, time or id, and different offers under one id.
     fetches = [{}, {"search_query": None}, {"fetched_at": None}, {"response_id": None}, {"pos": None}]
@@ -123,3 +127,8 @@ def test_a_long_fetch_evicts_its_own_first_offers(monkeypatch, share):
         (1, "phone", 30, 1, 30),
         (2, "phone", 60, 1, 60),
     ]
+
+
+def test_outliers_are_found_with_one_shuffle_of_prices(spark, mixed_dir, shuffles_of):
+    shuffles = shuffles_of(market_jobs.price_outliers(spark, mixed_dir))
+    assert sum("price" in columns and "side" not in columns for columns, _ in shuffles) == 1
